@@ -1,0 +1,42 @@
+"""Where jobs write: new snapshot folders under the shared output root.
+
+Every run writes to a fresh folder and never overwrites a path that is being
+read. The root is the ``out_dir`` a caller passes, else the session's
+``spark.checkpoint.dir`` (a folder every executor can reach on a cluster).
+"""
+
+from __future__ import annotations
+
+import datetime as _dt
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def output_root(spark: SparkSession, out_dir: str | None = None) -> str:
+    """The folder under which jobs write; ``out_dir`` wins over ``spark.checkpoint.dir``."""
+    if out_dir:
+        return out_dir.rstrip("/")
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        raise ValueError("no output folder: pass out_dir or set spark.checkpoint.dir to a shared folder")
+    return root.rstrip("/")
+
+
+def new_run_dir(spark: SparkSession, job: str, out_dir: str | None = None) -> str:
+    """A fresh folder for one run of ``job``: ``{root}/{job}/{utc time}-{random}``."""
+    stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
+    return f"{output_root(spark, out_dir)}/{job}/{stamp}-{uuid.uuid4().hex[:12]}"
+
+
+def write_snapshot(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` as Parquet to a new ``path`` and return it read back.
+
+    Reading back cuts the lineage, so non-deterministic columns such as fresh
+    tokens are computed exactly once and every later reader sees the same values.
+    """
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
