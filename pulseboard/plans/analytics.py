@@ -270,3 +270,69 @@ def validate_emails(spark: SparkSession, base_dir: str) -> DataFrame:
     """E-mail shape flag for every roster entry."""
     p = Tables(spark, base_dir).participants
     return p.select("pseudonym", "team", "email", is_valid_email("email").alias("email_valid"))
+
+
+def dedupe_weekly(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored responses with one per person and Monday week, the first one."""
+    from pulseboard.operators import checkins
+
+    return checkins.dedupe_weekly(Tables(spark, base_dir).responses)
+
+
+def already_submitted(spark: SparkSession, base_dir: str, as_of: str = "2024-12-31 12:00:00") -> DataFrame:
+    """Anonymous tokens that already answered in the ISO week of ``as_of``."""
+    from pulseboard.operators import checkins
+
+    return checkins.already_submitted(Tables(spark, base_dir).responses, as_of)
+
+
+def resolve_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each distinct check-in's participant, team and token status."""
+    from pulseboard.operators import checkins
+
+    t = Tables(spark, base_dir)
+    return checkins.resolve_tokens(t.submissions, t.participants).select("id", "pseudonym", "team", "status")
+
+
+def validate_answers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether each distinct check-in has three answers within their domains."""
+    from pulseboard.operators import checkins
+
+    return checkins.validate_answers(Tables(spark, base_dir).submissions)
+
+
+def duplicate_registrations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Requested (e-mail, team) pairs of the sign-up batch that are already registered."""
+    from pulseboard.operators import registrations
+
+    t = Tables(spark, base_dir)
+    return registrations.duplicate_registrations(t.signups, t.registrations)
+
+
+def reminder_recipients(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Who gets this week's reminder: active participants with an e-mail in the reminded teams."""
+    from pulseboard.operators import reminders
+
+    return reminders.reminder_recipients(Tables(spark, base_dir).participants).drop("token")
+
+
+def message_outbox(spark: SparkSession, base_dir: str, app_url: str = "https://pulse.example/checkin") -> DataFrame:
+    """The reminder messages of this week's run with personal check-in links (nothing is sent)."""
+    from pulseboard.operators import reminders
+
+    return reminders.message_outbox(Tables(spark, base_dir).participants, app_url)
+
+
+def reminder_recency(spark: SparkSession, base_dir: str, as_of: str = REPORT_AS_OF) -> DataFrame:
+    """Per reminded team: the latest reminder and whole days since."""
+    from pulseboard.operators import reminders
+
+    t = Tables(spark, base_dir)
+    return reminders.reminder_recency(t.reminder_log, reminders.default_reminder_teams(t.participants), as_of)
+
+
+def resolve_rename_chains(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each renamed team's final current name, following rename chains and flagging cycles."""
+    from pulseboard.operators import maintenance
+
+    return maintenance.resolve_rename_chains(Tables(spark, base_dir).renames)

@@ -2,41 +2,60 @@
 
 Every run writes to a fresh folder and never overwrites a path that is being
 read. The root is the ``out_dir`` a caller passes, else the session's
-``spark.checkpoint.dir`` (a folder every executor can reach on a cluster).
+``spark.checkpoint.dir`` (a folder every executor can reach on a cluster). Only
+a local-mode session without that setting falls back to a private temporary
+folder on the one machine it runs on.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
-def output_root(spark: SparkSession, out_dir: str | None = None) -> str:
-    """The folder under which jobs write; ``out_dir`` wins over ``spark.checkpoint.dir``."""
-    if out_dir:
-        return out_dir.rstrip("/")
-    root = spark.conf.get("spark.checkpoint.dir", None)
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
+def checkpoint_root(spark: SparkSession) -> str:
+    """The session's shared checkpoint folder, setting one up only for local sessions without it."""
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        raise ValueError("no output folder: pass out_dir or set spark.checkpoint.dir to a shared folder")
+        if not _is_local(spark):
+            raise ValueError("set spark.checkpoint.dir to a folder every executor can reach")
+        root = tempfile.mkdtemp(prefix="pulseboard-")
+        spark.conf.set("spark.checkpoint.dir", root)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
+def output_root(spark: SparkSession, out_dir: str | None = None) -> str:
+    """The folder under which jobs write; ``out_dir`` wins over the session's checkpoint folder."""
+    return out_dir.rstrip("/") if out_dir else checkpoint_root(spark)
+
+
 def new_run_dir(spark: SparkSession, job: str, out_dir: str | None = None) -> str:
     """A fresh folder for one run of ``job``: ``{root}/{job}/{utc time}-{random}``."""
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
     return f"{output_root(spark, out_dir)}/{job}/{stamp}-{uuid.uuid4().hex[:12]}"
 
 
-def write_snapshot(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+def write_snapshot(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet to a new ``path`` and return it read back.
 
     Reading back cuts the lineage, so non-deterministic columns such as fresh
     tokens are computed exactly once and every later reader sees the same values.
     """
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Reliable checkpoint of ``df`` into the session's checkpoint folder (survives lost executors)."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
