@@ -236,3 +236,31 @@ def approx_mood_quantiles(enriched: DataFrame, accuracy: int = 10000) -> DataFra
         F.col("_q")[1].cast("int").alias("median"),
         F.col("_q")[2].cast("int").alias("q3"),
     )
+
+
+def refresh_weekly_metrics(stored: DataFrame, history: DataFrame, new_rows: DataFrame) -> DataFrame:
+    """Upsert the team-weeks touched by ``new_rows`` into ``stored`` weekly metrics.
+
+    ``history`` holds the rows ``stored`` was computed from. Affected team-weeks
+    are recomputed from their history rows plus the new rows, with repeated ids
+    counted once; the history scan is bounded to the new rows' week range, which
+    prunes the Parquet scan, and then semi-joined to the affected keys.
+    """
+    keyed_new = with_week(new_rows).where(F.col("team").isNotNull() & F.col("submitted_at").isNotNull())
+    affected = keyed_new.select("team", "week_start").distinct()
+    bounds = keyed_new.agg(F.min("submitted_at"), F.max("submitted_at")).first()
+    if bounds[0] is None:
+        return stored.select(*WEEKLY_COLUMNS)
+    import datetime as _dt
+
+    lo = _dt.datetime.combine(bounds[0].date() - _dt.timedelta(days=bounds[0].weekday()), _dt.time())
+    hi = _dt.datetime.combine(bounds[1].date() + _dt.timedelta(days=7 - bounds[1].weekday()), _dt.time())
+    old = with_week(
+        history.where(
+            (F.col("submitted_at") >= F.lit(lo).cast("timestamp_ntz")) & (F.col("submitted_at") < F.lit(hi).cast("timestamp_ntz"))
+        )
+    ).join(affected, ["team", "week_start"], "left_semi")
+    rows = old.drop("week_start").unionByName(new_rows.select(*old.drop("week_start").columns)).dropDuplicates(["id"])
+    recomputed = weekly_team_metrics(rows)
+    kept = stored.join(affected, ["team", "week_start"], "left_anti")
+    return kept.select(*WEEKLY_COLUMNS).unionByName(recomputed.select(*WEEKLY_COLUMNS))

@@ -247,3 +247,46 @@ def apply_response_deletions(spark: SparkSession, base_dir: str, requested_ids:
 def now_utc() -> _dt.datetime:
     """Current UTC time without zone, the default reporting moment of interactive use."""
     return _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+
+
+def org_dashboard(
+    spark: SparkSession, base_dir: str, out_dir: str | None = None, as_of: str = RUN_AS_OF,
+    weeks: int | None = 8, company: str | None = None, rate_as_of: str | None = None,
+) -> DataFrame:
+    """Organisation dashboard: write heatmap, early warning and response rates; return the team summary.
+
+    The filtered, collapsed scope feeds four outputs, so it is persisted once and
+    released after the writes. The heatmap is written both long and pivoted.
+    """
+    from pulseboard.operators import organisation
+
+    t = Tables(spark, base_dir)
+    run = new_run_dir(spark, "org_dashboard", out_dir)
+    scope = organisation.org_scope(t.responses, t.teams, as_of, weeks, company)
+    collapsed = organisation.collapse_small_teams(scope).persist()
+    try:
+        cells = write_snapshot(organisation.mood_heatmap_cells(collapsed), f"{run}/mood_heatmap_cells")
+        write_snapshot(organisation.pivot_heatmap(cells), f"{run}/mood_heatmap")
+        trends = organisation.team_trends(collapsed)
+        write_snapshot(organisation.early_warning(trends), f"{run}/early_warning")
+        rate_scope = scope if rate_as_of is None else organisation.org_scope(t.responses, t.teams, rate_as_of, weeks, company)
+        write_snapshot(organisation.response_rate(rate_scope, t.participants, rate_as_of or as_of), f"{run}/response_rate")
+        summary = write_snapshot(organisation.org_dashboard(collapsed), f"{run}/summary")
+    finally:
+        collapsed.unpersist()
+    return summary
+
+
+def refresh_weekly_metrics(
+    spark: SparkSession, stored: DataFrame, history: DataFrame, new_rows: DataFrame, out_dir: str | None = None
+) -> DataFrame:
+    """Merge newly inserted responses into a stored weekly metrics table and write it to a new location.
+
+    Only team-weeks touched by ``new_rows`` are recomputed, from the stored rows
+    of those team-weeks plus the new ones (deduplicated by id, so applying the
+    same rows twice changes nothing); all other stored rows are kept as they are.
+    """
+    from pulseboard.operators.metrics import refresh_weekly_metrics as merge
+
+    run = new_run_dir(spark, "refresh_weekly_metrics", out_dir)
+    return write_snapshot(merge(stored, history, new_rows), f"{run}/weekly_metrics")

@@ -10,12 +10,12 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(name: str) -> str:
-    """The reference SQL of job ``name``."""
-    return resources.files("pulseboard.plans").joinpath("sql", f"{name}.sql").read_text(encoding="utf-8")
+def reference_sql(name: str, package: str = "pulseboard.plans") -> str:
+    """The reference SQL of job ``name`` from the ``sql`` folder of ``package``."""
+    return resources.files(package).joinpath("sql", f"{name}.sql").read_text(encoding="utf-8")
 
 
-def reference_sql_names() -> list[str]:
-    """Names of all jobs that have reference SQL."""
-    folder = resources.files("pulseboard.plans").joinpath("sql")
+def reference_sql_names(package: str = "pulseboard.plans") -> list[str]:
+    """Names of all jobs of ``package`` that have reference SQL."""
+    folder = resources.files(package).joinpath("sql")
     return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql"))

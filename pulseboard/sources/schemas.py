@@ -6,31 +6,65 @@ TIMESTAMP_NTZ: stored times have no zone.
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
 
-SCHEMAS_DDL = {
+_TYPES = {
+    "bigint": LongType(),
+    "int": IntegerType(),
+    "string": StringType(),
+    "boolean": BooleanType(),
+    "timestamp_ntz": TimestampNTZType(),
+    "array<string>": ArrayType(StringType()),
+}
+
+# Column name and type of every table, in stored order.
+_COLUMNS = {
     # Stored tables.
-    "responses": "id BIGINT, submitted_at TIMESTAMP_NTZ, anon_token STRING, team STRING, "
-    "mood INT, workload STRING, communication INT",
-    "participants": "pseudonym STRING, team STRING, email STRING, active BOOLEAN, token STRING",
-    "teams": "team STRING, company STRING, created_at TIMESTAMP_NTZ",
-    "companies": "company STRING, created_at TIMESTAMP_NTZ",
-    "registrations": "id BIGINT, first_name STRING, email STRING, requested_team STRING, "
-    "pseudonym STRING, status STRING, created_at TIMESTAMP_NTZ, consented_at TIMESTAMP_NTZ, "
-    "consent_version STRING",
-    "reminder_log": "sent_at TIMESTAMP_NTZ, team STRING, sent_count INT",
+    "responses": [
+        ("id", "bigint"), ("submitted_at", "timestamp_ntz"), ("anon_token", "string"), ("team", "string"),
+        ("mood", "int"), ("workload", "string"), ("communication", "int"),
+    ],
+    "participants": [
+        ("pseudonym", "string"), ("team", "string"), ("email", "string"), ("active", "boolean"), ("token", "string"),
+    ],
+    "teams": [("team", "string"), ("company", "string"), ("created_at", "timestamp_ntz")],
+    "companies": [("company", "string"), ("created_at", "timestamp_ntz")],
+    "registrations": [
+        ("id", "bigint"), ("first_name", "string"), ("email", "string"), ("requested_team", "string"),
+        ("pseudonym", "string"), ("status", "string"), ("created_at", "timestamp_ntz"),
+        ("consented_at", "timestamp_ntz"), ("consent_version", "string"),
+    ],
+    "reminder_log": [("sent_at", "timestamp_ntz"), ("team", "string"), ("sent_count", "int")],
     # Incoming batches.
-    "submissions": "id BIGINT, submitted_at TIMESTAMP_NTZ, received_at TIMESTAMP_NTZ, token STRING, "
-    "mood INT, workload STRING, communication INT",
-    "signups": "id BIGINT, created_at TIMESTAMP_NTZ, first_name STRING, email STRING, "
-    "pseudonym STRING, teams ARRAY<STRING>, consent BOOLEAN",
-    "approvals": "registration_id BIGINT, team_override STRING",
-    "renames": "id BIGINT, kind STRING, old_name STRING, new_name STRING, requested_at TIMESTAMP_NTZ",
-    "deliveries": "team STRING, email STRING, delivered BOOLEAN",
-    "viewers": "viewer_id BIGINT, token STRING, is_admin BOOLEAN",
+    "submissions": [
+        ("id", "bigint"), ("submitted_at", "timestamp_ntz"), ("received_at", "timestamp_ntz"), ("token", "string"),
+        ("mood", "int"), ("workload", "string"), ("communication", "int"),
+    ],
+    "signups": [
+        ("id", "bigint"), ("created_at", "timestamp_ntz"), ("first_name", "string"), ("email", "string"),
+        ("pseudonym", "string"), ("teams", "array<string>"), ("consent", "boolean"),
+    ],
+    "approvals": [("registration_id", "bigint"), ("team_override", "string")],
+    "renames": [
+        ("id", "bigint"), ("kind", "string"), ("old_name", "string"), ("new_name", "string"),
+        ("requested_at", "timestamp_ntz"),
+    ],
+    "deliveries": [("team", "string"), ("email", "string"), ("delivered", "boolean")],
+    "viewers": [("viewer_id", "bigint"), ("token", "string"), ("is_admin", "boolean")],
 }
 
-SCHEMAS: dict[str, StructType] = {name: StructType.fromDDL(ddl) for name, ddl in SCHEMAS_DDL.items()}
+SCHEMAS: dict[str, StructType] = {
+    name: StructType([StructField(c, _TYPES[t], True) for c, t in cols]) for name, cols in _COLUMNS.items()
+}
 
 
 def schema_of(name: str) -> StructType:
