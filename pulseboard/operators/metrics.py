@@ -85,19 +85,21 @@ def weekly_team_metrics(responses: DataFrame) -> DataFrame:
 
 
 def latest_two_weeks(weekly: DataFrame, key: str = "team") -> DataFrame:
-    """For each key, its latest observed week joined with the previous observed week.
+    """For each key, its latest observed week with the previous observed week's values beside it.
 
     Gaps are not filled: "previous" is the latest earlier week that has rows.
-    The window runs over the weekly table (keys x weeks), never over raw rows.
+    One window over the weekly table (keys x weeks, never raw rows) supplies
+    both the rank and the previous values, so the input is computed once.
     """
     w = Window.partitionBy(key).orderBy(F.col("week_start").desc())
-    ranked = weekly.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= 2)
     value_cols = [c for c in weekly.columns if c not in (key, "week_start")]
-    cur = ranked.where(F.col("_rn") == 1).drop("_rn")
-    prev = ranked.where(F.col("_rn") == 2).select(
-        F.col(key), F.col("week_start").alias("previous_week"), *[F.col(c).alias(f"prev_{c}") for c in value_cols]
+    ranked = weekly.select(
+        "*",
+        F.row_number().over(w).alias("_rn"),
+        F.lead("week_start", 1).over(w).alias("previous_week"),
+        *[F.lead(c, 1).over(w).alias(f"prev_{c}") for c in value_cols],
     )
-    return cur.join(prev, key, "left")
+    return ranked.where(F.col("_rn") == 1).drop("_rn")
 
 
 def team_kpis(responses: DataFrame) -> DataFrame:

@@ -81,17 +81,47 @@ def org_scope(
     return filter_company(filter_lookback(enrich_responses(responses, teams), as_of, weeks), company)
 
 
-def team_answer_counts(scope: DataFrame, min_answers: int = MIN_TEAM_ANSWERS, bucket: str = SMALL_TEAM_BUCKET) -> DataFrame:
+def scope_stats(scope: DataFrame) -> DataFrame:
+    """Sums and counts of mood per (team, Monday week, heatmap week label) in scope.
+
+    This is the only pass over raw rows the organisation figures need: the
+    week label refines the Monday week only where a week spans New Year, so
+    both bucketings re-aggregate from it. It is a partial-then-final
+    aggregation, so a dominant team costs one row per task and label before
+    the shuffle; everything downstream works on this small table.
+    """
+    has_time = F.col("submitted_at").isNotNull()
+    return scope.groupBy(
+        "team",
+        F.when(has_time, week_start("submitted_at")).alias("week_start"),
+        F.when(has_time, week_label("submitted_at")).alias("week_label"),
+    ).agg(F.sum("mood").cast("bigint").alias("mood_sum"), F.count("mood").alias("mood_n"))
+
+
+def _mean(sum_col: str = "mood_sum", n_col: str = "mood_n"):
+    return F.when(F.col(n_col) > 0, F.col(sum_col) / F.col(n_col)).cast("double")
+
+
+def team_answer_counts(scope: DataFrame, min_answers: int = MIN_TEAM_ANSWERS, bucket: str = SMALL_TEAM_BUCKET,
+                       stats: DataFrame | None = None) -> DataFrame:
     """Per team in scope: answers (non-NULL moods) and its display name.
 
     Counts are of answers, not people; the bucket itself is not re-checked.
     """
-    counts = scope.groupBy("team").agg(F.count("mood").alias("answers"))
+    stats = stats if stats is not None else scope_stats(scope)
+    counts = stats.groupBy("team").agg(F.sum("mood_n").alias("answers"))
     return counts.withColumn(
         "team_display", F.when(F.col("answers") < min_answers, F.lit(bucket)).otherwise(F.col("team"))
     )
 
 
+def collapsed_stats(scope: DataFrame, min_answers: int = MIN_TEAM_ANSWERS, bucket: str = SMALL_TEAM_BUCKET) -> DataFrame:
+    """:func:`scope_stats` with each team's display name; the input of every organisation figure."""
+    stats = scope_stats(scope)
+    names = team_answer_counts(scope, min_answers, bucket, stats).select("team", "team_display")
+    return stats.join(names, "team", "inner")
+
+
 def collapse_small_teams(scope: DataFrame, min_answers: int = MIN_TEAM_ANSWERS, bucket: str = SMALL_TEAM_BUCKET) -> DataFrame:
     """Add ``team_display`` to every row in scope: the bucket for small teams, else the team.
 
@@ -102,18 +132,24 @@ def collapse_small_teams(scope: DataFrame, min_answers: int = MIN_TEAM_ANSWERS,
     return scope.join(names, "team", "inner")
 
 
-def team_comparison(collapsed: DataFrame) -> DataFrame:
-    """Mean mood per display team over all its answers, ranked lowest first (NULL last, ties by name)."""
+def team_comparison(stats: DataFrame) -> DataFrame:
+    """Mean mood per display team over all its answers, ranked lowest first (NULL last, ties by name).
+
+    ``stats`` is :func:`collapsed_stats`; the mean is over answers, not of weekly means.
+    """
     from pulseboard.operators.ranking import global_rank
 
-    means = collapsed.groupBy("team_display").agg(F.avg("mood").alias("mood_avg"))
+    sums = stats.groupBy("team_display").agg(F.sum("mood_sum").alias("mood_sum"), F.sum("mood_n").alias("mood_n"))
+    means = sums.select("team_display", _mean().alias("mood_avg"))
     return global_rank(means, [F.col("mood_avg").asc_nulls_last(), F.col("team_display")])
 
 
-def mood_heatmap_cells(collapsed: DataFrame) -> DataFrame:
+def mood_heatmap_cells(stats: DataFrame) -> DataFrame:
     """Long form of the heatmap: mean mood per (display team, week label); empty cells are absent."""
-    labelled = collapsed.where(F.col("submitted_at").isNotNull()).withColumn("week_label", week_label("submitted_at"))
-    return labelled.groupBy("team_display", "week_label").agg(F.avg("mood").alias("mood_avg"))
+    cells = stats.where(F.col("week_label").isNotNull()).groupBy("team_display", "week_label").agg(
+        F.sum("mood_sum").alias("mood_sum"), F.sum("mood_n").alias("mood_n")
+    )
+    return cells.select("team_display", "week_label", _mean().alias("mood_avg"))
 
 
 def pivot_heatmap(cells: DataFrame, labels: list[str] | None = None) -> DataFrame:
@@ -127,33 +163,35 @@ def pivot_heatmap(cells: DataFrame, labels: list[str] | None = None) -> DataFram
     return cells.groupBy("team_display").pivot("week_label", sorted(labels)).agg(F.first("mood_avg"))
 
 
-def display_weekly_stats(collapsed: DataFrame) -> DataFrame:
+def display_weekly_stats(stats: DataFrame) -> DataFrame:
     """Mean and count of non-NULL moods per display team and Monday week."""
-    weekly = collapsed.where(F.col("submitted_at").isNotNull()).withColumn("week_start", week_start("submitted_at"))
-    return weekly.groupBy("team_display", "week_start").agg(
-        F.avg("mood").alias("mood_mean"), F.count("mood").alias("mood_count")
+    weekly = stats.where(F.col("week_start").isNotNull()).groupBy("team_display", "week_start").agg(
+        F.sum("mood_sum").alias("mood_sum"), F.sum("mood_n").alias("mood_count")
     )
+    return weekly.select("team_display", "week_start", _mean("mood_sum", "mood_count").alias("mood_mean"), "mood_count")
 
 
-def team_trends(collapsed: DataFrame, min_answers: int = WARNING_MIN_ANSWERS) -> DataFrame:
+def team_trends(stats: DataFrame, min_answers: int = WARNING_MIN_ANSWERS) -> DataFrame:
     """Mood change between each display team's last two observed weeks, both with enough answers.
 
     The last two weeks are picked first and only then gated; there is no fallback
     to earlier weeks. The delta is unrounded.
     """
-    stats = display_weekly_stats(collapsed)
+    weekly = display_weekly_stats(stats)
     w = Window.partitionBy("team_display").orderBy(F.col("week_start").desc())
-    ranked = stats.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= 2)
-    last = ranked.where(F.col("_rn") == 1).select(
-        "team_display", F.col("week_start").alias("last_week"), F.col("mood_count").alias("last_count"),
+    ranked = weekly.select(
+        "team_display",
+        F.row_number().over(w).alias("_rn"),
+        F.col("week_start").alias("last_week"),
+        F.col("mood_count").alias("last_count"),
         F.col("mood_mean").alias("_last_mean"),
+        F.lead("week_start", 1).over(w).alias("previous_week"),
+        F.lead("mood_count", 1).over(w).alias("previous_count"),
+        F.lead("mood_mean", 1).over(w).alias("_prev_mean"),
     )
-    prev = ranked.where(F.col("_rn") == 2).select(
-        "team_display", F.col("week_start").alias("previous_week"), F.col("mood_count").alias("previous_count"),
-        F.col("mood_mean").alias("_prev_mean"),
-    )
-    both = last.join(prev, "team_display", "inner").where(
-        (F.col("last_count") >= min_answers) & (F.col("previous_count") >= min_answers)
+    both = ranked.where(
+        (F.col("_rn") == 1) & F.col("previous_week").isNotNull()
+        & (F.col("last_count") >= min_answers) & (F.col("previous_count") >= min_answers)
     )
     return both.select(
         "team_display", "previous_week", "last_week", "previous_count", "last_count",
@@ -210,11 +248,13 @@ def response_rate(scope: DataFrame, participants: DataFrame, as_of: _dt.datetime
     )
 
 
-def org_dashboard(collapsed: DataFrame, min_answers: int = WARNING_MIN_ANSWERS) -> DataFrame:
-    """Per display team: mean mood, answer count, last-two-weeks trend and warning level."""
-    overall = collapsed.groupBy("team_display").agg(
-        F.avg("mood").alias("mood_avg"), F.count("mood").alias("responses")
-    )
-    trends = team_trends(collapsed, min_answers).select("team_display", F.col("delta").alias("trend"))
+def org_dashboard(stats: DataFrame, min_answers: int = WARNING_MIN_ANSWERS) -> DataFrame:
+    """Per display team: mean mood, answer count, last-two-weeks trend and warning level.
+
+    ``stats`` is :func:`collapsed_stats`.
+    """
+    sums = stats.groupBy("team_display").agg(F.sum("mood_sum").alias("mood_sum"), F.sum("mood_n").alias("mood_n"))
+    overall = sums.select("team_display", _mean().alias("mood_avg"), F.col("mood_n").alias("responses"))
+    trends = team_trends(stats, min_answers).select("team_display", F.col("delta").alias("trend"))
     out = overall.join(trends, "team_display", "left")
     return out.select("team_display", "mood_avg", "responses", "trend", warning_level("trend").alias("level"))

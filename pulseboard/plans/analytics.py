@@ -73,7 +73,7 @@ def filter_lookback(spark: SparkSession, base_dir: str, as_of: str = REPORT_AS_O
 
 def _collapsed(t: Tables, as_of: str, weeks: int | None, company: str | None) -> DataFrame:
     scope = organisation.org_scope(t.responses, t.teams, as_of, weeks, company)
-    return organisation.collapse_small_teams(scope)
+    return organisation.collapsed_stats(scope)
 
 
 def collapse_small_teams(

@@ -255,15 +255,16 @@ def org_dashboard(
 ) -> DataFrame:
     """Organisation dashboard: write heatmap, early warning and response rates; return the team summary.
 
-    The filtered, collapsed scope feeds four outputs, so it is persisted once and
-    released after the writes. The heatmap is written both long and pivoted.
+    One aggregation of the filtered scope (sums and counts per team, week and
+    week label) feeds every figure; it is small, so it is persisted for the
+    writes and released after them. The heatmap is written both long and pivoted.
     """
     from pulseboard.operators import organisation
 
     t = Tables(spark, base_dir)
     run = new_run_dir(spark, "org_dashboard", out_dir)
     scope = organisation.org_scope(t.responses, t.teams, as_of, weeks, company)
-    collapsed = organisation.collapse_small_teams(scope).persist()
+    collapsed = organisation.collapsed_stats(scope).persist()
     try:
         cells = write_snapshot(organisation.mood_heatmap_cells(collapsed), f"{run}/mood_heatmap_cells")
         write_snapshot(organisation.pivot_heatmap(cells), f"{run}/mood_heatmap")
