@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -103,21 +103,24 @@ def disengagement_model(features: DataFrame, reg_param: float = 0.01) -> RiskMod
     fold = F.pmod(F.xxhash64("pseudonym", "team"), F.lit(HOLDOUT_EVERY)) == 0
     train = labelled.where(~fold)
     holdout = labelled.where(fold)
+    # Logistic regression standardizes features internally, so no scaler stage is needed.
     pipeline = Pipeline(
         stages=[
-            VectorAssembler(inputCols=FEATURES, outputCol="_raw"),
-            StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True),
-            LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param, maxIter=100),
+            VectorAssembler(inputCols=FEATURES, outputCol="features"),
+            LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param, maxIter=50),
         ]
     )
     model = pipeline.fit(train)
-    n_train, n_hold = train.count(), holdout.count()
+    sizes = labelled.agg(
+        F.count(F.when(~fold, 1)).alias("train"),
+        F.count(F.when(fold, 1)).alias("holdout"),
+        F.countDistinct(F.when(fold, F.col("label"))).alias("holdout_classes"),
+    ).first()
+    n_train, n_hold = sizes["train"], sizes["holdout"]
     auc = None
-    if n_hold:
+    if sizes["holdout_classes"] == 2:
         scored_hold = model.transform(holdout)
-        classes = scored_hold.agg(F.countDistinct("label")).first()[0]
-        if classes == 2:
-            auc = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC").evaluate(scored_hold)
+        auc = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC").evaluate(scored_hold)
     scored = model.transform(features)
     risk = vector_to_array("probability")[1]
     out = scored.select(

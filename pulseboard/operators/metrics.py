@@ -209,17 +209,22 @@ def weekly_participation(responses: DataFrame, participants: DataFrame) -> DataF
     )
 
 
-def approx_weekly_respondents(responses: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct respondents per team and week with HyperLogLog++ sketches.
-
-    Each task builds a sketch per group and only sketches are shuffled, so memory
-    per group is fixed however many rows or people it holds.
+def approx_weekly_respondents(responses: DataFrame, lg_k: int = 16) -> DataFrame:
+    """Approximate distinct respondents per team and week with mergeable HLL sketches.
+
+    Each task builds one DataSketches HLL sketch per group and only sketches
+    are shuffled, so a team-week with millions of people costs a fixed-size
+    sketch (at most 2^lg_k / 2 bytes) instead of a hot partition. Small groups
+    stay in the sketch's list mode, which counts them exactly; at lg_k = 16 the
+    relative standard error of large groups is about 0.4%. Spark's older
+    ``approx_count_distinct`` is not used: it gives every group a dense buffer
+    and loses a whole person when two tokens of a small group share a register.
     """
     scoped = with_week(responses).where(
         F.col("team").isNotNull() & F.col("submitted_at").isNotNull() & F.col("anon_token").isNotNull()
     )
     return scoped.groupBy("team", "week_start").agg(
-        F.approx_count_distinct("anon_token", rsd=rsd).cast("double").alias("respondents_est")
+        F.hll_sketch_estimate(F.hll_sketch_agg("anon_token", lg_k)).cast("double").alias("respondents_est")
     )
 
 

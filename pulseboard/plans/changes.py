@@ -19,7 +19,7 @@ from pulseboard.operators import checkins, maintenance, registrations, reminders
 from pulseboard.plans.storage import new_run_dir, write_snapshot
 from pulseboard.sources import Tables
 from pulseboard.sources.conform import conform_schema
-from pulseboard.sources.export import EXPORT_ORDER, differing_rows, file_name, read_csv, write_csv
+from pulseboard.sources.export import EXPORT_ORDER, file_name, fingerprint, read_csv, write_csv
 from pulseboard.sources.schemas import SCHEMAS
 
 # Moment the weekly jobs run at.
@@ -150,10 +150,10 @@ def export_tables(spark: SparkSession, base_dir: str, out_dir: str | None = None
         fname = file_name(name, as_of)
         path = f"{run}/{fname}"
         write_csv(df, path, order)
-        restored = read_csv(spark, path, name)
-        if differing_rows(df, restored):
+        before, after = fingerprint(df), fingerprint(read_csv(spark, path, name))
+        if before != after:
             raise ValueError(f"CSV round trip of {name} changed values")
-        rows.append((name, fname, df.count()))
+        rows.append((name, fname, before[0]))
     return spark.createDataFrame(rows, "table_name string, file_name string, rows bigint")
 
 

@@ -69,9 +69,21 @@ def read_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
     return df.select(*cols)
 
 
-def differing_rows(original: DataFrame, restored: DataFrame) -> int:
-    """Rows that differ between two tables as multisets (NULL equals NULL); 0 means identical."""
-    a = original.groupBy(*original.columns).agg(F.count("*").alias("_n"))
-    b = restored.groupBy(*original.columns).agg(F.count("*").alias("_n"))
-    cond = [a[c].eqNullSafe(b[c]) for c in original.columns] + [a["_n"] == b["_n"]]
-    return a.join(b, cond, "full_outer").where(a["_n"].isNull() | b["_n"].isNull()).count()
+def fingerprint(df: DataFrame) -> tuple:
+    """Order-independent fingerprint of a table as a multiset of rows: count and two hash sums.
+
+    Each row is hashed over its values and a NULL flag per column (so NULL and
+    an empty string differ, and so do NULLs in different columns); the sums are
+    exact decimals. One pass, no shuffle beyond a single-row aggregate.
+    """
+    flags = [F.col(c).isNull() for c in df.columns]
+    values = [F.col(c) for c in df.columns]
+    h1 = F.xxhash64(*values, *flags).cast("decimal(38,0)")
+    h2 = F.hash(*flags, *values).cast("decimal(38,0)")
+    row = df.agg(F.count("*"), F.sum(h1), F.sum(h2)).first()
+    return tuple(row)
+
+
+def same_rows(original: DataFrame, restored: DataFrame) -> bool:
+    """True when both tables hold the same rows, repeats included, ignoring order."""
+    return fingerprint(original) == fingerprint(restored.select(*original.columns))

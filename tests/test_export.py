@@ -6,7 +6,7 @@ import datetime as dt
 import os
 
 from pulseboard.plans import changes
-from pulseboard.sources.export import differing_rows, file_name, read_csv, write_csv
+from pulseboard.sources.export import file_name, fingerprint, read_csv, same_rows, write_csv
 from pulseboard.sources.schemas import SCHEMAS
 
 
@@ -22,7 +22,9 @@ def test_round_trip_keeps_nulls_empties_quotes_and_text(spark, out_dir):
     df = spark.createDataFrame(rows, SCHEMAS["participants"])
     path = os.path.join(out_dir, "participants_x.csv")
     write_csv(df, path, ["team", "pseudonym"])
-    assert differing_rows(df, read_csv(spark, path, "participants")) == 0
+    back = read_csv(spark, path, "participants")
+    assert same_rows(df, back)
+    assert sorted(map(tuple, df.collect()), key=str) == sorted(map(tuple, back.collect()), key=str)
 
 
 def test_timestamps_keep_microseconds(spark, out_dir):
@@ -30,7 +32,7 @@ def test_timestamps_keep_microseconds(spark, out_dir):
     df = spark.createDataFrame(rows, SCHEMAS["responses"])
     path = os.path.join(out_dir, "responses_x.csv")
     write_csv(df, path, ["submitted_at"])
-    assert differing_rows(df, read_csv(spark, path, "responses")) == 0
+    assert same_rows(df, read_csv(spark, path, "responses"))
 
 
 def test_manifest(spark, sf0001, out_dir):
@@ -53,3 +55,14 @@ def test_export_keeps_row_order(spark, sf0001, out_dir):
             times += [line.split(",")[1] for line in fh if line.strip()]
     present = [t for t in times if t]
     assert present == sorted(present)
+
+
+def test_fingerprint_tells_null_from_empty_and_repeats(spark):
+    a = spark.createDataFrame([("x", None), ("", "y")], "a string, b string")
+    b = spark.createDataFrame([("x", ""), (None, "y")], "a string, b string")
+    c = spark.createDataFrame([(None, "x"), ("", "y")], "a string, b string")
+    twice = a.unionByName(a)
+    assert fingerprint(a) != fingerprint(b)
+    assert fingerprint(a) != fingerprint(c)
+    assert fingerprint(twice) != fingerprint(a)
+    assert fingerprint(a) == fingerprint(a.orderBy("b"))
