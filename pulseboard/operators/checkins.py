@@ -91,14 +91,18 @@ def dedupe_weekly(responses: DataFrame) -> DataFrame:
     """One response per (anon_token, Monday week), the first by (submitted_at, id).
 
     Rows with a NULL token or time never conflict and are all kept, as a unique
-    index ignores NULLs. They bypass the aggregation so they never pile up in
-    one group.
+    index ignores NULLs: they are grouped by their own id instead, so one
+    aggregation handles both kinds and NULL rows never pile up in one group.
     """
-    keyed = responses.where(F.col("anon_token").isNotNull() & F.col("submitted_at").isNotNull())
-    loose = responses.where(F.col("anon_token").isNull() | F.col("submitted_at").isNull())
-    weekly = keyed.withColumn("_week", week_start("submitted_at"))
-    kept = earliest_per_key(weekly, ["anon_token", "_week"], ["submitted_at", "id"]).drop("_week")
-    return kept.select(*responses.columns).unionByName(loose)
+    keyed = F.col("anon_token").isNotNull() & F.col("submitted_at").isNotNull()
+    with_key = responses.select(
+        "*",
+        F.when(keyed, F.col("anon_token")).alias("_token"),
+        F.when(keyed, week_start("submitted_at")).alias("_week"),
+        F.when(~keyed, F.col("id")).alias("_own"),
+    )
+    kept = earliest_per_key(with_key, ["_token", "_week", "_own"], ["submitted_at", "id"])
+    return kept.select(*responses.columns)
 
 
 def weekly_winner_ids(responses: DataFrame) -> DataFrame:

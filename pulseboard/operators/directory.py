@@ -71,20 +71,24 @@ def teams_by_company(teams: DataFrame, demo_team: str = DEMO_TEAM) -> DataFrame:
     return keyed.groupBy("company").agg(F.array_sort(F.collect_list("team")).alias("teams"))
 
 
-def distinct_values(responses: DataFrame, participants: DataFrame, enriched: DataFrame, demo_team: str = DEMO_TEAM) -> DataFrame:
-    """The admin pages' sorted choice lists as rows (list, value, position)."""
-    with_responses = responses.select(F.col("team").alias("value")).where(
-        F.col("value").isNotNull() & ~is_demo_team("value", demo_team)
+def distinct_values(responses: DataFrame, participants: DataFrame, teams: DataFrame, demo_team: str = DEMO_TEAM) -> DataFrame:
+    """The admin pages' sorted choice lists as rows (list, value, position).
+
+    Responses are read once, down to their distinct team names; the companies
+    in the data are resolved from that short list against the teams dimension.
+    """
+    answered = responses.select("team").where(F.col("team").isNotNull()).distinct()
+    resolved = answered.join(dashboard_company(teams), "team", "left")
+    # Each answered team yields its own list entry and, when tracked, its company's.
+    entries = F.array(
+        F.when(~is_demo_team("team", demo_team), F.struct(F.lit("teams_with_responses").alias("list"), F.col("team").alias("value"))),
+        F.when(F.col("company").isNotNull(), F.struct(F.lit("companies_in_data").alias("list"), F.col("company").alias("value"))),
     )
+    from_responses = resolved.select(F.explode(entries).alias("e")).where(F.col("e").isNotNull()).select("e.list", "e.value")
     with_active = participants.where(F.col("active") == F.lit(True)).select(F.col("team").alias("value")).where(
         F.col("value").isNotNull() & ~is_demo_team("value", demo_team)
-    )
-    companies = enriched.select(F.col("company").alias("value")).where(F.col("value").isNotNull())
-    lists = (
-        with_responses.distinct().withColumn("list", F.lit("teams_with_responses"))
-        .unionByName(with_active.distinct().withColumn("list", F.lit("teams_with_active")))
-        .unionByName(companies.distinct().withColumn("list", F.lit("companies_in_data")))
-    )
+    ).withColumn("list", F.lit("teams_with_active"))
+    lists = from_responses.unionByName(with_active).distinct()
     w = Window.partitionBy("list").orderBy("value")
     # Three lists: the window is partitioned by list, each list is one distinct set of names.
     return lists.select("list", "value", F.row_number().over(w).alias("position"))
@@ -131,13 +135,14 @@ def visible_teams(
     own = others.join(active, "token", "inner").select("viewer_id", "team")
     demo = others.select("viewer_id", F.lit(demo_team).alias("team"))
     with_data = responses.select("team").where(F.col("team").isNotNull()).distinct()
-    # An admin's scope is, by definition, every tracked team with responses: the
-    # output itself is admins x teams. The team list is a deduplicated dimension,
-    # so it is the broadcast side and the admins stay partitioned.
-    admin_teams = teams.select("team").distinct().join(with_data, "team", "left_semi")
-    admin_rows = admins.crossJoin(F.broadcast(admin_teams))
-    others_rows = own.unionByName(demo).join(with_data, "team", "left_semi")
-    return admin_rows.unionByName(others_rows).distinct().select("viewer_id", "team")
+    # An admin's scope is, by definition, every tracked team: the output itself
+    # is admins x teams. The team list is a deduplicated dimension, so it is the
+    # broadcast side and the admins stay partitioned.
+    admin_rows = admins.crossJoin(F.broadcast(teams.select("team").distinct()))
+    candidates = admin_rows.unionByName(own).unionByName(demo).distinct()
+    # An inner join with the distinct team list keeps one copy of it; a semi
+    # join would be copied into every branch of the union.
+    return candidates.join(with_data, "team", "inner").select("viewer_id", "team")
 
 
 def latest_responses(responses: DataFrame, k: int = 100, demo_team: str = DEMO_TEAM) -> DataFrame:

@@ -166,25 +166,18 @@ def company_weekly_metrics(enriched: DataFrame) -> DataFrame:
     """Weekly means per company, plus one row per week for the whole organisation (company NULL).
 
     The raw rows are aggregated once to (company, team, week) sums and counts;
-    the company and organisation levels are then summed from that small table,
-    so the organisation row costs no second scan and no distinct aggregate.
+    a ``rollup`` over that small table then yields the company rows and the
+    organisation row of each week in one pass (each team has one company, so
+    counting team rows counts distinct teams at both levels).
     """
     base = weekly_sums(enriched, keys=["company", "team"])
     stat_cols = ["mood_sum", "mood_n", "communication_sum", "communication_n", "workload_sum", "workload_n"]
-
-    def level(keys: list[str]) -> DataFrame:
-        return base.groupBy(*keys, "week_start").agg(
-            *[F.sum(c).alias(c) for c in stat_cols], F.count("team").alias("teams")
-        )
-
-    by_company = weekly_means(level(["company"]).withColumnRenamed("teams", "_teams"), ["company", "_teams"])
-    org = weekly_means(
-        level([]).withColumn("company", F.lit(None).cast("string")).withColumnRenamed("teams", "_teams"),
-        ["company", "_teams"],
-    )
-    return by_company.unionByName(org).select(
-        "company", "week_start", "mood_avg", "communication_avg", "workload_avg", "responses",
-        F.col("_teams").alias("teams"),
+    rolled = base.rollup("week_start", "company").agg(
+        *[F.sum(c).alias(c) for c in stat_cols], F.count("team").alias("_teams"), F.grouping_id().alias("_level")
+    ).where(F.col("_level") < 3)
+    means = weekly_means(rolled, ["company", "_teams"])
+    return means.select(
+        "company", "week_start", "mood_avg", "communication_avg", "workload_avg", "responses", F.col("_teams").alias("teams")
     )
 
 

@@ -116,10 +116,16 @@ def team_answer_counts(scope: DataFrame, min_answers: int = MIN_TEAM_ANSWERS, bu
 
 
 def collapsed_stats(scope: DataFrame, min_answers: int = MIN_TEAM_ANSWERS, bucket: str = SMALL_TEAM_BUCKET) -> DataFrame:
-    """:func:`scope_stats` with each team's display name; the input of every organisation figure."""
+    """:func:`scope_stats` with each team's display name; the input of every organisation figure.
+
+    The team's answer count is a window sum over its few stats rows (one per
+    week and label), so the stats are computed once and never joined back.
+    """
     stats = scope_stats(scope)
-    names = team_answer_counts(scope, min_answers, bucket, stats).select("team", "team_display")
-    return stats.join(names, "team", "inner")
+    answers = F.sum("mood_n").over(Window.partitionBy("team"))
+    return stats.withColumn(
+        "team_display", F.when(answers < min_answers, F.lit(bucket)).otherwise(F.col("team"))
+    )
 
 
 def collapse_small_teams(scope: DataFrame, min_answers: int = MIN_TEAM_ANSWERS, bucket: str = SMALL_TEAM_BUCKET) -> DataFrame:
@@ -251,10 +257,34 @@ def response_rate(scope: DataFrame, participants: DataFrame, as_of: _dt.datetime
 def org_dashboard(stats: DataFrame, min_answers: int = WARNING_MIN_ANSWERS) -> DataFrame:
     """Per display team: mean mood, answer count, last-two-weeks trend and warning level.
 
-    ``stats`` is :func:`collapsed_stats`.
+    ``stats`` is :func:`collapsed_stats`. Totals and the last two weeks come
+    from one window over the display-team weeks, so there is no join.
     """
-    sums = stats.groupBy("team_display").agg(F.sum("mood_sum").alias("mood_sum"), F.sum("mood_n").alias("mood_n"))
-    overall = sums.select("team_display", _mean().alias("mood_avg"), F.col("mood_n").alias("responses"))
-    trends = team_trends(stats, min_answers).select("team_display", F.col("delta").alias("trend"))
-    out = overall.join(trends, "team_display", "left")
+    weekly = stats.groupBy("team_display", "week_start").agg(
+        F.sum("mood_sum").alias("mood_sum"), F.sum("mood_n").alias("mood_n")
+    )
+    team = Window.partitionBy("team_display")
+    recent = team.orderBy(F.col("week_start").desc_nulls_last())
+    ranked = weekly.select(
+        "team_display",
+        F.row_number().over(recent).alias("_rn"),
+        F.sum("mood_sum").over(team).alias("_total_sum"),
+        F.sum("mood_n").over(team).alias("responses"),
+        F.col("week_start").alias("_last_week"),
+        F.col("mood_n").alias("_last_n"),
+        _mean().alias("_last_mean"),
+        F.lead("week_start", 1).over(recent).alias("_prev_week"),
+        F.lead("mood_n", 1).over(recent).alias("_prev_n"),
+        F.lead(_mean(), 1).over(recent).alias("_prev_mean"),
+    ).where(F.col("_rn") == 1)
+    qualifies = (
+        F.col("_last_week").isNotNull() & F.col("_prev_week").isNotNull()
+        & (F.col("_last_n") >= min_answers) & (F.col("_prev_n") >= min_answers)
+    )
+    out = ranked.select(
+        "team_display",
+        _mean("_total_sum", "responses").alias("mood_avg"),
+        "responses",
+        F.when(qualifies, F.col("_last_mean") - F.col("_prev_mean")).alias("trend"),
+    )
     return out.select("team_display", "mood_avg", "responses", "trend", warning_level("trend").alias("level"))

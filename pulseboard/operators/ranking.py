@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pulseboard.plans.storage import materialize
+
 
 def global_rank(
     df: DataFrame,
@@ -32,6 +34,9 @@ def global_rank(
     # encodes (partition id << 33) + index within the partition.
     ordered = df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
     tagged = ordered.withColumn("_pid", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id())
+    # The partition tags are used twice (counts and rows) and are not
+    # deterministic across recomputation, so they are checkpointed once.
+    tagged = materialize(tagged)
     counts = tagged.groupBy("_pid").agg(F.count("*").alias("_n"))
     offsets = counts.select(
         "_pid",

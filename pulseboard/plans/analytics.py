@@ -184,8 +184,7 @@ def teams_by_company(spark: SparkSession, base_dir: str) -> DataFrame:
 def distinct_values(spark: SparkSession, base_dir: str) -> DataFrame:
     """The admin pages' choice lists: teams with responses, teams with active people, companies."""
     t = Tables(spark, base_dir)
-    enriched = organisation.enrich_responses(t.responses, t.teams)
-    return directory.distinct_values(t.responses, t.participants, enriched)
+    return directory.distinct_values(t.responses, t.participants, t.teams)
 
 
 def all_teams(spark: SparkSession, base_dir: str) -> DataFrame:
