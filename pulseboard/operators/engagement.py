@@ -130,3 +130,39 @@ def disengagement_model(features: DataFrame, reg_param: float = 0.01) -> RiskMod
         F.when(F.col("risk") >= 0.66, F.lit("high")).when(F.col("risk") >= 0.33, F.lit("medium")).otherwise(F.lit("low")),
     )
     return RiskModel(out, auc, n_train, n_hold)
+
+
+def participation_streaks(responses: DataFrame, as_of: _dt.datetime | str) -> DataFrame:
+    """Per person and team: weeks answered, longest and current run of consecutive answered weeks.
+
+    Runs are found with gaps-and-islands: within one person's distinct answered
+    weeks, week number minus rank is constant along a run. The window covers
+    one person's weeks (bounded by the calendar, not by the data volume). The
+    current run is the one that ends in the week before ``as_of``'s week or in
+    that week itself; otherwise it is 0.
+    """
+    t = _dt.datetime.fromisoformat(as_of) if isinstance(as_of, str) else as_of
+    monday = _dt.date.fromordinal(t.date().toordinal() - t.weekday())
+    weeks = (
+        responses.where(F.col("anon_token").isNotNull() & F.col("team").isNotNull() & F.col("submitted_at").isNotNull())
+        .where(F.col("submitted_at") < F.lit(t).cast("timestamp_ntz"))
+        .select("anon_token", "team", week_start("submitted_at").alias("week_start"))
+        .distinct()
+    )
+    from pyspark.sql import Window
+
+    person = Window.partitionBy("anon_token", "team").orderBy("week_start")
+    islands = weeks.withColumn(
+        "_island", (F.datediff("week_start", F.lit(monday)) / 7).cast("bigint") - F.row_number().over(person)
+    )
+    runs = islands.groupBy("anon_token", "team", "_island").agg(
+        F.count("*").alias("_len"), F.min("week_start").alias("_from"), F.max("week_start").alias("_to")
+    )
+    recent = F.col("_to") >= F.lit(monday - _dt.timedelta(days=7))
+    return runs.groupBy("anon_token", "team").agg(
+        F.sum("_len").alias("weeks_answered"),
+        F.min("_from").alias("first_week"),
+        F.max("_to").alias("last_week"),
+        F.max("_len").alias("longest_streak"),
+        F.coalesce(F.max(F.when(recent, F.col("_len"))), F.lit(0)).cast("bigint").alias("current_streak"),
+    )

@@ -264,3 +264,23 @@ def refresh_weekly_metrics(stored: DataFrame, history: DataFrame, new_rows: Data
     recomputed = weekly_team_metrics(rows)
     kept = stored.join(affected, ["team", "week_start"], "left_anti")
     return kept.select(*WEEKLY_COLUMNS).unionByName(recomputed.select(*WEEKLY_COLUMNS))
+
+
+def workload_mood_link(weekly: DataFrame) -> DataFrame:
+    """Per team: Pearson correlation of weekly workload score and weekly mood across its weeks.
+
+    ``weekly`` is the weekly metrics table; weeks missing either mean are left
+    out. A negative value means heavier weeks go with lower mood. NULL when a
+    team has fewer than two such weeks or either series is constant.
+    """
+    both = weekly.where(F.col("mood_avg").isNotNull() & F.col("workload_avg").isNotNull())
+    agg = both.groupBy("team").agg(
+        F.count("*").alias("weeks"),
+        F.corr("workload_avg", "mood_avg").alias("_r"),
+        F.avg("workload_avg").alias("mean_workload"),
+        F.avg("mood_avg").alias("mean_mood"),
+    )
+    r = F.col("_r")
+    return agg.select(
+        "team", "weeks", F.when(~F.isnan(r), r).alias("workload_mood_corr"), "mean_workload", "mean_mood"
+    )

@@ -335,3 +335,15 @@ def resolve_rename_chains(spark: SparkSession, base_dir: str) -> DataFrame:
     from pulseboard.operators import maintenance
 
     return maintenance.resolve_rename_chains(Tables(spark, base_dir).renames)
+
+
+def participation_streaks(spark: SparkSession, base_dir: str, as_of: str = REPORT_AS_OF) -> DataFrame:
+    """Per person and team: weeks answered and the longest and current runs of consecutive weeks."""
+    from pulseboard.operators import engagement
+
+    return engagement.participation_streaks(Tables(spark, base_dir).responses, as_of)
+
+
+def workload_mood_link(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per team: how weekly workload and weekly mood move together over its history."""
+    return metrics.workload_mood_link(metrics.weekly_team_metrics(Tables(spark, base_dir).responses))
