@@ -28,11 +28,15 @@ def active_headcount(participants: DataFrame) -> DataFrame:
     )
 
 
-def all_teams(teams: DataFrame, participants: DataFrame, demo_team: str = DEMO_TEAM) -> DataFrame:
-    """Distinct union of tracked and roster teams without NULL, empty or the demo team, with its rank."""
+def known_teams(teams: DataFrame, participants: DataFrame, demo_team: str = DEMO_TEAM) -> DataFrame:
+    """Distinct union of tracked and roster team names without NULL, empty or the demo team."""
     names = teams.select("team").unionByName(participants.select("team")).distinct()
-    names = names.where(_not_blank("team") & ~is_demo_team("team", demo_team))
-    return global_rank(names, ["team"])
+    return names.where(_not_blank("team") & ~is_demo_team("team", demo_team))
+
+
+def all_teams(teams: DataFrame, participants: DataFrame, demo_team: str = DEMO_TEAM) -> DataFrame:
+    """Every known team with its 1-based position in code-point order."""
+    return global_rank(known_teams(teams, participants, demo_team), ["team"])
 
 
 def untracked_teams(participants: DataFrame, teams: DataFrame) -> DataFrame:
@@ -51,7 +55,7 @@ def company_overview(companies: DataFrame, teams: DataFrame) -> DataFrame:
 
 def team_overview(teams: DataFrame, participants: DataFrame, demo_team: str = DEMO_TEAM) -> DataFrame:
     """Every non-demo team with its stored company, participant count (any state), and deletability."""
-    names = all_teams(teams, participants, demo_team).select("team")
+    names = known_teams(teams, participants, demo_team)
     stored = teams.select("team", "company")
     counts = participants.groupBy("team").agg(F.count("*").alias("participants"))
     out = names.join(stored, "team", "left").join(counts, "team", "left")

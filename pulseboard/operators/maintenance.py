@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from pulseboard.constants import COMPANY_SEPARATOR, DEMO_TEAM
 from pulseboard.functions import company_prefix, is_demo_team, is_reserved_team, is_valid_email, is_valid_name, strip_ws
-from pulseboard.operators.directory import all_teams
+from pulseboard.operators.directory import known_teams
 from pulseboard.operators.sequential import first_wins
 
 # Largest mapping or request table joined as a broadcast; larger ones are shuffled.
@@ -105,7 +105,10 @@ def add_companies(companies: DataFrame, requests: DataFrame) -> Judged:
     ``requests`` has ``company`` and an ``order`` column; names are stripped. Reasons:
     empty, bad_name, exists (already stored or accepted earlier in the batch).
     """
-    r = requests.select(strip_ws("company").alias("company"), "order").withColumn("_rid", F.monotonically_increasing_id())
+    from pulseboard.plans.storage import materialize
+
+    # Request rows get an id that is only stable once written, so they are checkpointed.
+    r = materialize(requests.select(strip_ws("company").alias("company"), "order").withColumn("_rid", F.monotonically_increasing_id()))
     stored = companies.select("company").withColumn("_stored", F.lit(True))
     r = r.join(stored, "company", "left")
     static = (
@@ -135,7 +138,7 @@ def add_teams(teams: DataFrame, companies: DataFrame, participants: DataFrame, r
         "id", "requested_at", strip_ws("company").alias("company"), strip_ws("project").alias("project")
     ).withColumn("team", F.concat(F.col("company"), F.lit(separator), F.col("project")))
     known = companies.select("company").distinct().withColumn("_known", F.lit(True))
-    taken = all_teams(teams, participants).select("team").withColumn("_taken", F.lit(True))
+    taken = known_teams(teams, participants).withColumn("_taken", F.lit(True))
     r = r.join(known, "company", "left").join(taken, "team", "left")
     static = (
         F.when(F.col("_known").isNull(), F.lit("unknown_company"))
@@ -223,9 +226,9 @@ def apply_renames(renames: DataFrame, tables: dict[str, DataFrame], demo_team: s
     renames change companies and teams.company; team names keep their prefix.
     """
     teams, companies = tables["teams"], tables["companies"]
-    known_teams = all_teams(teams, tables["participants"], demo_team).select(F.col("team").alias("_name")).withColumn("kind", F.lit("team"))
-    known_companies = companies.select(F.col("company").alias("_name")).distinct().withColumn("kind", F.lit("company"))
-    known = known_teams.unionByName(known_companies)
+    team_names = known_teams(teams, tables["participants"], demo_team).select(F.col("team").alias("_name"))
+    company_names = companies.select(F.col("company").alias("_name")).distinct()
+    known = team_names.withColumn("kind", F.lit("team")).unionByName(company_names.withColumn("kind", F.lit("company")))
     r = renames.withColumn("_new", strip_ws("new_name"))
     r = r.join(known.select("kind", F.col("_name").alias("old_name"), F.lit(True).alias("_exists")), ["kind", "old_name"], "left")
     r = r.join(known.select("kind", F.col("_name").alias("_new"), F.lit(True).alias("_taken")), ["kind", "_new"], "left")
