@@ -7,8 +7,10 @@ a person-week wins. State lives in tables keyed by batch id:
 * ``accepted/batch_id=N`` holds the responses accepted in batch N, partitioned
   by week, so the lookup of person-weeks accepted earlier reads only the weeks
   the batch touches;
-* ``seen/batch_id=N`` holds the submission ids judged in batch N, so a client
-  retry arriving in a later batch counts once;
+* ``seen/batch_id=N`` holds the submission ids judged in batch N, partitioned
+  by arrival day, so a client retry arriving in a later batch counts once; a
+  retry is an exact copy (same arrival time), so a batch looks up only the
+  days from its own earliest arrival on;
 * ``quarantine/batch_id=N`` holds the rejected submissions with their reason.
 
 Each batch reads state from batches before it and overwrites its own folders,
@@ -41,7 +43,10 @@ def judge_batch(
     seen_before = _earlier(spark, f"{state}/seen", batch_id)
     fresh = batch.dropDuplicates(["id"])
     if seen_before is not None:
-        fresh = fresh.join(seen_before.select("id"), "id", "left_anti")
+        first_day = batch.agg(F.min(F.to_date("received_at"))).first()[0]
+        if first_day is not None:
+            recent = seen_before.where(F.col("received_day") >= F.lit(first_day))
+            fresh = fresh.join(recent.select("id"), "id", "left_anti")
     fresh = fresh.cache()
     checked = checkins.validated_checkins(fresh, participants)
     valid = checked.where(F.col("reason").isNull())
@@ -67,7 +72,9 @@ def judge_batch(
         "id", "submitted_at", "received_at", "mood", "workload", "communication", "team", reason.alias("reason")
     )
     rejected.write.mode("overwrite").parquet(f"{state}/quarantine/batch_id={batch_id}")
-    fresh.select("id").write.mode("overwrite").parquet(f"{state}/seen/batch_id={batch_id}")
+    fresh.select("id", F.to_date("received_at").alias("received_day")).write.mode("overwrite").partitionBy(
+        "received_day"
+    ).parquet(f"{state}/seen/batch_id={batch_id}")
     fresh.unpersist()
 
 
