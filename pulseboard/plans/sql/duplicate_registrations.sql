@@ -5,4 +5,4 @@ p AS (
 )
 SELECT DISTINCT p.id, p.email, p.team FROM p
 JOIN registrations r ON r.email = p.email AND r.requested_team = p.team
-WHERE p.team IS NOT NULL AND p.team <> ''
+WHERE p.team IS NOT NULL
