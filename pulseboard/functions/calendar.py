@@ -39,3 +39,14 @@ def iso_week_label(ts: Column | str) -> Column:
     """ISO year + '-KW' + two-digit ISO week (2024-12-30 gives 2025-KW01)."""
     t = _col(ts)
     return F.concat(iso_year(t).cast("string"), F.lit("-KW"), _week_number(t))
+
+
+def ntz_literal(moment) -> Column:
+    """A TIMESTAMP_NTZ literal for a naive ``datetime`` (or ISO text), independent of any time zone.
+
+    ``F.lit(datetime)`` goes through the Python process's local zone and the
+    session zone, which shifts wall-clock times when they differ; casting the
+    ISO text does not.
+    """
+    text = moment if isinstance(moment, str) else moment.isoformat(sep=" ")
+    return F.lit(text).cast("timestamp_ntz")

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from pulseboard.constants import RATING_MAX, RATING_MIN
 from pulseboard.functions import is_valid_workload, pseudonymize, week_start
+from pulseboard.functions.calendar import ntz_literal
 
 RESPONSE_COLUMNS = ["id", "submitted_at", "anon_token", "team", "mood", "workload", "communication"]
 
@@ -73,8 +74,8 @@ def already_submitted(responses: DataFrame, as_of: _dt.datetime | str) -> DataFr
     t = _dt.datetime.fromisoformat(as_of) if isinstance(as_of, str) else as_of
     monday = _dt.datetime.combine(t.date() - _dt.timedelta(days=t.weekday()), _dt.time())
     rows = responses.where(
-        (F.col("submitted_at") >= F.lit(monday).cast("timestamp_ntz"))
-        & (F.col("submitted_at") < F.lit(monday + _dt.timedelta(days=7)).cast("timestamp_ntz"))
+        (F.col("submitted_at") >= ntz_literal(monday))
+        & (F.col("submitted_at") < ntz_literal(monday + _dt.timedelta(days=7)))
         & F.col("anon_token").isNotNull()
     )
     return rows.select("anon_token").distinct()
@@ -172,8 +173,8 @@ def history_weeks(history: DataFrame, checked: DataFrame) -> DataFrame:
     start = _dt.datetime.combine(lo, _dt.time())
     end = _dt.datetime.combine(hi + _dt.timedelta(days=7), _dt.time())
     rows = history.where(
-        (F.col("submitted_at") >= F.lit(start).cast("timestamp_ntz"))
-        & (F.col("submitted_at") < F.lit(end).cast("timestamp_ntz"))
+        (F.col("submitted_at") >= ntz_literal(start))
+        & (F.col("submitted_at") < ntz_literal(end))
         & F.col("anon_token").isNotNull()
     )
     return rows.select("anon_token", week_start("submitted_at").alias("week_start")).distinct()

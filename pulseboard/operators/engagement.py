@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulseboard.functions import pseudonymize, week_start, workload_score
+from pulseboard.functions.calendar import ntz_literal
 
 FEATURES = [
     "has_history",
@@ -53,7 +54,7 @@ class RiskModel:
 def participant_features(participants: DataFrame, responses: DataFrame, as_of: _dt.datetime | str) -> DataFrame:
     """One feature row per roster entry from its responses before ``as_of``."""
     t = _dt.datetime.fromisoformat(as_of) if isinstance(as_of, str) else as_of
-    cutoff = F.lit(t).cast("timestamp_ntz")
+    cutoff = ntz_literal(t)
     as_of_week = F.trunc(F.to_date(cutoff), "week")
     hist = responses.where(F.col("anon_token").isNotNull() & (F.col("submitted_at") < cutoff)).withColumn(
         "week_start", week_start("submitted_at")
@@ -145,7 +146,7 @@ def participation_streaks(responses: DataFrame, as_of: _dt.datetime | str) -> Da
     monday = _dt.date.fromordinal(t.date().toordinal() - t.weekday())
     weeks = (
         responses.where(F.col("anon_token").isNotNull() & F.col("team").isNotNull() & F.col("submitted_at").isNotNull())
-        .where(F.col("submitted_at") < F.lit(t).cast("timestamp_ntz"))
+        .where(F.col("submitted_at") < ntz_literal(t))
         .select("anon_token", "team", week_start("submitted_at").alias("week_start"))
         .distinct()
     )

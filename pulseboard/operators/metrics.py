@@ -21,6 +21,7 @@ from pulseboard.functions import (
     workload_score,
     workload_severity,
 )
+from pulseboard.functions.calendar import ntz_literal
 
 WEEKLY_COLUMNS = ["team", "week_start", "mood_avg", "communication_avg", "workload_avg", "responses"]
 
@@ -257,7 +258,7 @@ def refresh_weekly_metrics(stored: DataFrame, history: DataFrame, new_rows: Data
     hi = _dt.datetime.combine(bounds[1].date() + _dt.timedelta(days=7 - bounds[1].weekday()), _dt.time())
     old = with_week(
         history.where(
-            (F.col("submitted_at") >= F.lit(lo).cast("timestamp_ntz")) & (F.col("submitted_at") < F.lit(hi).cast("timestamp_ntz"))
+            (F.col("submitted_at") >= ntz_literal(lo)) & (F.col("submitted_at") < ntz_literal(hi))
         )
     ).join(affected, ["team", "week_start"], "left_semi")
     rows = old.drop("week_start").unionByName(new_rows.select(*old.drop("week_start").columns)).dropDuplicates(["id"])

@@ -21,6 +21,7 @@ from pulseboard.constants import (
     WARNING_SEVERE_BELOW,
 )
 from pulseboard.functions import company_of, week_label, week_start
+from pulseboard.functions.calendar import ntz_literal
 
 
 def _ts(value: _dt.datetime | str) -> _dt.datetime:
@@ -62,7 +63,7 @@ def filter_lookback(df: DataFrame, as_of: _dt.datetime | str, weeks: int | None
     cutoff = lookback_cutoff(as_of, weeks)
     if cutoff is None:
         return df
-    return df.where(F.col("submitted_at") >= F.lit(cutoff).cast("timestamp_ntz"))
+    return df.where(F.col("submitted_at") >= ntz_literal(cutoff))
 
 
 def filter_company(enriched: DataFrame, company: str | None = None) -> DataFrame:
@@ -243,7 +244,7 @@ def response_rate(scope: DataFrame, participants: DataFrame, as_of: _dt.datetime
 
     since = _ts(as_of) - _dt.timedelta(days=7)
     answers = (
-        scope.where(F.col("submitted_at") >= F.lit(since).cast("timestamp_ntz"))
+        scope.where(F.col("submitted_at") >= ntz_literal(since))
         .groupBy("team")
         .agg(F.count("mood").alias("answers"))
     )
