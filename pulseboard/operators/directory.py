@@ -140,9 +140,11 @@ def visible_teams(
     demo = others.select("viewer_id", F.lit(demo_team).alias("team"))
     with_data = responses.select("team").where(F.col("team").isNotNull()).distinct()
     # An admin's scope is, by definition, every tracked team: the output itself
-    # is admins x teams. The team list is a deduplicated dimension, so it is the
-    # broadcast side and the admins stay partitioned.
-    admin_rows = admins.crossJoin(F.broadcast(teams.select("team").distinct()))
+    # is admins x teams. The deduplicated team list is broadcast when a count
+    # proves it small, so the admins stay partitioned.
+    from pulseboard.operators.joins import broadcast_if_small
+
+    admin_rows = admins.crossJoin(broadcast_if_small(teams.select("team").distinct()))
     candidates = admin_rows.unionByName(own).unionByName(demo).distinct()
     # An inner join with the distinct team list keeps one copy of it; a semi
     # join would be copied into every branch of the union.

@@ -1,0 +1,15 @@
+"""Join helpers: broadcast a side only when its size is proven small."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest number of rows hinted for broadcast; larger sides are left to the planner,
+# which shuffles them (or broadcasts at run time if adaptive execution measures them small).
+BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """``df`` with a broadcast hint when a count proves it has at most ``max_rows`` rows."""
+    return F.broadcast(df) if df.count() <= max_rows else df

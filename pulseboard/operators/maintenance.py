@@ -17,12 +17,9 @@ from pyspark.sql import functions as F
 from pulseboard.constants import COMPANY_SEPARATOR, DEMO_TEAM
 from pulseboard.functions import company_prefix, is_demo_team, is_reserved_team, is_valid_email, is_valid_name, strip_ws
 from pulseboard.operators.directory import known_teams
+from pulseboard.operators.joins import broadcast_if_small
 from pulseboard.operators.sequential import first_wins
 
-# Largest mapping or request table joined as a broadcast; larger ones are shuffled.
-BROADCAST_ROWS = 1_000_000
-
-
 def _blank(c: Column) -> Column:
     return c.isNull() | (c == "")
 
@@ -31,11 +28,6 @@ def _now() -> Column:
     return F.localtimestamp()
 
 
-def _small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when a count proves it small; otherwise left to the planner."""
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 @dataclass
 class Hierarchy:
     """The teams and companies snapshots after a change."""
@@ -253,8 +245,8 @@ def apply_renames(renames: DataFrame, tables: dict[str, DataFrame], demo_team: s
     from pulseboard.plans.storage import materialize
 
     judged = materialize(judged)
-    team_map = _small(_rename_mapping(judged, "team"))
-    company_map = _small(_rename_mapping(judged, "company"))
+    team_map = broadcast_if_small(_rename_mapping(judged, "team"))
+    company_map = broadcast_if_small(_rename_mapping(judged, "company"))
     out = {
         "teams": rename_column(rename_column(teams, "team", team_map), "company", company_map),
         "companies": rename_column(companies, "company", company_map),
