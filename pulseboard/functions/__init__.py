@@ -5,7 +5,7 @@ so it stays inside whole-stage code generation and can be applied to a whole
 table at once.
 """
 
-from pulseboard.functions.calendar import iso_week_label, iso_year, week_label, week_start
+from pulseboard.functions.calendar import iso_week_label, iso_year, ntz_literal, week_label, week_start
 from pulseboard.functions.scoring import (
     format_mean,
     format_signed,
@@ -39,6 +39,7 @@ __all__ = [
     "is_valid_workload",
     "iso_week_label",
     "iso_year",
+    "ntz_literal",
     "pseudonymize",
     "round_half_even",
     "strip_ws",

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulseboard.constants import DEMO_TEAM, STATUS_PENDING
-from pulseboard.functions import company_of, company_prefix, is_demo_team, is_reserved_team, strip_ws
+from pulseboard.functions import company_of, company_prefix, is_demo_team, is_reserved_team
 from pulseboard.operators.ranking import global_rank
 
 
@@ -187,8 +187,3 @@ def audit_checkins(responses: DataFrame, participants: DataFrame, k: int = 100,
 def dashboard_company(teams: DataFrame) -> DataFrame:
     """Each tracked team's company as the organisation view resolves it."""
     return teams.select("team", F.coalesce(F.col("company"), company_of("team")).alias("company"))
-
-
-def stripped(c: str):
-    """Shorthand used by maintenance operators: the Unicode-stripped column."""
-    return strip_ws(c)

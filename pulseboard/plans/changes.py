@@ -9,8 +9,6 @@ exactly the stored rows, fresh tokens included.
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -244,11 +242,6 @@ def apply_response_deletions(spark: SparkSession, base_dir: str, requested_ids:
     return write_snapshot(maintenance.delete_responses(t.responses, requested_ids), f"{run}/responses")
 
 
-def now_utc() -> _dt.datetime:
-    """Current UTC time without zone, the default reporting moment of interactive use."""
-    return _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-
-
 def org_dashboard(
     spark: SparkSession, base_dir: str, out_dir: str | None = None, as_of: str = RUN_AS_OF,
     weeks: int | None = 8, company: str | None = None, rate_as_of: str | None = None,

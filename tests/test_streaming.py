@@ -71,3 +71,19 @@ def test_checkin_stream_in_arrival_order_with_restart(spark, sf001, out_dir):
     assert quarantine.select("id").distinct().count() == quarantine.count()
     total = subs.select("id").distinct().count()
     assert got.count() + quarantine.count() == total
+
+
+def test_restart_without_new_files_changes_nothing(spark, sf001, out_dir):
+    subs = Tables(spark, sf001).submissions
+    parts = _split_by(spark, subs, "received_at", 2, os.path.join(out_dir, "parts"))
+    feed, state = os.path.join(out_dir, "feed"), os.path.join(out_dir, "state")
+    os.makedirs(feed)
+    _feed(spark, parts, feed, 2)
+    first = ingest.stream_ingest_checkins(spark, sf001, source_path=f"{feed}/*", state_dir=state)
+    ids = sorted(r[0] for r in first.select("id").collect())
+    again = ingest.stream_ingest_checkins(spark, sf001, source_path=f"{feed}/*", state_dir=state)
+    assert sorted(r[0] for r in again.select("id").collect()) == ids
+    kpi_state = os.path.join(out_dir, "kpi_state")
+    k1 = metrics.stream_team_kpis(spark, sf001, state_dir=kpi_state)
+    k2 = metrics.stream_team_kpis(spark, sf001, state_dir=kpi_state)
+    assert sorted(map(tuple, k1.collect()), key=str) == sorted(map(tuple, k2.collect()), key=str)
