@@ -27,12 +27,13 @@ def global_rank(
     Rows that tie on every sort key get distinct, arbitrary positions, as with
     ``row_number``; give a unique tiebreak for a stable order.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = [F.col(c) if isinstance(c, str) else c for c in order]
     # Range bounds are sampled from the sort keys; monotonically_increasing_id
-    # encodes (partition id << 33) + index within the partition.
-    ordered = df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
+    # encodes (partition id << 33) + index within the partition. Without a fixed
+    # count, adaptive execution may merge neighbouring ranges of a small input,
+    # which keeps them in order.
+    ranged = df.repartitionByRange(partitions, *cols) if partitions else df.repartitionByRange(*cols)
+    ordered = ranged.sortWithinPartitions(*cols)
     tagged = ordered.withColumn("_pid", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id())
     # The partition tags are used twice (counts and rows) and are not
     # deterministic across recomputation, so they are checkpointed once.

@@ -92,3 +92,16 @@ def test_first_wins_on_a_hot_key(spark):
     rows = [(i, 0, i) for i in range(5000)] + [(i, i + 1, i) for i in range(5000)]
     holdings = spark.createDataFrame(rows, "item int, key int, ord int").repartition(16)
     assert [r[0] for r in first_wins(holdings, "item", "key", "ord").collect()] == [0]
+
+
+@pytest.mark.parametrize("partitions", [None, 1, 7])
+def test_global_rank_is_a_dense_global_order(spark, partitions):
+    from pulseboard.operators.ranking import global_rank
+
+    rows = [(i, random.Random(i).random()) for i in range(3000)]
+    df = spark.createDataFrame(rows, "id int, v double").repartition(13)
+    ranked = global_rank(df, [F.col("v").desc(), "id"], total="n", partitions=partitions).collect()
+    expected = [r[0] for r in sorted(rows, key=lambda r: (-r[1], r[0]))]
+    assert [r["id"] for r in sorted(ranked, key=lambda r: r["position"])] == expected
+    assert sorted(r["position"] for r in ranked) == list(range(1, 3001))
+    assert {r["n"] for r in ranked} == {3000}
