@@ -18,6 +18,11 @@ def _not_blank(c: str):
     return F.col(c).isNotNull() & (F.col(c) != "")
 
 
+def exclude_demo(df: DataFrame, column: str = "team", demo_team: str = DEMO_TEAM) -> DataFrame:
+    """Drop rows whose ``column`` is exactly the demo team (a name like ``demo-team`` stays)."""
+    return df.where(~is_demo_team(column, demo_team))
+
+
 def active_headcount(participants: DataFrame) -> DataFrame:
     """Number of participants with ``active = true`` per team; teams with none are absent."""
     return (
