@@ -124,3 +124,10 @@ def test_reminder_age_is_floored_elapsed_days(spark):
     teams = spark.createDataFrame([("A",), ("B",), ("C",)], "team string")
     got = {r["team"]: r["days_since"] for r in reminders.reminder_recency(log, teams, "2025-01-13 01:00:00").collect()}
     assert got == {"A": 0, "B": 2, "C": None}
+
+
+def test_exclude_demo_is_exact(spark):
+    from pulseboard.operators.directory import exclude_demo
+
+    df = spark.createDataFrame([("Demo-Team",), ("demo-team",), (" Demo-Team",), (None,), ("A",)], "team string")
+    assert sorted((r[0] or "") for r in exclude_demo(df).collect()) == ["", " Demo-Team", "A", "demo-team"]
