@@ -199,9 +199,9 @@ def ingest_checkins(
                                ["anon_token", "week_start"], order)
     accepted = winners.select(*RESPONSE_COLUMNS)
     winner_ids = accepted.select("id", F.lit(True).alias("_won"))
-    judged = checked.join(winner_ids, "id", "left")
+    decided = checked.join(winner_ids, "id", "left")
     reason = F.coalesce(F.col("reason"), F.when(F.col("_won").isNull(), F.lit("already_submitted")))
-    rejected = judged.where(reason.isNotNull()).select(
+    rejected = decided.where(reason.isNotNull()).select(
         "id", "submitted_at", "received_at", "mood", "workload", "communication", "team", reason.alias("reason")
     )
     return IngestResult(accepted, rejected)

@@ -2,8 +2,8 @@
 
 Each operator takes the current tables and a DataFrame of requested changes and
 returns new DataFrames (the caller writes them to new locations), plus the
-judged requests with ``accepted`` and the first failing ``reason``. Requests in
-a batch are judged in a stated order as if applied one by one; where an earlier
+decided requests with ``accepted`` and the first failing ``reason``. Requests in
+a batch are decided in a stated order as if applied one by one; where an earlier
 accepted request can block a later one, :func:`first_wins` resolves it exactly.
 """
 
@@ -84,14 +84,14 @@ def bootstrap_hierarchy(teams: DataFrame, participants: DataFrame, companies: Da
 
 
 @dataclass
-class Judged:
-    """Judged requests and the resulting snapshots of the tables they change."""
+class Decisions:
+    """Decisions requests and the resulting snapshots of the tables they change."""
 
-    judged: DataFrame
+    decided: DataFrame
     tables: dict[str, DataFrame]
 
 
-def add_companies(companies: DataFrame, requests: DataFrame) -> Judged:
+def add_companies(companies: DataFrame, requests: DataFrame) -> Decisions:
     """Insert requested names that are non-empty, valid and new.
 
     ``requests`` has ``company`` and an ``order`` column; names are stripped. Reasons:
@@ -113,13 +113,13 @@ def add_companies(companies: DataFrame, requests: DataFrame) -> Judged:
     won = first_wins(holdings, "_rid", "_key", "_o").withColumn("_won", F.lit(True))
     j = r.join(won, "_rid", "left")
     reason = F.coalesce(F.col("_static"), F.when(F.col("_won").isNull(), F.lit("exists")))
-    judged = j.select("company", reason.isNull().alias("accepted"), reason.alias("reason"))
-    new = judged.where("accepted").select("company", _now().alias("created_at"))
-    return Judged(judged, {"companies": companies.unionByName(new)})
+    decided = j.select("company", reason.isNull().alias("accepted"), reason.alias("reason"))
+    new = decided.where("accepted").select("company", _now().alias("created_at"))
+    return Decisions(decided, {"companies": companies.unionByName(new)})
 
 
 def add_teams(teams: DataFrame, companies: DataFrame, participants: DataFrame, requests: DataFrame,
-              separator: str = COMPANY_SEPARATOR) -> Judged:
+              separator: str = COMPANY_SEPARATOR) -> Decisions:
     """Create teams named ``company + ' · ' + project`` under existing companies.
 
     ``requests`` has ``id``, ``company``, ``project`` and ``requested_at``. Reasons:
@@ -144,14 +144,14 @@ def add_teams(teams: DataFrame, companies: DataFrame, participants: DataFrame, r
     won = first_wins(holdings, "id", "_key", "_o").withColumn("_won", F.lit(True))
     j = r.join(won, "id", "left")
     reason = F.coalesce(F.col("_static"), F.when(F.col("_won").isNull(), F.lit("taken")))
-    judged = j.select("id", "team", "company", reason.isNull().alias("accepted"), reason.alias("reason"))
-    new = judged.where("accepted").select("team", "company", _now().alias("created_at"))
-    return Judged(judged.drop("company"), {"teams": teams.unionByName(new)})
+    decided = j.select("id", "team", "company", reason.isNull().alias("accepted"), reason.alias("reason"))
+    new = decided.where("accepted").select("team", "company", _now().alias("created_at"))
+    return Decisions(decided.drop("company"), {"teams": teams.unionByName(new)})
 
 
 def add_participants(participants: DataFrame, teams: DataFrame, companies: DataFrame, batch: DataFrame,
-                     new_token: Column | None = None) -> Judged:
-    """Bulk-add roster entries judged in (created_at, id) order after stripping.
+                     new_token: Column | None = None) -> Decisions:
+    """Bulk-add roster entries decided in (created_at, id) order after stripping.
 
     ``batch`` has ``id``, ``pseudonym``, ``team``, ``email`` and ``created_at``.
     Reasons: missing_field, bad_team, reserved_team, bad_pseudonym, bad_email,
@@ -180,20 +180,20 @@ def add_participants(participants: DataFrame, teams: DataFrame, companies: DataF
     won = first_wins(holdings, "id", "_key", "_o").withColumn("_won", F.lit(True))
     j = b.join(won, "id", "left")
     reason = F.coalesce(F.col("_static"), F.when(F.col("_won").isNull(), F.lit("exists")))
-    judged = j.select("id", "pseudonym", "team", "email", reason.isNull().alias("accepted"), reason.alias("reason"))
-    new = judged.where("accepted").select(
+    decided = j.select("id", "pseudonym", "team", "email", reason.isNull().alias("accepted"), reason.alias("reason"))
+    new = decided.where("accepted").select(
         "pseudonym", "team", "email", F.lit(True).alias("active"), token_expr.alias("token")
     )
     hierarchy = upsert_teams(teams, companies, new.select("team"))
-    return Judged(
-        judged.drop("email"),
+    return Decisions(
+        decided.drop("email"),
         {"new_participants": new, "participants": participants.unionByName(new),
          "teams": hierarchy.teams, "companies": hierarchy.companies},
     )
 
 
-def _rename_mapping(judged: DataFrame, kind: str) -> DataFrame:
-    return judged.where(F.col("accepted") & (F.col("kind") == kind)).select(
+def _rename_mapping(decided: DataFrame, kind: str) -> DataFrame:
+    return decided.where(F.col("accepted") & (F.col("kind") == kind)).select(
         F.col("old_name").alias("_old"), F.col("_new").alias("_to")
     )
 
@@ -207,10 +207,10 @@ def rename_column(df: DataFrame, column: str, mapping: DataFrame) -> DataFrame:
     return joined.withColumn(column, F.coalesce(F.col("_to"), F.col(column))).select(*df.columns)
 
 
-def apply_renames(renames: DataFrame, tables: dict[str, DataFrame], demo_team: str = DEMO_TEAM) -> Judged:
+def apply_renames(renames: DataFrame, tables: dict[str, DataFrame], demo_team: str = DEMO_TEAM) -> Decisions:
     """Apply a batch of team and company renames in (requested_at, id) order.
 
-    Each row is judged against the tables before the batch. Reasons: unknown,
+    Each row is decided against the tables before the batch. Reasons: unknown,
     empty, unchanged, bad_name, reserved (teams only), taken, conflict (an earlier
     accepted rename shares its source or target name in either role). Team
     renames cascade to teams, participants, responses, reminder_log and
@@ -241,12 +241,12 @@ def apply_renames(renames: DataFrame, tables: dict[str, DataFrame], demo_team: s
     won = first_wins(holdings, "id", "_key", "_o").withColumn("_won", F.lit(True))
     j = r.join(won, "id", "left")
     reason = F.coalesce(F.col("_static"), F.when(F.col("_won").isNull(), F.lit("conflict")))
-    judged = j.select("id", "kind", "old_name", "new_name", "_new", reason.isNull().alias("accepted"), reason.alias("reason"))
+    decided = j.select("id", "kind", "old_name", "new_name", "_new", reason.isNull().alias("accepted"), reason.alias("reason"))
     from pulseboard.plans.storage import materialize
 
-    judged = materialize(judged)
-    team_map = broadcast_if_small(_rename_mapping(judged, "team"))
-    company_map = broadcast_if_small(_rename_mapping(judged, "company"))
+    decided = materialize(decided)
+    team_map = broadcast_if_small(_rename_mapping(decided, "team"))
+    company_map = broadcast_if_small(_rename_mapping(decided, "company"))
     out = {
         "teams": rename_column(rename_column(teams, "team", team_map), "company", company_map),
         "companies": rename_column(companies, "company", company_map),
@@ -255,7 +255,7 @@ def apply_renames(renames: DataFrame, tables: dict[str, DataFrame], demo_team: s
         "reminder_log": rename_column(tables["reminder_log"], "team", team_map),
         "registrations": rename_column(tables["registrations"], "requested_team", team_map),
     }
-    return Judged(judged.drop("_new"), out)
+    return Decisions(decided.drop("_new"), out)
 
 
 def resolve_rename_chains(renames: DataFrame) -> DataFrame:
@@ -297,24 +297,24 @@ def resolve_rename_chains(renames: DataFrame) -> DataFrame:
     )
 
 
-def delete_empty_companies(companies: DataFrame, teams: DataFrame, requested: DataFrame) -> Judged:
+def delete_empty_companies(companies: DataFrame, teams: DataFrame, requested: DataFrame) -> Decisions:
     """Delete requested companies that no team has as stored company; refuse the others."""
     used = teams.select("company").where(F.col("company").isNotNull()).distinct().withColumn("_used", F.lit(True))
-    judged = requested.select("company").distinct().join(used, "company", "left").select(
+    decided = requested.select("company").distinct().join(used, "company", "left").select(
         "company", F.col("_used").isNull().alias("deleted")
     )
-    gone = judged.where("deleted").select("company")
-    return Judged(judged, {"companies": companies.join(gone, "company", "left_anti")})
+    gone = decided.where("deleted").select("company")
+    return Decisions(decided, {"companies": companies.join(gone, "company", "left_anti")})
 
 
-def delete_empty_teams(teams: DataFrame, participants: DataFrame, requested: DataFrame) -> Judged:
+def delete_empty_teams(teams: DataFrame, participants: DataFrame, requested: DataFrame) -> Decisions:
     """Delete requested teams that have no participants, active or not; their responses stay."""
     used = participants.select("team").where(F.col("team").isNotNull()).distinct().withColumn("_used", F.lit(True))
-    judged = requested.select("team").distinct().join(used, "team", "left").select(
+    decided = requested.select("team").distinct().join(used, "team", "left").select(
         "team", F.col("_used").isNull().alias("deleted")
     )
-    gone = judged.where("deleted").select("team")
-    return Judged(judged, {"teams": teams.join(gone, "team", "left_anti")})
+    gone = decided.where("deleted").select("team")
+    return Decisions(decided, {"teams": teams.join(gone, "team", "left_anti")})
 
 
 def deactivate_participants(participants: DataFrame, requested: DataFrame) -> DataFrame:

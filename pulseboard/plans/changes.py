@@ -53,14 +53,14 @@ def quarantine_responses(spark: SparkSession, base_dir: str, out_dir: str | None
 
 
 def register_signups(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Judge the sign-up batch, append pending registrations, queue confirmations, return new rows."""
+    """Decide the sign-up batch, append pending registrations, queue confirmations, return new rows."""
     t = Tables(spark, base_dir)
     run = new_run_dir(spark, "register_signups", out_dir)
     result = registrations.register_signups(t.signups, t.registrations)
-    judged = write_snapshot(result.judged.drop("teams"), f"{run}/signups_judged")
-    write_snapshot(judged.where(~F.col("accepted")), f"{run}/signups_rejected")
+    decided = write_snapshot(result.decided.drop("teams"), f"{run}/signups_decided")
+    write_snapshot(decided.where(~F.col("accepted")), f"{run}/signups_rejected")
     new_rows = write_snapshot(result.registrations, f"{run}/registrations_appended")
-    accepted = judged.where("accepted").select("first_name", "email")
+    accepted = decided.where("accepted").select("first_name", "email")
     write_snapshot(reminders.confirmation_messages(accepted), f"{run}/outbox")
     return new_rows
 
@@ -81,18 +81,18 @@ def approve_registrations(
     write_snapshot(hierarchy.teams, f"{run}/teams")
     write_snapshot(hierarchy.companies, f"{run}/companies")
     write_snapshot(reminders.welcome_messages(new_people, app_url), f"{run}/outbox")
-    return write_snapshot(result.judged, f"{run}/approvals_judged")
+    return write_snapshot(result.decided, f"{run}/approvals_decided")
 
 
 def apply_renames(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Apply the rename batch and write every cascaded table to a new location; return the judged batch."""
+    """Apply the rename batch and write every cascaded table to a new location; return the decided batch."""
     t = Tables(spark, base_dir)
     run = new_run_dir(spark, "apply_renames", out_dir)
     tables = {n: getattr(t, n) for n in ("teams", "companies", "participants", "responses", "reminder_log", "registrations")}
     result = maintenance.apply_renames(t.renames, tables)
     for name, df in result.tables.items():
         write_snapshot(df, f"{run}/{name}")
-    return write_snapshot(result.judged, f"{run}/renames_judged")
+    return write_snapshot(result.decided, f"{run}/renames_decided")
 
 
 def backfill_tokens(spark: SparkSession, base_dir: str, out_dir: str | None = None, new_token: Column | None = None) -> DataFrame:
@@ -172,25 +172,25 @@ def apply_additions(spark: SparkSession, base_dir: str, batch: DataFrame, out_di
     write_snapshot(h.teams, f"{run}/teams")
     write_snapshot(h.companies, f"{run}/companies")
     write_snapshot(reminders.welcome_messages(new_people), f"{run}/outbox")
-    return write_snapshot(result.judged, f"{run}/judged")
+    return write_snapshot(result.decided, f"{run}/decided")
 
 
 def apply_company_additions(spark: SparkSession, base_dir: str, requests: DataFrame, out_dir: str | None = None) -> DataFrame:
-    """Insert requested companies (company, order); write the companies snapshot; return the judged requests."""
+    """Insert requested companies (company, order); write the companies snapshot; return the decided requests."""
     t = Tables(spark, base_dir)
     run = new_run_dir(spark, "add_companies", out_dir)
     result = maintenance.add_companies(t.companies, requests)
     write_snapshot(result.tables["companies"], f"{run}/companies")
-    return write_snapshot(result.judged, f"{run}/judged")
+    return write_snapshot(result.decided, f"{run}/decided")
 
 
 def apply_team_additions(spark: SparkSession, base_dir: str, requests: DataFrame, out_dir: str | None = None) -> DataFrame:
-    """Create requested teams (id, company, project, requested_at); write teams; return the judged requests."""
+    """Create requested teams (id, company, project, requested_at); write teams; return the decided requests."""
     t = Tables(spark, base_dir)
     run = new_run_dir(spark, "add_teams", out_dir)
     result = maintenance.add_teams(t.teams, t.companies, t.participants, requests)
     write_snapshot(result.tables["teams"], f"{run}/teams")
-    return write_snapshot(result.judged, f"{run}/judged")
+    return write_snapshot(result.decided, f"{run}/decided")
 
 
 def apply_team_upserts(spark: SparkSession, base_dir: str, names: DataFrame, out_dir: str | None = None) -> DataFrame:
@@ -209,7 +209,7 @@ def apply_company_deletions(spark: SparkSession, base_dir: str, requested: DataF
     run = new_run_dir(spark, "delete_empty_companies", out_dir)
     result = maintenance.delete_empty_companies(t.companies, t.teams, requested)
     write_snapshot(result.tables["companies"], f"{run}/companies")
-    return write_snapshot(result.judged, f"{run}/judged")
+    return write_snapshot(result.decided, f"{run}/decided")
 
 
 def apply_team_deletions(spark: SparkSession, base_dir: str, requested: DataFrame, out_dir: str | None = None) -> DataFrame:
@@ -218,7 +218,7 @@ def apply_team_deletions(spark: SparkSession, base_dir: str, requested: DataFram
     run = new_run_dir(spark, "delete_empty_teams", out_dir)
     result = maintenance.delete_empty_teams(t.teams, t.participants, requested)
     write_snapshot(result.tables["teams"], f"{run}/teams")
-    return write_snapshot(result.judged, f"{run}/judged")
+    return write_snapshot(result.decided, f"{run}/decided")
 
 
 def apply_deactivations(spark: SparkSession, base_dir: str, requested: DataFrame, out_dir: str | None = None) -> DataFrame:

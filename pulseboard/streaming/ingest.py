@@ -1,13 +1,13 @@
 """Continuous check-in ingest with Structured Streaming.
 
-The raw feed is read as a stream. Each micro-batch is judged exactly like the
+The raw feed is read as a stream. Each micro-batch is decided exactly like the
 batch ingest, with arrival order (received_at, id) deciding which submission of
 a person-week wins. State lives in tables keyed by batch id:
 
 * ``accepted/batch_id=N`` holds the responses accepted in batch N, partitioned
   by week, so the lookup of person-weeks accepted earlier reads only the weeks
   the batch touches;
-* ``seen/batch_id=N`` holds the submission ids judged in batch N, partitioned
+* ``seen/batch_id=N`` holds the submission ids decided in batch N, partitioned
   by arrival day, so a client retry arriving in a later batch counts once; a
   retry is an exact copy (same arrival time), so a batch looks up only the
   days from its own earliest arrival on;
@@ -15,7 +15,7 @@ a person-week wins. State lives in tables keyed by batch id:
 
 Each batch reads state from batches before it and overwrites its own folders,
 so a batch replayed after a restart gives the same result: nothing is lost or
-repeated. Late rows are judged exactly: a batch looks up earlier acceptances
+repeated. Late rows are decided exactly: a batch looks up earlier acceptances
 only for the weeks its own rows fall in, which is also what bounds the state
 each batch reads, however old those weeks are.
 """
@@ -36,10 +36,10 @@ def _earlier(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
     return None if df is None else df.where(F.col("batch_id") < batch_id)
 
 
-def judge_batch(
+def decide_batch(
     spark: SparkSession, batch: DataFrame, batch_id: int, participants: DataFrame, history: DataFrame, state: str
 ) -> None:
-    """Judge one micro-batch of raw check-ins and write its accepted, seen and rejected rows."""
+    """Decide one micro-batch of raw check-ins and write its accepted, seen and rejected rows."""
     seen_before = _earlier(spark, f"{state}/seen", batch_id)
     fresh = batch.dropDuplicates(["id"])
     if seen_before is not None:
@@ -66,9 +66,9 @@ def judge_batch(
     winners = winners.select(*checkins.RESPONSE_COLUMNS, "week_start")
     winners.write.mode("overwrite").partitionBy("week_start").parquet(f"{state}/accepted/batch_id={batch_id}")
     won = spark.read.parquet(f"{state}/accepted/batch_id={batch_id}").select("id", F.lit(True).alias("_won"))
-    judged = checked.join(won, "id", "left")
+    decided = checked.join(won, "id", "left")
     reason = F.coalesce(F.col("reason"), F.when(F.col("_won").isNull(), F.lit("already_submitted")))
-    rejected = judged.where(reason.isNotNull()).select(
+    rejected = decided.where(reason.isNotNull()).select(
         "id", "submitted_at", "received_at", "mood", "workload", "communication", "team", reason.alias("reason")
     )
     rejected.write.mode("overwrite").parquet(f"{state}/quarantine/batch_id={batch_id}")
@@ -92,7 +92,7 @@ def stream_ingest_checkins(
     source = stream_source(spark, source_path or table_glob(base_dir, "submissions"), "submissions", max_files_per_trigger)
     participants, history = t.participants, t.responses
     writer = source.writeStream.foreachBatch(
-        lambda df, bid: judge_batch(spark, df, bid, participants, history, state)
+        lambda df, bid: decide_batch(spark, df, bid, participants, history, state)
     ).option("checkpointLocation", f"{state}/checkpoint").trigger(availableNow=True)
     writer.start().awaitTermination()
     accepted = read_if_present(spark, f"{state}/accepted")

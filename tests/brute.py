@@ -105,7 +105,7 @@ def approvals(base: str) -> list[tuple]:
 
 
 def renames(base: str) -> dict[int, str | None]:
-    """id -> reason (None when accepted) for the rename batch, judged against the tables before it."""
+    """id -> reason (None when accepted) for the rename batch, decided against the tables before it."""
     teams, companies = table(base, "teams"), table(base, "companies")
     existing = {"team": known_teams(teams, table(base, "participants")), "company": {c["company"] for c in companies}}
     sources: set = set()

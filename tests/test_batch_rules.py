@@ -19,8 +19,8 @@ FOLDERS = ["sf0.001", "sf0.01", "odd"]
 def test_register_signups_matches_sequential_rules(spark, data_root, folder, out_dir):
     base = os.path.join(data_root, folder)
     new_rows = changes.register_signups(spark, base, out_dir)
-    judged = spark.read.parquet(next(p for p in _runs(out_dir, "register_signups", "signups_judged")))
-    got = {r["id"]: r["reason"] for r in judged.collect()}
+    decided = spark.read.parquet(next(p for p in _runs(out_dir, "register_signups", "signups_decided")))
+    got = {r["id"]: r["reason"] for r in decided.collect()}
     assert got == brute.signups(base)
     accepted = {i for i, reason in got.items() if reason is None}
     assert new_rows.select("requested_team", "email").distinct().count() == new_rows.count()
@@ -47,9 +47,9 @@ def test_approvals_match_sequential_rules(spark, data_root, folder, out_dir):
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_renames_match_sequential_rules_and_keep_row_counts(spark, data_root, folder, out_dir):
     base = os.path.join(data_root, folder)
-    judged = changes.apply_renames(spark, base, out_dir)
-    assert {r["id"]: r["reason"] for r in judged.collect()} == brute.renames(base)
-    run = os.path.dirname(next(_runs(out_dir, "apply_renames", "renames_judged")))
+    decided = changes.apply_renames(spark, base, out_dir)
+    assert {r["id"]: r["reason"] for r in decided.collect()} == brute.renames(base)
+    run = os.path.dirname(next(_runs(out_dir, "apply_renames", "renames_decided")))
     for name in ("teams", "participants", "responses", "reminder_log", "registrations", "companies"):
         before = spark.read.parquet(f"{base}/{name}.parquet").count()
         assert spark.read.parquet(f"{run}/{name}").count() == before, name

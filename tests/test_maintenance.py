@@ -74,6 +74,6 @@ def test_add_companies_reasons(spark):
     companies = spark.createDataFrame([("Alt", now)], COMPANIES)
     req = spark.createDataFrame([(" Neu ", 1), ("", 2), ("Neu&Co", 3), ("Alt", 4), ("Neu", 5)], "company string, order int")
     result = maintenance.add_companies(companies, req)
-    got = sorted((r["company"], r["reason"] or "") for r in result.judged.collect())
+    got = sorted((r["company"], r["reason"] or "") for r in result.decided.collect())
     assert got == sorted([("Neu", ""), ("", "empty"), ("Neu&Co", "bad_name"), ("Alt", "exists"), ("Neu", "exists")])
     assert {r[0] for r in result.tables["companies"].collect()} == {"Alt", "Neu"}
