@@ -22,6 +22,7 @@ from pulseboard.constants import RATING_MAX, RATING_MIN
 from pulseboard.functions import is_valid_workload, pseudonymize, week_start
 from pulseboard.functions.calendar import ntz_literal
 
+
 RESPONSE_COLUMNS = ["id", "submitted_at", "anon_token", "team", "mood", "workload", "communication"]
 
 

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pulseboard.functions import pseudonymize, week_start, workload_score
 from pulseboard.functions.calendar import ntz_literal
 
+
 FEATURES = [
     "has_history",
     "weeks_answered",

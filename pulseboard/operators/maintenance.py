@@ -19,6 +19,8 @@ from pulseboard.functions import company_prefix, is_demo_team, is_reserved_team,
 from pulseboard.operators.directory import known_teams
 from pulseboard.operators.joins import broadcast_if_small
 from pulseboard.operators.sequential import first_wins
+from pulseboard.sources.storage import materialize
+
 
 def _blank(c: Column) -> Column:
     return c.isNull() | (c == "")
@@ -97,8 +99,6 @@ def add_companies(companies: DataFrame, requests: DataFrame) -> Decisions:
     ``requests`` has ``company`` and an ``order`` column; names are stripped. Reasons:
     empty, bad_name, exists (already stored or accepted earlier in the batch).
     """
-    from pulseboard.plans.storage import materialize
-
     # Request rows get an id that is only stable once written, so they are checkpointed.
     r = materialize(requests.select(strip_ws("company").alias("company"), "order").withColumn("_rid", F.monotonically_increasing_id()))
     stored = companies.select("company").withColumn("_stored", F.lit(True))
@@ -242,7 +242,6 @@ def apply_renames(renames: DataFrame, tables: dict[str, DataFrame], demo_team: s
     j = r.join(won, "id", "left")
     reason = F.coalesce(F.col("_static"), F.when(F.col("_won").isNull(), F.lit("conflict")))
     decided = j.select("id", "kind", "old_name", "new_name", "_new", reason.isNull().alias("accepted"), reason.alias("reason"))
-    from pulseboard.plans.storage import materialize
 
     decided = materialize(decided)
     team_map = broadcast_if_small(_rename_mapping(decided, "team"))
@@ -267,8 +266,6 @@ def resolve_rename_chains(renames: DataFrame) -> DataFrame:
     resolved, and ceil(log2(links + 1)) rounds settle everything. A walk still
     moving after more steps than there are links must revisit a name: a cycle.
     """
-    from pulseboard.plans.storage import materialize
-
     links = renames.where((F.col("kind") == "team") & (F.col("new_name") != F.col("old_name")))
     latest = links.groupBy("old_name").agg(F.max(F.struct("requested_at", "id", "new_name")).alias("_l"))
     step = materialize(latest.select(F.col("old_name").alias("src"), F.col("_l.new_name").alias("pos"), F.lit(1).alias("hops")))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulseboard.plans.storage import materialize
+from pulseboard.sources.storage import materialize
 
 
 def global_rank(

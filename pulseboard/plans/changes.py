@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 
 from pulseboard.constants import DEFAULT_APP_URL
 from pulseboard.operators import checkins, maintenance, registrations, reminders
-from pulseboard.plans.storage import new_run_dir, write_snapshot
+from pulseboard.sources.storage import new_run_dir, write_snapshot
 from pulseboard.sources import Tables
 from pulseboard.sources.conform import conform_schema
 from pulseboard.sources.export import EXPORT_ORDER, file_name, fingerprint, read_csv, write_csv
 from pulseboard.sources.schemas import SCHEMAS
+from pulseboard.operators import organisation
+from pulseboard.operators.metrics import refresh_weekly_metrics as merge
 
 # Moment the weekly jobs run at.
 RUN_AS_OF = "2025-01-13 00:00:00"
@@ -252,8 +254,6 @@ def org_dashboard(
     week label) feeds every figure; it is small, so it is persisted for the
     writes and released after them. The heatmap is written both long and pivoted.
     """
-    from pulseboard.operators import organisation
-
     t = Tables(spark, base_dir)
     run = new_run_dir(spark, "org_dashboard", out_dir)
     scope = organisation.org_scope(t.responses, t.teams, as_of, weeks, company)
@@ -280,7 +280,5 @@ def refresh_weekly_metrics(
     of those team-weeks plus the new ones (deduplicated by id, so applying the
     same rows twice changes nothing); all other stored rows are kept as they are.
     """
-    from pulseboard.operators.metrics import refresh_weekly_metrics as merge
-
     run = new_run_dir(spark, "refresh_weekly_metrics", out_dir)
     return write_snapshot(merge(stored, history, new_rows), f"{run}/weekly_metrics")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pulseboard.operators import engagement, forecast, metrics
-from pulseboard.plans.storage import new_run_dir, write_snapshot
+from pulseboard.sources.storage import new_run_dir, write_snapshot
 from pulseboard.sources import Tables
 
 # Moment the models look back from.

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseboard.operators import checkins
-from pulseboard.plans.storage import new_run_dir
+from pulseboard.sources.storage import new_run_dir
 from pulseboard.sources import Tables
 from pulseboard.streaming.metrics import read_if_present, stream_source, table_glob
 
