@@ -131,3 +131,23 @@ def test_exclude_demo_is_exact(spark):
 
     df = spark.createDataFrame([("Demo-Team",), ("demo-team",), (" Demo-Team",), (None,), ("A",)], "team string")
     assert sorted((r[0] or "") for r in exclude_demo(df).collect()) == ["", " Demo-Team", "A", "demo-team"]
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, sf0001):
+    from pulseboard.plans import analytics
+
+    def snapshot():
+        return (
+            sorted(r[0] for r in analytics.filter_lookback(spark, sf0001).select("id").collect()),
+            sorted(map(tuple, analytics.reminder_recency(spark, sf0001).collect()), key=str),
+            sorted(r[0] for r in analytics.already_submitted(spark, sf0001).collect()),
+            sorted(map(tuple, analytics.team_kpis(spark, sf0001).collect()), key=str),
+        )
+
+    before = snapshot()
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        assert snapshot() == before
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
