@@ -1,9 +1,11 @@
 """Organisation dashboard: scope, small-team folding, comparison, heatmap, trends, warning, rates.
 
 The scope is ``enrich_responses -> filter_lookback -> filter_company``; small
-teams are folded only after filtering. Every figure is an aggregation keyed by
-team or display team and week. Team-level counts are aggregated first and
-joined back, so a dominant team never becomes one hot window partition.
+teams are folded only after filtering. The scope is aggregated once, by
+:func:`scope_stats`, into sums and counts per (team, Monday week, week label);
+every figure is re-aggregated from that small table with windows, so raw rows
+are read once and a dominant team never becomes one hot window partition.
+:func:`collapse_small_teams` still labels raw rows for callers that need them.
 """
 
 from __future__ import annotations
