@@ -50,3 +50,29 @@ def ntz_literal(moment) -> Column:
     """
     text = moment if isinstance(moment, str) else moment.isoformat(sep=" ")
     return F.lit(text).cast("timestamp_ntz")
+
+
+def prune_weeks(df, start=None, end=None, column: str = "week_start"):
+    """Add partition filters for a time range when ``df`` carries a Monday ``week_start`` partition column.
+
+    History stored partitioned by week (see ``sources.storage.write_by_week``)
+    is pruned only by filters on the partition column itself, so time-range
+    filters on ``submitted_at`` also filter the weeks that can hold the range:
+    from the Monday of ``start`` up to and including the week of ``end``
+    (an exclusive bound). Without such a column ``df`` is returned unchanged.
+    """
+    import datetime as _dt
+
+    if column not in df.columns:
+        return df
+
+    def monday(moment):
+        t = _dt.datetime.fromisoformat(moment) if isinstance(moment, str) else moment
+        d = t.date() if isinstance(t, _dt.datetime) else t
+        return d - _dt.timedelta(days=d.weekday())
+
+    if start is not None:
+        df = df.where(F.col(column) >= F.lit(monday(start)))
+    if end is not None:
+        df = df.where(F.col(column) <= F.lit(monday(end)))
+    return df

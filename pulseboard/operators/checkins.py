@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from pulseboard.constants import RATING_MAX, RATING_MIN
 from pulseboard.functions import is_valid_workload, pseudonymize, week_start
-from pulseboard.functions.calendar import ntz_literal
+from pulseboard.functions.calendar import ntz_literal, prune_weeks
 
 
 RESPONSE_COLUMNS = ["id", "submitted_at", "anon_token", "team", "mood", "workload", "communication"]
@@ -74,7 +74,7 @@ def already_submitted(responses: DataFrame, as_of: _dt.datetime | str) -> DataFr
     """
     t = _dt.datetime.fromisoformat(as_of) if isinstance(as_of, str) else as_of
     monday = _dt.datetime.combine(t.date() - _dt.timedelta(days=t.weekday()), _dt.time())
-    rows = responses.where(
+    rows = prune_weeks(responses, start=monday, end=monday).where(
         (F.col("submitted_at") >= ntz_literal(monday))
         & (F.col("submitted_at") < ntz_literal(monday + _dt.timedelta(days=7)))
         & F.col("anon_token").isNotNull()
@@ -173,7 +173,7 @@ def history_weeks(history: DataFrame, checked: DataFrame) -> DataFrame:
         return history.select("anon_token", week_start("submitted_at").alias("week_start")).where(F.lit(False))
     start = _dt.datetime.combine(lo, _dt.time())
     end = _dt.datetime.combine(hi + _dt.timedelta(days=7), _dt.time())
-    rows = history.where(
+    rows = prune_weeks(history, start=start, end=hi).where(
         (F.col("submitted_at") >= ntz_literal(start))
         & (F.col("submitted_at") < ntz_literal(end))
         & F.col("anon_token").isNotNull()

@@ -21,7 +21,7 @@ from pulseboard.functions import (
     workload_score,
     workload_severity,
 )
-from pulseboard.functions.calendar import ntz_literal
+from pulseboard.functions.calendar import ntz_literal, prune_weeks
 from pulseboard.operators.directory import active_headcount
 
 
@@ -257,7 +257,7 @@ def refresh_weekly_metrics(stored: DataFrame, history: DataFrame, new_rows: Data
     lo = _dt.datetime.combine(bounds[0].date() - _dt.timedelta(days=bounds[0].weekday()), _dt.time())
     hi = _dt.datetime.combine(bounds[1].date() + _dt.timedelta(days=7 - bounds[1].weekday()), _dt.time())
     old = with_week(
-        history.where(
+        prune_weeks(history, start=lo, end=bounds[1]).where(
             (F.col("submitted_at") >= ntz_literal(lo)) & (F.col("submitted_at") < ntz_literal(hi))
         )
     ).join(affected, ["team", "week_start"], "left_semi")

@@ -23,7 +23,7 @@ from pulseboard.constants import (
     WARNING_SEVERE_BELOW,
 )
 from pulseboard.functions import company_of, week_label, week_start
-from pulseboard.functions.calendar import ntz_literal
+from pulseboard.functions.calendar import ntz_literal, prune_weeks
 from pulseboard.operators.ranking import global_rank
 from pulseboard.operators.directory import active_headcount
 
@@ -42,6 +42,7 @@ def enrich_responses(responses: DataFrame, teams: DataFrame) -> DataFrame:
     """
     dim = teams.select(F.col("team"), F.col("company").alias("_stored"))
     joined = responses.join(dim, "team", "inner")
+    carried = ["week_start"] if "week_start" in responses.columns else []
     return joined.select(
         "id",
         "submitted_at",
@@ -50,6 +51,7 @@ def enrich_responses(responses: DataFrame, teams: DataFrame) -> DataFrame:
         "mood",
         "workload",
         "communication",
+        *carried,
     )
 
 
@@ -67,7 +69,7 @@ def filter_lookback(df: DataFrame, as_of: _dt.datetime | str, weeks: int | None
     cutoff = lookback_cutoff(as_of, weeks)
     if cutoff is None:
         return df
-    return df.where(F.col("submitted_at") >= ntz_literal(cutoff))
+    return prune_weeks(df, start=cutoff).where(F.col("submitted_at") >= ntz_literal(cutoff))
 
 
 def filter_company(enriched: DataFrame, company: str | None = None) -> DataFrame:

@@ -59,3 +59,16 @@ def materialize(df: DataFrame) -> DataFrame:
     """Reliable checkpoint of ``df`` into the session's checkpoint folder (survives lost executors)."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def write_by_week(responses: DataFrame, path: str) -> None:
+    """Write responses partitioned by their Monday ``week_start``, the layout that time filters prune.
+
+    Readers get ``week_start`` as an extra DATE column; every time-range filter
+    of the library then also filters that column, so a lookback or an ingest
+    batch reads only the weeks it needs.
+    """
+    from pyspark.sql import functions as F
+
+    week = F.trunc(F.to_date("submitted_at"), "week")
+    responses.withColumn("week_start", week).write.mode("errorifexists").partitionBy("week_start").parquet(path)
