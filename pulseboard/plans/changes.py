@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from pulseboard.constants import DEFAULT_APP_URL
 from pulseboard.operators import checkins, maintenance, registrations, reminders
-from pulseboard.sources.storage import new_run_dir, write_snapshot
+from pulseboard.sources.storage import new_run_dir, write_responses, write_snapshot
 from pulseboard.sources import Tables
 from pulseboard.sources.conform import conform_schema
 from pulseboard.sources.export import EXPORT_ORDER, file_name, fingerprint, read_csv, write_csv
@@ -44,7 +44,7 @@ def ingest_checkins(spark: SparkSession, base_dir: str, out_dir: str | None = No
     run = new_run_dir(spark, "ingest_checkins", out_dir)
     result = checkins.ingest_checkins(t.submissions, t.participants, t.responses)
     write_snapshot(result.rejected, f"{run}/quarantine")
-    return write_snapshot(result.accepted, f"{run}/responses_appended")
+    return write_responses(result.accepted, f"{run}/responses_appended", like=t.responses)
 
 
 def quarantine_responses(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -93,7 +93,10 @@ def apply_renames(spark: SparkSession, base_dir: str, out_dir: str | None = None
     tables = {n: getattr(t, n) for n in ("teams", "companies", "participants", "responses", "reminder_log", "registrations")}
     result = maintenance.apply_renames(t.renames, tables)
     for name, df in result.tables.items():
-        write_snapshot(df, f"{run}/{name}")
+        if name == "responses":
+            write_responses(df, f"{run}/{name}", like=t.responses)
+        else:
+            write_snapshot(df, f"{run}/{name}")
     return write_snapshot(result.decided, f"{run}/renames_decided")
 
 
@@ -241,7 +244,7 @@ def apply_response_deletions(spark: SparkSession, base_dir: str, requested_ids:
     """Remove responses by id; write and return the responses snapshot."""
     t = Tables(spark, base_dir)
     run = new_run_dir(spark, "delete_responses", out_dir)
-    return write_snapshot(maintenance.delete_responses(t.responses, requested_ids), f"{run}/responses")
+    return write_responses(maintenance.delete_responses(t.responses, requested_ids), f"{run}/responses", like=t.responses)
 
 
 def org_dashboard(

@@ -55,6 +55,22 @@ def write_snapshot(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def write_responses(df: DataFrame, path: str, like: DataFrame) -> DataFrame:
+    """Write response rows in the layout of ``like``: by week if it carries ``week_start``, else flat.
+
+    Returns the written rows read back, with the columns of ``df``.
+    """
+    if "week_start" not in like.columns:
+        return write_snapshot(df, path)
+    from pyspark.sql import functions as F
+
+    rows = df.drop("week_start") if "week_start" in df.columns else df
+    rows.withColumn("week_start", F.trunc(F.to_date("submitted_at"), "week")).write.mode("errorifexists").partitionBy(
+        "week_start"
+    ).parquet(path)
+    return df.sparkSession.read.parquet(path).select(*df.columns)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Reliable checkpoint of ``df`` into the session's checkpoint folder (survives lost executors)."""
     checkpoint_root(df.sparkSession)

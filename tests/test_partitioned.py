@@ -42,3 +42,13 @@ def test_same_rows_as_unpartitioned(spark, sf001, by_week, module, name):
 def test_lookback_prunes_week_partitions(spark, by_week):
     text = plan(analytics.filter_lookback(spark, by_week))
     assert "PartitionFilters: [isnotnull(week_start" in text and "(week_start" in text
+
+
+def test_response_writers_keep_the_week_layout(spark, by_week, tmp_path):
+    out = str(tmp_path)
+    accepted = changes.ingest_checkins(spark, by_week, out)
+    assert accepted.columns == ["id", "submitted_at", "anon_token", "team", "mood", "workload", "communication"]
+    run = os.path.join(out, "ingest_checkins", os.listdir(os.path.join(out, "ingest_checkins"))[0])
+    assert any(p.startswith("week_start=") for p in os.listdir(os.path.join(run, "responses_appended")))
+    kept = changes.apply_response_deletions(spark, by_week, spark.createDataFrame([(1,)], "id bigint"), out)
+    assert kept.count() == spark.read.parquet(f"{by_week}/responses.parquet").where("id <> 1").count()
