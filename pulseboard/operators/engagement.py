@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulseboard.functions import pseudonymize, week_start, workload_score
-from pulseboard.functions.calendar import ntz_literal
+from pulseboard.functions.calendar import ntz_literal, prune_weeks
 
 
 FEATURES = [
@@ -57,7 +57,7 @@ def participant_features(participants: DataFrame, responses: DataFrame, as_of: _
     t = _dt.datetime.fromisoformat(as_of) if isinstance(as_of, str) else as_of
     cutoff = ntz_literal(t)
     as_of_week = F.trunc(F.to_date(cutoff), "week")
-    hist = responses.where(F.col("anon_token").isNotNull() & (F.col("submitted_at") < cutoff)).withColumn(
+    hist = prune_weeks(responses, end=t).where(F.col("anon_token").isNotNull() & (F.col("submitted_at") < cutoff)).withColumn(
         "week_start", week_start("submitted_at")
     )
     weeks = hist.groupBy("anon_token", "week_start").agg(
@@ -146,7 +146,8 @@ def participation_streaks(responses: DataFrame, as_of: _dt.datetime | str) -> Da
     t = _dt.datetime.fromisoformat(as_of) if isinstance(as_of, str) else as_of
     monday = _dt.date.fromordinal(t.date().toordinal() - t.weekday())
     weeks = (
-        responses.where(F.col("anon_token").isNotNull() & F.col("team").isNotNull() & F.col("submitted_at").isNotNull())
+        prune_weeks(responses, end=t)
+        .where(F.col("anon_token").isNotNull() & F.col("team").isNotNull() & F.col("submitted_at").isNotNull())
         .where(F.col("submitted_at") < ntz_literal(t))
         .select("anon_token", "team", week_start("submitted_at").alias("week_start"))
         .distinct()

@@ -246,7 +246,7 @@ def response_rate(scope: DataFrame, participants: DataFrame, as_of: _dt.datetime
     """
     since = _ts(as_of) - _dt.timedelta(days=7)
     answers = (
-        scope.where(F.col("submitted_at") >= ntz_literal(since))
+        prune_weeks(scope, start=since).where(F.col("submitted_at") >= ntz_literal(since))
         .groupBy("team")
         .agg(F.count("mood").alias("answers"))
     )
