@@ -332,3 +332,9 @@ def participation_streaks(spark: SparkSession, base_dir: str, as_of: str = REPOR
 def workload_mood_link(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per team: how weekly workload and weekly mood move together over its history."""
     return metrics.workload_mood_link(metrics.weekly_team_metrics(Tables(spark, base_dir).responses))
+
+
+def reminder_effect(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per reminder: people answering in the 48 hours before and after it, and the lift per active person."""
+    t = Tables(spark, base_dir)
+    return reminders.reminder_effect(t.reminder_log, t.responses, t.participants)
