@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pulseboard.constants import RATING_MAX, RATING_MIN
 from pulseboard.functions import (
     format_mean,
     round_half_even,
@@ -285,3 +286,17 @@ def workload_mood_link(weekly: DataFrame) -> DataFrame:
     return agg.select(
         "team", "weeks", F.when(~F.isnan(r), r).alias("workload_mood_corr"), "mean_workload", "mean_mood"
     )
+
+
+def mood_distribution(responses: DataFrame) -> DataFrame:
+    """Per team and Monday week: how many answers gave each mood value 1 to 5, and all answers.
+
+    A mean hides polarisation (half 1s and half 5s read as a calm 3). One
+    aggregation with a conditional count per value; out-of-range moods count
+    only in ``answers``.
+    """
+    scored = with_week(responses).where(F.col("team").isNotNull() & F.col("submitted_at").isNotNull())
+    return scored.groupBy("team", "week_start").agg(
+        *[F.count(F.when(F.col("mood") == v, 1)).alias(f"mood_{v}") for v in range(RATING_MIN, RATING_MAX + 1)],
+        F.count("mood").alias("answers"),
+    )

@@ -338,3 +338,8 @@ def reminder_effect(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per reminder: people answering in the 48 hours before and after it, and the lift per active person."""
     t = Tables(spark, base_dir)
     return reminders.reminder_effect(t.reminder_log, t.responses, t.participants)
+
+
+def mood_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per team and week: answers per mood value 1 to 5."""
+    return metrics.mood_distribution(Tables(spark, base_dir).responses)
