@@ -2,12 +2,17 @@
 
 A line and a template are compared by the Dice coefficient of their word
 bigrams, after case and punctuation are taken out. The coefficient can only reach
-the threshold if both have about as many bigrams, so most lines are ruled out by
-their length before they are compared with anything.
+the threshold if both have about as many bigrams, so a line is compared only with
+templates of about its size, and lines without any telling word with none.
 """
 
 from __future__ import annotations
 
+import math
+import re
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,6 +51,19 @@ def _prepared(spark: SparkSession, templates: dict[str, list[str]]) -> list[tupl
     return [(row.name, row.bigrams) for row in rows]
 
 
+def _telling_words(known: list[tuple[str, list[str]]], room: float) -> list[str]:
+    """Words of which every line that resembles a template has at least one.
+
+    Such a line has at least ``room`` of the template's bigrams, so it cannot lack
+    all of a few more than the rest. Those with the longest words tell most.
+    """
+    words = set()
+    for _, bigrams in known:
+        longest = sorted((max(re.findall("[0-9a-z]+", pair), key=len, default="") for pair in bigrams), key=len, reverse=True)
+        words.update(longest[: len(bigrams) - math.ceil(len(bigrams) * room - 1e-9) + 1])
+    return sorted(words)
+
+
 def license_notices(documents: DataFrame, templates: dict[str, list[str]] | None = None, min_dice: float = MIN_DICE) -> DataFrame:
     """Lines that resemble a template: ``doc_id, line, license, dice``, one row per such line.
 
@@ -56,16 +74,16 @@ def license_notices(documents: DataFrame, templates: dict[str, list[str]] | None
     known = _prepared(documents.sparkSession, templates or TEMPLATES)
     if not known:
         raise ValueError("no template has any words")
-    sizes = [len(bigrams) for _, bigrams in known]
     room = min_dice / (2 - min_dice)
-    fewest, most = min(sizes) * room, max(sizes) / room
-    lines = documents.select("doc_id", F.posexplode(F.split("text", r"\r?\n")).alias("line", "content"))
-    # A line has a word more than bigrams, and repeated bigrams count once; both bounds leave room for that.
-    gaps = F.regexp_count("content", F.lit(r"[0-9a-z\x80-\x{10FFFF}A-Z]+"))
-    compared = lines.where(F.octet_length("content") >= fewest).where(gaps >= fewest).select(
-        "doc_id", "line", word_bigrams(F.col("content")).alias("bigrams")
-    )
-    compared = compared.where(F.size("bigrams").between(fewest, most))
+
+    words = [F.lit(word) for word in _telling_words(known, room)]
+
+    def telling(text: str) -> Column:
+        # As an argument of the inner function, the text is put into lower case once and not once per word.
+        return F.exists(F.array(F.lower(text)), lambda lowered: reduce(or_, [F.contains(lowered, word) for word in words]))
+
+    lines = documents.where(telling("text")).select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "content"))
+    compared = lines.where(telling("content")).select("doc_id", "line", word_bigrams(F.col("content")).alias("bigrams"))
     size = F.size("bigrams")
     likeness = [
         F.when(
