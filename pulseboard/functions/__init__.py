@@ -24,6 +24,7 @@ from pulseboard.functions.text import (
     is_valid_name,
     is_valid_workload,
     pseudonymize,
+    random_token,
     strip_ws,
 )
 
@@ -41,6 +42,7 @@ __all__ = [
     "iso_year",
     "ntz_literal",
     "pseudonymize",
+    "random_token",
     "round_half_even",
     "strip_ws",
     "trend_direction",

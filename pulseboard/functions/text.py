@@ -78,3 +78,8 @@ def pseudonymize(pseudonym: Column | str, team: Column | str) -> Column:
     can recompute it; the stored responses are pseudonymous, not anonymous.
     """
     return F.sha2(F.concat(strip_ws(pseudonym), F.lit("|"), strip_ws(team)), 256)
+
+
+def random_token() -> Column:
+    """A new access token per row, from the JVM's cryptographically strong generator."""
+    return F.reflect(F.lit("java.util.UUID"), F.lit("randomUUID"))

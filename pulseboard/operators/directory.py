@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from pulseboard.constants import DEMO_TEAM, STATUS_PENDING
 from pulseboard.functions import company_of, company_prefix, is_demo_team, is_reserved_team
 from pulseboard.operators.ranking import global_rank
-from pulseboard.operators.joins import broadcast_if_small
 from pulseboard.functions import pseudonymize
 
 
@@ -147,16 +146,32 @@ def visible_teams(
     demo = others.select("viewer_id", F.lit(demo_team).alias("team"))
     with_data = responses.select("team").where(F.col("team").isNotNull()).distinct()
     # An admin's scope is, by definition, every tracked team: the output itself
-    # is admins x teams. The deduplicated team list is broadcast when a count
-    # proves it small, so the admins stay partitioned.
-
-    admin_rows = admins.crossJoin(broadcast_if_small(teams.select("team").distinct()))
+    # is admins x teams; viewer_scopes says the same in one row per admin.
+    admin_rows = admins.crossJoin(teams.select("team").distinct())
     candidates = admin_rows.unionByName(own).unionByName(demo).distinct()
     # An inner join with the distinct team list keeps one copy of it; a semi
     # join would be copied into every branch of the union.
     return candidates.join(with_data, "team", "inner").select("viewer_id", "team")
 
 
+def viewer_scopes(
+    viewers: DataFrame, participants: DataFrame, responses: DataFrame, demo_team: str = DEMO_TEAM
+) -> DataFrame:
+    """What each viewer may see, as ``viewer_id, scope, team``, in rows that grow with the viewers only.
+
+    An admin has one row of scope ``all`` with a NULL team. Anyone else has a row
+    of scope ``team`` for each of their visible teams that has responses: the team
+    their token is active in, and the demo team.
+    """
+    admin = F.coalesce(F.col("is_admin"), F.lit(False))
+    active = participants.where(F.col("active") & F.col("token").isNotNull()).select("token", "team")
+    own = viewers.where(~admin).join(active, "token").select("viewer_id", "team")
+    demo = viewers.where(~admin).select("viewer_id", F.lit(demo_team).alias("team"))
+    with_data = responses.select("team").where(F.col("team").isNotNull()).distinct()
+    teams = own.unionByName(demo).distinct().join(with_data, "team").select("viewer_id", F.lit("team").alias("scope"), "team")
+    return viewers.where(admin).select("viewer_id", F.lit("all").alias("scope"), F.lit(None).cast("string").alias("team")).unionByName(teams)
+
+
 def latest_responses(responses: DataFrame, k: int = 100, demo_team: str = DEMO_TEAM) -> DataFrame:
     """The newest ``k`` responses of each non-demo team, ranked by time (NULL last) then id, descending.
 

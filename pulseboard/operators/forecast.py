@@ -1,10 +1,8 @@
 """Next-week mood forecast per team, to warn before a drop shows in the data.
 
-Each team's recent observed weeks get an ordinary least-squares line through
-(week offset, mean mood), weighted equally per week. The fit is closed-form
-from five sums, so it is one aggregation over the weekly table (teams x weeks)
-with no per-team Python. Offsets are counted from the team's latest week,
-which keeps the sums small and the arithmetic exact enough.
+Weekly means are noisy, so a team's forecast is the mean of all its observed weeks
+with weights that halve every few weeks. It follows a lasting change and evens out
+single weeks. One aggregation over the weekly table (teams x weeks) gives it.
 """
 
 from __future__ import annotations
@@ -12,50 +10,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulseboard.constants import RATING_MAX, RATING_MIN
-
-# Weeks of history in each fit, and the forecast fall that raises a warning.
-DEFAULT_FIT_WEEKS = 8
+# Weeks after which a week counts half, and the fall below the usual mood that raises a warning.
+HALF_LIFE_WEEKS = 12.0
 DEFAULT_DROP_WARNING = 0.3
 
 
-def mood_forecast(weekly: DataFrame, fit_weeks: int = DEFAULT_FIT_WEEKS, drop_warning: float = DEFAULT_DROP_WARNING) -> DataFrame:
-    """Per team: latest week, its mean mood, the fitted slope per week and next week's forecast.
+def mood_forecast(weekly: DataFrame, half_life: float = HALF_LIFE_WEEKS, drop_warning: float = DEFAULT_DROP_WARNING) -> DataFrame:
+    """Per team: latest week, its mean mood, the team's usual mood and next week's forecast.
 
-    ``weekly`` has team, week_start and mood_avg (weeks with no mood are
-    ignored). With a single observed week the forecast is that week's mean. The
-    forecast is clipped to the rating scale. ``warning`` is true when the
-    forecast lies more than ``drop_warning`` below the latest mean.
+    ``weekly`` has team, week_start and mood_avg (weeks with no mood are ignored).
+    ``usual_mood`` is the plain mean over all weeks. ``warning`` is true when the
+    forecast lies more than ``drop_warning`` below it.
     """
     rows = weekly.where(F.col("mood_avg").isNotNull()).select("team", "week_start", "mood_avg")
-    by_recency = Window.partitionBy("team").orderBy(F.col("week_start").desc())
-    recent = rows.withColumn("_rn", F.row_number().over(by_recency)).where(F.col("_rn") <= fit_weeks)
-    recent = recent.withColumn("_last", F.max("week_start").over(Window.partitionBy("team")))
-    recent = recent.withColumn("x", (F.datediff("week_start", "_last") / 7).cast("double"))
-    sums = recent.groupBy("team").agg(
-        F.max("_last").alias("last_week"),
+    age = F.datediff(F.max("week_start").over(Window.partitionBy("team")), "week_start") / 7
+    rows = rows.withColumn("weight", F.pow(F.lit(0.5), age / half_life))
+    out = rows.groupBy("team").agg(
+        F.max("week_start").alias("last_week"),
         F.count("*").alias("weeks_used"),
-        F.sum("x").alias("sx"),
-        F.sum("mood_avg").alias("sy"),
-        F.sum(F.col("x") * F.col("x")).alias("sxx"),
-        F.sum(F.col("x") * F.col("mood_avg")).alias("sxy"),
         F.max_by("mood_avg", "week_start").alias("last_mood"),
+        F.avg("mood_avg").alias("usual_mood"),
+        (F.sum(F.col("weight") * F.col("mood_avg")) / F.sum("weight")).alias("forecast_mood"),
     )
-    n = F.col("weeks_used")
-    denom = n * F.col("sxx") - F.col("sx") * F.col("sx")
-    slope = F.when(denom > 0, (n * F.col("sxy") - F.col("sx") * F.col("sy")) / denom).otherwise(F.lit(0.0))
-    with_slope = sums.withColumn("slope_per_week", slope)
-    intercept = (F.col("sy") - F.col("slope_per_week") * F.col("sx")) / n
-    raw = intercept + F.col("slope_per_week") * F.lit(1.0)
-    forecast = F.least(F.greatest(raw, F.lit(float(RATING_MIN))), F.lit(float(RATING_MAX)))
-    out = with_slope.withColumn("forecast_mood", forecast)
     return out.select(
         "team",
         "last_week",
         F.date_add("last_week", 7).alias("forecast_week"),
         "weeks_used",
         "last_mood",
-        "slope_per_week",
+        "usual_mood",
         "forecast_mood",
-        (F.col("forecast_mood") < F.col("last_mood") - F.lit(drop_warning)).alias("warning"),
+        (F.col("forecast_mood") < F.col("usual_mood") - F.lit(drop_warning)).alias("warning"),
     )

@@ -15,11 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulseboard.constants import COMPANY_SEPARATOR, DEMO_TEAM
-from pulseboard.functions import company_prefix, is_demo_team, is_reserved_team, is_valid_email, is_valid_name, strip_ws
+from pulseboard.functions import company_prefix, is_demo_team, is_reserved_team, is_valid_email, is_valid_name, random_token, strip_ws
 from pulseboard.operators.directory import known_teams
-from pulseboard.operators.joins import broadcast_if_small
 from pulseboard.operators.sequential import first_wins
-from pulseboard.sources.storage import materialize
+from pulseboard.sources.storage import materialize, new_run_dir, write_snapshot
 
 
 def _blank(c: Column) -> Column:
@@ -50,16 +49,17 @@ def upsert_teams(teams: DataFrame, companies: DataFrame, names: DataFrame) -> Hi
 
     A stored company is kept; a NULL one is filled from the name prefix. Every
     non-empty prefix of a batch name is added to ``companies`` if missing.
-    Applying the same batch twice changes nothing.
+    Stored creation times stay as they are, NULL ones included. Applying the same
+    batch twice changes nothing.
     """
     batch = names.select("team").where(~_blank(F.col("team"))).distinct().select(
         "team", company_prefix("team").alias("_prefix"), F.lit(True).alias("_in_batch")
     )
-    merged = teams.join(batch, "team", "full_outer")
+    merged = teams.withColumn("_stored", F.lit(True)).join(batch, "team", "full_outer")
     out = merged.select(
         "team",
         F.coalesce(F.col("company"), F.col("_prefix")).alias("company"),
-        F.coalesce(F.col("created_at"), _now()).alias("created_at"),
+        F.when(F.col("_stored"), F.col("created_at")).otherwise(_now()).alias("created_at"),
     )
     new_companies = add_missing_companies(companies, batch.select(F.col("_prefix").alias("company")))
     return Hierarchy(out, new_companies)
@@ -158,7 +158,7 @@ def add_participants(participants: DataFrame, teams: DataFrame, companies: DataF
     exists (already on the roster or accepted earlier). Accepted entries become
     active participants with a new random token; their teams are upserted.
     """
-    token_expr = new_token if new_token is not None else F.expr("uuid()")
+    token_expr = new_token if new_token is not None else random_token()
     b = batch.select(
         "id", "created_at",
         strip_ws("pseudonym").alias("pseudonym"), strip_ws("team").alias("team"), strip_ws("email").alias("email"),
@@ -243,9 +243,10 @@ def apply_renames(renames: DataFrame, tables: dict[str, DataFrame], demo_team: s
     reason = F.coalesce(F.col("_static"), F.when(F.col("_won").isNull(), F.lit("conflict")))
     decided = j.select("id", "kind", "old_name", "new_name", "_new", reason.isNull().alias("accepted"), reason.alias("reason"))
 
-    decided = materialize(decided)
-    team_map = broadcast_if_small(_rename_mapping(decided, "team"))
-    company_map = broadcast_if_small(_rename_mapping(decided, "company"))
+    # Read back from a file, the mappings have a known size, and Spark broadcasts them only if they are small.
+    decided = write_snapshot(decided, new_run_dir(decided.sparkSession, "rename_decisions"))
+    team_map = _rename_mapping(decided, "team")
+    company_map = _rename_mapping(decided, "company")
     out = {
         "teams": rename_column(rename_column(teams, "team", team_map), "company", company_map),
         "companies": rename_column(companies, "company", company_map),
@@ -337,5 +338,5 @@ def backfill_tokens(participants: DataFrame, new_token: Column | None = None) ->
     The new tokens are random, not derived from the person, so the result must be
     written once and reused: recomputing it would draw different tokens.
     """
-    token_expr = new_token if new_token is not None else F.expr("uuid()")
+    token_expr = new_token if new_token is not None else random_token()
     return participants.withColumn("token", F.coalesce(F.col("token"), token_expr))

@@ -234,6 +234,12 @@ def visible_teams(spark: SparkSession, base_dir: str) -> DataFrame:
     return directory.visible_teams(t.viewers, t.participants, t.teams, t.responses)
 
 
+def viewer_scopes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each dashboard viewer may see: everything, or single teams."""
+    t = Tables(spark, base_dir)
+    return directory.viewer_scopes(t.viewers, t.participants, t.responses)
+
+
 def latest_responses(spark: SparkSession, base_dir: str, k: int = 100) -> DataFrame:
     """The newest ``k`` responses of each non-demo team."""
     out = directory.latest_responses(Tables(spark, base_dir).responses, k)

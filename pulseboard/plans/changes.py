@@ -149,7 +149,7 @@ def export_tables(spark: SparkSession, base_dir: str, out_dir: str | None = None
     run = new_run_dir(spark, "export_tables", out_dir)
     rows = []
     for name, order in EXPORT_ORDER.items():
-        df = getattr(t, name)
+        df = getattr(t, name).select(*SCHEMAS[name].fieldNames())
         fname = file_name(name, as_of)
         path = f"{run}/{fname}"
         write_csv(df, path, order)

@@ -12,10 +12,10 @@ from pulseboard.sources import Tables
 MODEL_AS_OF = "2025-01-13 00:00:00"
 
 
-def mood_forecast(spark: SparkSession, base_dir: str, fit_weeks: int = forecast.DEFAULT_FIT_WEEKS) -> DataFrame:
-    """Each team's next-week mean mood from a trend over its recent observed weeks."""
+def mood_forecast(spark: SparkSession, base_dir: str, half_life: float = forecast.HALF_LIFE_WEEKS) -> DataFrame:
+    """Each team's next-week mean mood from all its observed weeks, recent ones counting most."""
     weekly = metrics.weekly_team_metrics(Tables(spark, base_dir).responses)
-    return forecast.mood_forecast(weekly, fit_weeks)
+    return forecast.mood_forecast(weekly, half_life)
 
 
 def disengagement_model(

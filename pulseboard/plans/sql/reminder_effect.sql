@@ -1,5 +1,5 @@
--- Per reminder with a positive count: distinct people answering in the 48 hours before and after it.
-WITH sent AS (SELECT DISTINCT team, sent_at FROM reminder_log WHERE team IS NOT NULL AND sent_count > 0),
+-- Per reminder: distinct people answering in the 48 hours before and after it.
+WITH sent AS (SELECT team, sent_at, max(sent_count) AS sent_count FROM reminder_log WHERE team IS NOT NULL GROUP BY 1, 2),
 r AS (SELECT DISTINCT team, anon_token, submitted_at FROM responses
       WHERE team IS NOT NULL AND anon_token IS NOT NULL AND submitted_at IS NOT NULL),
 head AS (SELECT team, count(*) AS active FROM participants WHERE active AND team IS NOT NULL GROUP BY team),
@@ -11,7 +11,7 @@ c AS (
        AND r.submitted_at >= s.sent_at - INTERVAL 48 HOURS AND r.submitted_at < s.sent_at + INTERVAL 48 HOURS
   GROUP BY 1, 2
 )
-SELECT s.team, s.sent_at, coalesce(c.before, 0) AS before, coalesce(c.after, 0) AS after,
+SELECT s.team, s.sent_at, s.sent_count, coalesce(c.before, 0) AS before, coalesce(c.after, 0) AS after,
        coalesce(h.active, 0) AS active,
        CASE WHEN coalesce(h.active, 0) > 0 THEN (coalesce(c.after, 0) - coalesce(c.before, 0)) / h.active END AS lift
 FROM sent s LEFT JOIN c USING (team, sent_at) LEFT JOIN head h USING (team)

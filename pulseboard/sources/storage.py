@@ -68,7 +68,7 @@ def write_responses(df: DataFrame, path: str, like: DataFrame) -> DataFrame:
     rows.withColumn("week_start", F.trunc(F.to_date("submitted_at"), "week")).write.mode("errorifexists").partitionBy(
         "week_start"
     ).parquet(path)
-    return df.sparkSession.read.parquet(path).select(*df.columns)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def materialize(df: DataFrame) -> DataFrame:

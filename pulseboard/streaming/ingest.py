@@ -54,10 +54,9 @@ def decide_batch(
     taken = stored
     accepted_before = _earlier(spark, f"{state}/accepted", batch_id)
     if accepted_before is not None:
-        lo = valid.agg(F.min("week_start")).first()[0]
-        if lo is not None:
-            recent = accepted_before.where(F.col("week_start") >= F.lit(lo))
-            taken = taken.unionByName(recent.select("anon_token", "week_start"))
+        weeks = [row.week_start for row in valid.select("week_start").distinct().collect()]
+        recent = accepted_before.where(F.col("week_start").isin(weeks))
+        taken = taken.unionByName(recent.select("anon_token", "week_start"))
     open_rows = valid.join(taken, ["anon_token", "week_start"], "left_anti")
     winners = checkins.earliest_per_key(
         open_rows.select(*checkins.RESPONSE_COLUMNS, "week_start", "received_at"),
@@ -65,7 +64,7 @@ def decide_batch(
     )
     winners = winners.select(*checkins.RESPONSE_COLUMNS, "week_start")
     winners.write.mode("overwrite").partitionBy("week_start").parquet(f"{state}/accepted/batch_id={batch_id}")
-    won = spark.read.parquet(f"{state}/accepted/batch_id={batch_id}").select("id", F.lit(True).alias("_won"))
+    won = spark.read.schema(winners.schema).parquet(f"{state}/accepted/batch_id={batch_id}").select("id", F.lit(True).alias("_won"))
     decided = checked.join(won, "id", "left")
     reason = F.coalesce(F.col("reason"), F.when(F.col("_won").isNull(), F.lit("already_submitted")))
     rejected = decided.where(reason.isNotNull()).select(

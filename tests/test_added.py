@@ -38,11 +38,14 @@ def test_reminder_window_edges(spark):
         (4, sent + 48 * h, "d", "T", 3, "passt", 3),             # exactly 48 h after: outside
         (5, sent + h, "a", "T", 3, "passt", 3),                  # the same person after as well
         (6, sent + 2 * h, "c", "T", 4, "passt", 3),              # repeated person counts once
-        (7, sent + h, "e", "U", 3, "passt", 3),                  # a reminder that reached nobody is not judged
+        (7, sent + h, "e", "U", 3, "passt", 3),                  # a reminder that reached nobody is kept
     ]
     people = spark.createDataFrame([(f"P{i}", "T", None, True, None) for i in range(4)], PARTICIPANTS)
-    got = [r.asDict() for r in reminder_effect(log, spark.createDataFrame(rows, RESPONSES), people).collect()]
-    assert got == [{"team": "T", "sent_at": sent, "before": 1, "after": 2, "active": 4, "lift": 0.25}]
+    got = [r.asDict() for r in reminder_effect(log, spark.createDataFrame(rows, RESPONSES), people).orderBy("team").collect()]
+    assert got == [
+        {"team": "T", "sent_at": sent, "sent_count": 3, "before": 1, "after": 2, "active": 4, "lift": 0.25},
+        {"team": "U", "sent_at": sent, "sent_count": 0, "before": 0, "after": 1, "active": 0, "lift": None},
+    ]
 
 
 def test_mood_distribution_counts_each_value(spark):

@@ -14,39 +14,29 @@ from pulseboard.operators.metrics import weekly_team_metrics
 from pulseboard.sources import Tables
 
 
-def brute_forecast(weeks: list[tuple[dt.date, float]], fit_weeks=8):
-    recent = sorted(weeks)[-fit_weeks:]
-    last = recent[-1][0]
-    x = np.array([(d - last).days / 7 for d, _ in recent])
-    y = np.array([m for _, m in recent])
-    slope = 0.0 if len(recent) < 2 else np.polyfit(x, y, 1)[0]
-    intercept = y.mean() - slope * x.mean()
-    return min(max(intercept + slope, 1.0), 5.0), slope
+def test_forecast_beats_the_mean_of_recent_weeks_on_later_weeks(spark, data_root):
+    weekly = weekly_team_metrics(Tables(spark, f"{data_root}/sf0.1").responses).where("mood_avg IS NOT NULL").toPandas()
+    cuts = sorted(weekly["week_start"].unique())[30:100:10]
+    errors = []
+    for cut in cuts:
+        past = weekly[weekly["week_start"] < cut]
+        forecast = mood_forecast(spark.createDataFrame(past[["team", "week_start", "mood_avg"]])).toPandas().set_index("team")["forecast_mood"]
+        plain = past.sort_values("week_start").groupby("team")["mood_avg"].apply(lambda moods: moods.tail(8).mean())
+        now = weekly[weekly["week_start"] == cut].set_index("team")["mood_avg"]
+        errors.append(((now - forecast).abs().dropna().sum(), (now - plain).abs().dropna().sum()))
+    ours, plain = map(sum, zip(*errors))
+    assert ours <= plain
 
 
-def test_forecast_matches_numpy_fit(spark, sf001):
-    weekly = weekly_team_metrics(Tables(spark, sf001).responses)
-    got = {r["team"]: (r["forecast_mood"], r["slope_per_week"]) for r in mood_forecast(weekly).collect()}
-    rows = weekly.where("mood_avg IS NOT NULL").select("team", "week_start", "mood_avg").collect()
-    by_team: dict = {}
-    for r in rows:
-        by_team.setdefault(r["team"], []).append((r["week_start"], r["mood_avg"]))
-    assert set(got) == set(by_team)
-    for team, weeks in by_team.items():
-        f, s = brute_forecast(weeks)
-        assert got[team][0] == pytest.approx(f, abs=1e-9)
-        assert got[team][1] == pytest.approx(s, abs=1e-9)
-
-
-def test_forecast_single_week_and_clipping(spark):
+def test_forecast_weighs_all_weeks_by_age(spark):
     weekly = spark.createDataFrame(
-        [("One", dt.date(2024, 1, 1), 3.5), ("Fall", dt.date(2024, 1, 1), 5.0), ("Fall", dt.date(2024, 1, 8), 1.0)],
+        [("One", dt.date(2024, 1, 1), 3.5), ("Fall", dt.date(2024, 1, 1), 5.0), ("Fall", dt.date(2024, 1, 8), 2.0)],
         "team string, week_start date, mood_avg double",
     )
-    got = {r["team"]: r for r in mood_forecast(weekly).collect()}
-    assert got["One"]["forecast_mood"] == 3.5 and got["One"]["slope_per_week"] == 0.0
-    assert got["Fall"]["forecast_mood"] == 1.0 and got["Fall"]["warning"] is False
-    assert got["Fall"]["forecast_week"] == dt.date(2024, 1, 15)
+    got = {r["team"]: r for r in mood_forecast(weekly, half_life=1).collect()}
+    assert got["One"]["forecast_mood"] == 3.5 and got["One"]["warning"] is False
+    assert got["Fall"]["forecast_mood"] == pytest.approx((5.0 * 0.5 + 2.0) / 1.5) and got["Fall"]["warning"] is True
+    assert got["Fall"]["forecast_week"] == dt.date(2024, 1, 15) and got["Fall"]["weeks_used"] == 2
 
 
 def test_risk_model_separates_made_up_leavers(spark):
