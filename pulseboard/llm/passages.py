@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pulseboard.sources.storage import new_run_dir, write_snapshot
 
 WINDOW = 100
-LEAD = 32
+LEAD = 48
 _PIECE = 1 << 18  # passages looked at together
 _PLACE = np.uint64((1 << 20) - 1)  # low bits of a key that hold a place within the piece
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -134,7 +134,7 @@ def repeated_ranges(documents: DataFrame) -> DataFrame:
     blocks = _anchored(texts).repartitionByRange("lead").withColumn("place", F.rank().over(by_place))
     blocks = blocks.withColumn("differ", F.min("block").over(by_lead) != F.max("block").over(by_lead))
     blocks = write_snapshot(blocks.where("place > 1 or differ").select("doc", "start", "size", "place"), new_run_dir(spark, "repeated_blocks"))
-    passages = _passages(texts, blocks.where("place = 1")).repartitionByRange("passage")
+    passages = _passages(texts, blocks.where("place = 1"))
     repeated = passages.withColumn("place", F.rank().over(Window.partitionBy("passage").orderBy("doc", "start"))).where("place > 1")
     return blocks.where("place > 1").select("doc", "start", "size").union(repeated.select("doc", "start", F.lit(1)))
 
