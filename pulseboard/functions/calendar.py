@@ -52,6 +52,33 @@ def ntz_literal(moment) -> Column:
     return F.lit(text).cast("timestamp_ntz")
 
 
+def distinct_weeks(df) -> list:
+    """The distinct ``week_start`` dates in ``df``, in order; the calendar bounds their number."""
+    return sorted(r[0] for r in df.where(F.col("week_start").isNotNull()).select("week_start").distinct().collect())
+
+
+def in_weeks(responses, mondays: list):
+    """Keep rows submitted in the weeks that start on ``mondays`` (sorted dates).
+
+    Weeks in a row become one literal time range, which reaches the Parquet scan;
+    a ``week_start`` partition column is filtered as well.
+    """
+    import datetime as _dt
+
+    ranges: list[list] = []
+    for monday in mondays:
+        start = _dt.datetime.combine(monday, _dt.time())
+        if not ranges or ranges[-1][1] != start:
+            ranges.append([start, start])
+        ranges[-1][1] = start + _dt.timedelta(days=7)
+    at, wanted = F.col("submitted_at"), F.lit(False)
+    for start, end in ranges:
+        wanted = wanted | ((at >= ntz_literal(start)) & (at < ntz_literal(end)))
+    if "week_start" in responses.columns:
+        responses = responses.where(F.col("week_start").isin(mondays))
+    return responses.where(wanted)
+
+
 def prune_weeks(df, start=None, end=None, column: str = "week_start"):
     """Add partition filters for a time range when ``df`` carries a Monday ``week_start`` partition column.
 

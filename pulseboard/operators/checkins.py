@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from pulseboard.constants import RATING_MAX, RATING_MIN
 from pulseboard.functions import is_valid_workload, pseudonymize, week_start
-from pulseboard.functions.calendar import ntz_literal, prune_weeks
+from pulseboard.functions.calendar import distinct_weeks, in_weeks, ntz_literal, prune_weeks
 
 
 RESPONSE_COLUMNS = ["id", "submitted_at", "anon_token", "team", "mood", "workload", "communication"]
@@ -164,20 +164,10 @@ def validated_checkins(submissions: DataFrame, participants: DataFrame) -> DataF
 def history_weeks(history: DataFrame, checked: DataFrame) -> DataFrame:
     """(anon_token, week_start) keys already stored, restricted to the weeks the batch touches.
 
-    The batch's time range is a small aggregate; its bounds become literal
-    filters on the history scan, so only the affected weeks are read.
+    The batch's weeks become literal filters on the history scan, so one late
+    check-in costs one more week and not all the history since.
     """
-    bounds = checked.where(F.col("reason").isNull()).agg(F.min("week_start"), F.max("week_start")).first()
-    lo, hi = bounds[0], bounds[1]
-    if lo is None:
-        return history.select("anon_token", week_start("submitted_at").alias("week_start")).where(F.lit(False))
-    start = _dt.datetime.combine(lo, _dt.time())
-    end = _dt.datetime.combine(hi + _dt.timedelta(days=7), _dt.time())
-    rows = prune_weeks(history, start=start, end=hi).where(
-        (F.col("submitted_at") >= ntz_literal(start))
-        & (F.col("submitted_at") < ntz_literal(end))
-        & F.col("anon_token").isNotNull()
-    )
+    rows = in_weeks(history, distinct_weeks(checked.where(F.col("reason").isNull()))).where(F.col("anon_token").isNotNull())
     return rows.select("anon_token", week_start("submitted_at").alias("week_start")).distinct()
 
 

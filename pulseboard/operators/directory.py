@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pulseboard.constants import DEMO_TEAM, STATUS_PENDING
 from pulseboard.functions import company_of, company_prefix, is_demo_team, is_reserved_team
-from pulseboard.operators.ranking import global_rank
+from pulseboard.operators.ranking import global_rank, rank_within
 from pulseboard.functions import pseudonymize
 
 
@@ -69,16 +69,25 @@ def team_overview(teams: DataFrame, participants: DataFrame, demo_team: str = DE
     return out.select("team", "company", "participants", (F.col("participants") == 0).alias("deletable"))
 
 
-def teams_by_company(teams: DataFrame, demo_team: str = DEMO_TEAM) -> DataFrame:
-    """Company -> sorted team list for the sign-up picker.
+def picker_teams(teams: DataFrame, demo_team: str = DEMO_TEAM) -> DataFrame:
+    """``company, team`` for the sign-up picker.
 
     The key is the stored company when non-empty, else the name prefix; teams
     with neither are skipped, as is the demo team.
     """
     rows = teams.where(_not_blank("team") & ~is_demo_team("team", demo_team))
     key = F.when(_not_blank("company"), F.col("company")).otherwise(company_prefix("team"))
-    keyed = rows.select(key.alias("company"), "team").where(F.col("company").isNotNull())
-    return keyed.groupBy("company").agg(F.array_sort(F.collect_list("team")).alias("teams"))
+    return rows.select(key.alias("company"), "team").where(F.col("company").isNotNull())
+
+
+def teams_by_company(teams: DataFrame, demo_team: str = DEMO_TEAM) -> DataFrame:
+    """Company -> sorted team list for the sign-up picker, as one array per company."""
+    return picker_teams(teams, demo_team).groupBy("company").agg(F.array_sort(F.collect_list("team")).alias("teams"))
+
+
+def company_team_choices(teams: DataFrame, demo_team: str = DEMO_TEAM) -> DataFrame:
+    """The sign-up picker in rows ``company, team, position``, for companies with any number of teams."""
+    return rank_within(picker_teams(teams, demo_team), ["company"], ["team"]).select("company", "team", "position")
 
 
 def distinct_values(responses: DataFrame, participants: DataFrame, teams: DataFrame, demo_team: str = DEMO_TEAM) -> DataFrame:
@@ -99,9 +108,7 @@ def distinct_values(responses: DataFrame, participants: DataFrame, teams: DataFr
         F.col("value").isNotNull() & ~is_demo_team("value", demo_team)
     ).withColumn("list", F.lit("teams_with_active"))
     lists = from_responses.unionByName(with_active).distinct()
-    w = Window.partitionBy("list").orderBy("value")
-    # Three lists: the window is partitioned by list, each list is one distinct set of names.
-    return lists.select("list", "value", F.row_number().over(w).alias("position"))
+    return rank_within(lists, ["list"], ["value"]).select("list", "value", "position")
 
 
 def order_demo_last(teams: DataFrame, demo_team: str = DEMO_TEAM) -> DataFrame:

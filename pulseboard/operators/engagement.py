@@ -1,12 +1,12 @@
 """Disengagement risk: how likely a participant is to stop answering.
 
-Features come from each participant's own response history, found through the
-same pseudonymous token check-in stores (so no identity leaves the roster
-side). The label is the roster's later decision: a participant set inactive
-counts as disengaged. A logistic regression from Spark ML is trained on the
-labelled roster, checked on a held-out fold chosen by a hash of the roster key,
-and scores every participant. Features and training are distributed Spark jobs;
-the model itself is a handful of coefficients.
+The history of answers is cut at past moments, eight weeks apart. Features of a
+person describe the weeks before a cut; the label says whether someone who still
+answered shortly before it gave no answer in the eight weeks after it. A logistic
+regression learns from the earlier cuts, is checked on the latest one whose
+outcome is known, and scores the roster at the current moment. People are found
+through the pseudonymous token that check-in stores, so no identity leaves the
+roster side.
 """
 
 from __future__ import annotations
@@ -27,7 +27,6 @@ from pulseboard.functions.calendar import ntz_literal, prune_weeks
 
 
 FEATURES = [
-    "has_history",
     "weeks_answered",
     "tenure_weeks",
     "answer_ratio",
@@ -37,101 +36,100 @@ FEATURES = [
     "mood_trend",
     "workload_mean",
 ]
-# One in this many labelled participants, by hash of (pseudonym, team), is held out.
-HOLDOUT_EVERY = 5
-RECENT_WEEKS = 8
+#: Weeks between cuts, after which a silent person counts as gone, and in which an answer counts as recent.
+PERIOD_WEEKS = 8
+#: Cuts that the model learns from.
+TRAINING_CUTS = 6
 
 
 @dataclass
 class RiskModel:
-    """Scores for every participant and the held-out quality of the fitted model."""
+    """Scores for every participant, and how well the model and silence alone rank those who stopped."""
 
     scores: DataFrame
     holdout_auc: float | None
+    silence_auc: float | None
     train_rows: int
     holdout_rows: int
 
 
-def participant_features(participants: DataFrame, responses: DataFrame, as_of: _dt.datetime | str) -> DataFrame:
-    """One feature row per roster entry from its responses before ``as_of``."""
-    t = _dt.datetime.fromisoformat(as_of) if isinstance(as_of, str) else as_of
-    cutoff = ntz_literal(t)
-    as_of_week = F.trunc(F.to_date(cutoff), "week")
-    hist = prune_weeks(responses, end=t).where(F.col("anon_token").isNotNull() & (F.col("submitted_at") < cutoff)).withColumn(
-        "week_start", week_start("submitted_at")
-    )
-    weeks = hist.groupBy("anon_token", "week_start").agg(
-        F.avg("mood").alias("w_mood"), F.avg(workload_score("workload")).alias("w_load")
-    )
-    recent_from = F.date_sub(as_of_week, 7 * RECENT_WEEKS)
-    per_person = weeks.groupBy("anon_token").agg(
-        F.count("*").alias("weeks_answered"),
-        F.min("week_start").alias("_first"),
-        F.max("week_start").alias("_last"),
-        F.count(F.when(F.col("week_start") >= recent_from, 1)).alias("recent_weeks"),
-        F.avg("w_mood").alias("mood_mean"),
-        F.avg(F.when(F.col("week_start") >= F.date_sub(as_of_week, 28), F.col("w_mood"))).alias("_mood_recent"),
-        F.avg("w_load").alias("workload_mean"),
-    )
-    roster = participants.select("pseudonym", "team", "active", pseudonymize("pseudonym", "team").alias("anon_token"))
-    j = roster.join(per_person, "anon_token", "left")
-    tenure = (F.datediff(F.col("_last"), F.col("_first")) / 7 + 1).cast("double")
-    return j.select(
-        "pseudonym",
-        "team",
-        "active",
-        F.col("weeks_answered").isNotNull().cast("double").alias("has_history"),
-        F.coalesce(F.col("weeks_answered"), F.lit(0)).cast("double").alias("weeks_answered"),
-        F.coalesce(tenure, F.lit(0.0)).alias("tenure_weeks"),
-        F.coalesce(F.col("weeks_answered") / tenure, F.lit(0.0)).alias("answer_ratio"),
-        F.coalesce((F.datediff(as_of_week, F.col("_last")) / 7).cast("double"), F.lit(float(2 * 52))).alias(
-            "weeks_since_last"
-        ),
-        F.coalesce(F.col("recent_weeks"), F.lit(0)).cast("double").alias("recent_weeks"),
-        F.coalesce(F.col("mood_mean"), F.lit(0.0)).alias("mood_mean"),
-        F.coalesce(F.col("_mood_recent") - F.col("mood_mean"), F.lit(0.0)).alias("mood_trend"),
-        F.coalesce(F.col("workload_mean"), F.lit(0.0)).alias("workload_mean"),
-    )
+def _monday(moment: _dt.datetime | str) -> _dt.date:
+    day = (_dt.datetime.fromisoformat(moment) if isinstance(moment, str) else moment).date()
+    return day - _dt.timedelta(days=day.weekday())
 
 
-def disengagement_model(features: DataFrame, reg_param: float = 0.01) -> RiskModel:
-    """Fit the risk model on labelled participants and score everyone.
+def answer_histories(responses: DataFrame, as_of: _dt.datetime | str) -> DataFrame:
+    """``anon_token, cut``, :data:`FEATURES` and ``stopped`` per person and cut, for people who answered before it.
 
-    Participants with a NULL ``active`` are scored but not used for training.
+    The last cut is the Monday of ``as_of``'s week; its ``stopped`` is not known and
+    NULL. Responses are aggregated to person-weeks once, for all cuts.
     """
-    labelled = features.where(F.col("active").isNotNull()).withColumn(
-        "label", (~F.col("active")).cast("double")
+    now = _monday(as_of)
+    cuts = [now - _dt.timedelta(weeks=PERIOD_WEEKS * i) for i in range(TRAINING_CUTS + 2)]
+    end = _dt.datetime.combine(now, _dt.time())
+    past = prune_weeks(responses, end=end).where(F.col("anon_token").isNotNull() & (F.col("submitted_at") < ntz_literal(end)))
+    weeks = past.groupBy("anon_token", week_start("submitted_at").alias("week")).agg(
+        F.avg("mood").alias("mood"), F.avg(workload_score("workload")).alias("workload")
     )
-    fold = F.pmod(F.xxhash64("pseudonym", "team"), F.lit(HOLDOUT_EVERY)) == 0
-    train = labelled.where(~fold)
-    holdout = labelled.where(fold)
+    ago = (F.datediff("cut", "week") / 7).cast("double")  # 1 is the last week before the cut
+
+    def before(value, within: int | None = None):
+        return F.when((ago > 0) & (ago <= within) if within else ago > 0, value)
+
+    at_cuts = weeks.withColumn("cut", F.explode(F.array(*map(F.lit, cuts)))).where(ago > -PERIOD_WEEKS)
+    people = at_cuts.groupBy("anon_token", "cut").agg(
+        F.count(before(F.lit(1))).cast("double").alias("weeks_answered"),
+        F.max(before(ago)).alias("tenure_weeks"),
+        F.min(before(ago)).alias("weeks_since_last"),
+        F.count(before(F.lit(1), PERIOD_WEEKS)).cast("double").alias("recent_weeks"),
+        F.coalesce(F.avg(before(F.col("mood"))), F.lit(0.0)).alias("mood_mean"),
+        F.avg(before(F.col("mood"), PERIOD_WEEKS // 2)).alias("_recent_mood"),
+        F.coalesce(F.avg(before(F.col("workload"))), F.lit(0.0)).alias("workload_mean"),
+        (F.count(F.when(ago <= 0, 1)) == 0).alias("_silent"),
+    ).where("weeks_answered > 0")
+    return people.withColumns({
+        "answer_ratio": F.col("weeks_answered") / F.col("tenure_weeks"),
+        "mood_trend": F.coalesce(F.col("_recent_mood") - F.col("mood_mean"), F.lit(0.0)),
+        "stopped": F.when(F.col("cut") < F.lit(now), F.col("_silent").cast("double")),
+    }).select("anon_token", "cut", *FEATURES, "stopped")
+
+
+def _auc(scored: DataFrame, column: str) -> float:
+    return BinaryClassificationEvaluator(labelCol="stopped", rawPredictionCol=column).evaluate(scored)
+
+
+def disengagement_model(histories: DataFrame, participants: DataFrame, as_of: _dt.datetime | str) -> RiskModel:
+    """Fit the risk model on :func:`answer_histories` and score the roster at ``as_of``.
+
+    Someone without an answer in the last :data:`PERIOD_WEEKS` weeks has already
+    stopped: their risk is 1 and their band ``stopped``.
+    """
+    now = _monday(as_of)
+    latest = now - _dt.timedelta(weeks=PERIOD_WEEKS)
+    answering = histories.where("recent_weeks > 0")
+    train, holdout = answering.where(F.col("cut") < F.lit(latest)), answering.where(F.col("cut") == F.lit(latest))
     # Logistic regression standardizes features internally, so no scaler stage is needed.
-    pipeline = Pipeline(
-        stages=[
-            VectorAssembler(inputCols=FEATURES, outputCol="features"),
-            LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param, maxIter=50),
-        ]
+    model = Pipeline(stages=[
+        VectorAssembler(inputCols=FEATURES, outputCol="features"),
+        LogisticRegression(featuresCol="features", labelCol="stopped", regParam=0.01, maxIter=50),
+    ]).fit(train)
+    held = holdout.agg(F.count("*").alias("n"), F.countDistinct("stopped").alias("classes")).first()
+    checked = model.transform(holdout) if held.classes == 2 else None
+    scored = model.transform(answering.where(F.col("cut") == F.lit(now))).select(
+        F.col("anon_token").alias("_token"), *FEATURES, vector_to_array("probability")[1].alias("_risk")
     )
-    model = pipeline.fit(train)
-    sizes = labelled.agg(
-        F.count(F.when(~fold, 1)).alias("train"),
-        F.count(F.when(fold, 1)).alias("holdout"),
-        F.countDistinct(F.when(fold, F.col("label"))).alias("holdout_classes"),
-    ).first()
-    n_train, n_hold = sizes["train"], sizes["holdout"]
-    auc = None
-    if sizes["holdout_classes"] == 2:
-        scored_hold = model.transform(holdout)
-        auc = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC").evaluate(scored_hold)
-    scored = model.transform(features)
-    risk = vector_to_array("probability")[1]
-    out = scored.select(
-        "pseudonym", "team", "active", *FEATURES, risk.alias("risk"),
+    roster = participants.select("pseudonym", "team", "active", pseudonymize("pseudonym", "team").alias("_own"))
+    risk = F.col("risk")
+    scores = roster.join(scored, F.col("_own") == F.col("_token"), "left").select(
+        "pseudonym", "team", "active", *FEATURES, F.coalesce("_risk", F.lit(1.0)).alias("risk"), F.col("_risk").isNull().alias("_gone")
     ).withColumn(
         "risk_band",
-        F.when(F.col("risk") >= 0.66, F.lit("high")).when(F.col("risk") >= 0.33, F.lit("medium")).otherwise(F.lit("low")),
+        F.when(F.col("_gone"), "stopped").when(risk >= 0.66, "high").when(risk >= 0.33, "medium").otherwise("low"),
+    ).drop("_gone")
+    return RiskModel(
+        scores, _auc(checked, "rawPrediction") if checked else None, _auc(checked, "weeks_since_last") if checked else None,
+        train.count(), held.n,
     )
-    return RiskModel(out, auc, n_train, n_hold)
 
 
 def participation_streaks(responses: DataFrame, as_of: _dt.datetime | str) -> DataFrame:

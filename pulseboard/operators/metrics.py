@@ -22,8 +22,8 @@ from pulseboard.functions import (
     workload_score,
     workload_severity,
 )
-from pulseboard.functions.calendar import ntz_literal, prune_weeks
-from pulseboard.operators.directory import active_headcount
+from pulseboard.functions.calendar import distinct_weeks, in_weeks
+from pulseboard.operators.directory import active_headcount, dashboard_company
 
 
 WEEKLY_COLUMNS = ["team", "week_start", "mood_avg", "communication_avg", "workload_avg", "responses"]
@@ -166,15 +166,15 @@ def workload_band(responses: DataFrame) -> DataFrame:
     )
 
 
-def company_weekly_metrics(enriched: DataFrame) -> DataFrame:
+def company_weekly_metrics(responses: DataFrame, teams: DataFrame) -> DataFrame:
     """Weekly means per company, plus one row per week for the whole organisation (company NULL).
 
-    The raw rows are aggregated once to (company, team, week) sums and counts;
-    a ``rollup`` over that small table then yields the company rows and the
-    organisation row of each week in one pass (each team has one company, so
-    counting team rows counts distinct teams at both levels).
+    The raw rows are aggregated once to (team, week) sums and counts, which then
+    get their team's company; a ``rollup`` over that small table yields the company
+    rows and the organisation row of each week in one pass (each team has one
+    company, so counting team rows counts distinct teams at both levels).
     """
-    base = weekly_sums(enriched, keys=["company", "team"])
+    base = weekly_sums(responses).join(dashboard_company(teams), "team")
     stat_cols = ["mood_sum", "mood_n", "communication_sum", "communication_n", "workload_sum", "workload_n"]
     rolled = base.rollup("week_start", "company").agg(
         *[F.sum(c).alias(c) for c in stat_cols], F.count("team").alias("_teams"), F.grouping_id().alias("_level")
@@ -223,45 +223,39 @@ def approx_weekly_respondents(responses: DataFrame, lg_k: int = 16) -> DataFrame
     )
 
 
-def approx_mood_quantiles(enriched: DataFrame, accuracy: int = 10000) -> DataFrame:
-    """Approximate quartiles of mood per company with Spark's percentile sketch.
+def mood_quartiles(responses: DataFrame, teams: DataFrame) -> DataFrame:
+    """Quartiles of the valid moods per company: the lowest mood that a quarter, half or three quarters do not exceed.
 
-    ``accuracy`` bounds the rank error by n / accuracy; the count n is exact.
+    Moods are counted per team before companies are looked up. Five counts per
+    company then give the quartiles exactly, with no sketch.
     """
-    valid = enriched.where(F.col("mood").between(1, 5))
-    q = F.percentile_approx("mood", [0.25, 0.5, 0.75], accuracy)
-    agg = valid.groupBy("company").agg(F.count("*").alias("n"), q.alias("_q"))
-    return agg.select(
-        "company",
-        "n",
-        F.col("_q")[0].cast("int").alias("q1"),
-        F.col("_q")[1].cast("int").alias("median"),
-        F.col("_q")[2].cast("int").alias("q3"),
+    valid = responses.where(F.col("mood").between(RATING_MIN, RATING_MAX))
+    counts = valid.groupBy("team", "mood").agg(F.count("*").alias("n")).join(dashboard_company(teams), "team")
+    company = Window.partitionBy("company")
+    moods = counts.groupBy("company", "mood").agg(F.sum("n").alias("n")).select(
+        "company", "mood", F.sum("n").over(company).alias("n"), F.sum("n").over(company.orderBy("mood")).alias("_upto")
     )
 
+    def quantile(share: float):
+        return F.min(F.when(F.col("_upto") >= share * F.col("n"), F.col("mood"))).cast("int")
+
+    return moods.groupBy("company", "n").agg(quantile(0.25).alias("q1"), quantile(0.5).alias("median"), quantile(0.75).alias("q3"))
+
 
 def refresh_weekly_metrics(stored: DataFrame, history: DataFrame, new_rows: DataFrame) -> DataFrame:
     """Upsert the team-weeks touched by ``new_rows`` into ``stored`` weekly metrics.
 
     ``history`` holds the rows ``stored`` was computed from. Affected team-weeks
     are recomputed from their history rows plus the new rows, with repeated ids
-    counted once; the history scan is bounded to the new rows' week range, which
+    counted once; the history scan is bounded to the weeks of the new rows, which
     prunes the Parquet scan, and then semi-joined to the affected keys.
     """
     keyed_new = with_week(new_rows).where(F.col("team").isNotNull() & F.col("submitted_at").isNotNull())
     affected = keyed_new.select("team", "week_start").distinct()
-    bounds = keyed_new.agg(F.min("submitted_at"), F.max("submitted_at")).first()
-    if bounds[0] is None:
+    weeks = distinct_weeks(keyed_new)
+    if not weeks:
         return stored.select(*WEEKLY_COLUMNS)
-    import datetime as _dt
-
-    lo = _dt.datetime.combine(bounds[0].date() - _dt.timedelta(days=bounds[0].weekday()), _dt.time())
-    hi = _dt.datetime.combine(bounds[1].date() + _dt.timedelta(days=7 - bounds[1].weekday()), _dt.time())
-    old = with_week(
-        prune_weeks(history, start=lo, end=bounds[1]).where(
-            (F.col("submitted_at") >= ntz_literal(lo)) & (F.col("submitted_at") < ntz_literal(hi))
-        )
-    ).join(affected, ["team", "week_start"], "left_semi")
+    old = with_week(in_weeks(history, weeks)).join(affected, ["team", "week_start"], "left_semi")
     rows = old.drop("week_start").unionByName(new_rows.select(*old.drop("week_start").columns)).dropDuplicates(["id"])
     recomputed = weekly_team_metrics(rows)
     kept = stored.join(affected, ["team", "week_start"], "left_anti")

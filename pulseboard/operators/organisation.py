@@ -1,11 +1,12 @@
 """Organisation dashboard: scope, small-team folding, comparison, heatmap, trends, warning, rates.
 
-The scope is ``enrich_responses -> filter_lookback -> filter_company``; small
-teams are folded only after filtering. The scope is aggregated once, by
-:func:`scope_stats`, into sums and counts per (team, Monday week, week label);
+The scope is the lookback window of one company or of all; small teams are
+folded only after filtering. :func:`org_stats` aggregates it once into sums and
+counts per (team, Monday week, week label) and looks companies up afterwards;
 every figure is re-aggregated from that small table with windows, so raw rows
-are read once and a dominant team never becomes one hot window partition.
-:func:`collapse_small_teams` still labels raw rows for callers that need them.
+are read once, never joined, and a dominant team never becomes a hot partition.
+:func:`org_scope` and :func:`collapse_small_teams` label raw rows for callers
+that need them.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from pulseboard.constants import (
 from pulseboard.functions import company_of, week_label, week_start
 from pulseboard.functions.calendar import ntz_literal, prune_weeks
 from pulseboard.operators.ranking import global_rank
-from pulseboard.operators.directory import active_headcount
+from pulseboard.operators.directory import active_headcount, dashboard_company
 
 
 def _ts(value: _dt.datetime | str) -> _dt.datetime:
@@ -105,30 +106,57 @@ def scope_stats(scope: DataFrame) -> DataFrame:
     ).agg(F.sum("mood").cast("bigint").alias("mood_sum"), F.count("mood").alias("mood_n"))
 
 
+def in_company(per_team: DataFrame, teams: DataFrame, company: str | None = None) -> DataFrame:
+    """Add the company to figures keyed by team; untracked teams and other companies drop out."""
+    return filter_company(per_team.join(dashboard_company(teams), "team"), company)
+
+
+def org_stats(
+    responses: DataFrame,
+    teams: DataFrame,
+    as_of: _dt.datetime | str,
+    weeks: int | None = DEFAULT_LOOKBACK_WEEKS,
+    company: str | None = None,
+) -> DataFrame:
+    """:func:`scope_stats` of :func:`org_scope`, without joining raw rows.
+
+    A team has one company, so rows are aggregated per team first and only the
+    small result meets ``teams``.
+    """
+    return in_company(scope_stats(filter_lookback(responses, as_of, weeks)), teams, company)
+
+
 def _mean(sum_col: str = "mood_sum", n_col: str = "mood_n"):
     return F.when(F.col(n_col) > 0, F.col(sum_col) / F.col(n_col)).cast("double")
 
 
-def team_answer_counts(scope: DataFrame, min_answers: int = MIN_TEAM_ANSWERS, bucket: str = SMALL_TEAM_BUCKET,
-                       stats: DataFrame | None = None) -> DataFrame:
-    """Per team in scope: answers (non-NULL moods) and its display name.
+def answer_counts(stats: DataFrame, min_answers: int = MIN_TEAM_ANSWERS, bucket: str = SMALL_TEAM_BUCKET) -> DataFrame:
+    """Per team in :func:`scope_stats`: answers (non-NULL moods) and its display name.
 
     Counts are of answers, not people; the bucket itself is not re-checked.
     """
-    stats = stats if stats is not None else scope_stats(scope)
     counts = stats.groupBy("team").agg(F.sum("mood_n").alias("answers"))
     return counts.withColumn(
         "team_display", F.when(F.col("answers") < min_answers, F.lit(bucket)).otherwise(F.col("team"))
     )
 
 
+def team_answer_counts(scope: DataFrame, min_answers: int = MIN_TEAM_ANSWERS, bucket: str = SMALL_TEAM_BUCKET) -> DataFrame:
+    """:func:`answer_counts` of the rows in scope."""
+    return answer_counts(scope_stats(scope), min_answers, bucket)
+
+
 def collapsed_stats(scope: DataFrame, min_answers: int = MIN_TEAM_ANSWERS, bucket: str = SMALL_TEAM_BUCKET) -> DataFrame:
+    """:func:`fold_small_teams` of the rows in scope."""
+    return fold_small_teams(scope_stats(scope), min_answers, bucket)
+
+
+def fold_small_teams(stats: DataFrame, min_answers: int = MIN_TEAM_ANSWERS, bucket: str = SMALL_TEAM_BUCKET) -> DataFrame:
     """:func:`scope_stats` with each team's display name; the input of every organisation figure.
 
     The team's answer count is a window sum over its few stats rows (one per
     week and label), so the stats are computed once and never joined back.
     """
-    stats = scope_stats(scope)
     answers = F.sum("mood_n").over(Window.partitionBy("team"))
     return stats.withColumn(
         "team_display", F.when(answers < min_answers, F.lit(bucket)).otherwise(F.col("team"))
@@ -244,13 +272,32 @@ def response_rate(scope: DataFrame, participants: DataFrame, as_of: _dt.datetime
     denominator is every team's active headcount, unfiltered, so teams outside a
     chosen company show 0. Teams without an active participant are absent.
     """
+    return answer_rate(recent_answers(scope, as_of), participants)
+
+
+def recent_answers(responses: DataFrame, as_of: _dt.datetime | str) -> DataFrame:
+    """Answers per team in the 7 days before ``as_of`` and after it."""
     since = _ts(as_of) - _dt.timedelta(days=7)
-    answers = (
-        prune_weeks(scope, start=since).where(F.col("submitted_at") >= ntz_literal(since))
-        .groupBy("team")
-        .agg(F.count("mood").alias("answers"))
-    )
-    rates = active_headcount(participants).join(answers, "team", "left")
+    recent = prune_weeks(responses, start=since).where(F.col("submitted_at") >= ntz_literal(since))
+    return recent.groupBy("team").agg(F.count("mood").alias("answers"))
+
+
+def org_response_rate(
+    responses: DataFrame,
+    teams: DataFrame,
+    participants: DataFrame,
+    as_of: _dt.datetime | str,
+    weeks: int | None = DEFAULT_LOOKBACK_WEEKS,
+    company: str | None = None,
+) -> DataFrame:
+    """:func:`response_rate` of :func:`org_scope`, with answers counted per team before companies are looked up."""
+    answers = recent_answers(filter_lookback(responses, as_of, weeks), as_of)
+    return answer_rate(in_company(answers, teams, company), participants)
+
+
+def answer_rate(answers: DataFrame, participants: DataFrame) -> DataFrame:
+    """``answers`` per team over its active headcount, capped at 1."""
+    rates = active_headcount(participants).join(answers.select("team", "answers"), "team", "left")
     rates = rates.withColumn("answers", F.coalesce("answers", F.lit(0)).cast("bigint"))
     return rates.select(
         "team", "active", "answers", F.least(F.col("answers") / F.col("active"), F.lit(1.0)).alias("rate")

@@ -50,3 +50,14 @@ def global_rank(
     if total:
         out = out.withColumn(total, F.col("_total").cast("bigint"))
     return out.drop("_pid", "_mid", "_offset", "_total")
+
+
+def rank_within(df: DataFrame, groups: list[str], order: list[str], name: str = "position") -> DataFrame:
+    """Add ``name`` = 1-based position of each row in its group (no NULL keys), also where one group holds most rows.
+
+    Rows are ranked over the whole table with the group first; each group's first
+    position is then subtracted, so that no task holds a whole group.
+    """
+    ranked = global_rank(df, [*groups, *order], name)
+    firsts = ranked.groupBy(*groups).agg(F.min(name).alias("_first"))
+    return ranked.join(firsts, groups).withColumn(name, F.col(name) - F.col("_first") + 1).drop("_first")

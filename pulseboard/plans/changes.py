@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pulseboard.constants import DEFAULT_APP_URL
 from pulseboard.operators import checkins, maintenance, registrations, reminders
 from pulseboard.sources.storage import new_run_dir, write_responses, write_snapshot
-from pulseboard.sources import Tables
+from pulseboard.sources import Folders, Tables
 from pulseboard.sources.conform import conform_schema
 from pulseboard.sources.export import EXPORT_ORDER, file_name, fingerprint, read_csv, write_csv
 from pulseboard.sources.schemas import SCHEMAS
@@ -33,7 +33,7 @@ def ensure_unique_tokens(participants: DataFrame) -> None:
         raise ValueError("duplicate participant tokens were generated; rerun the job")
 
 
-def ingest_checkins(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+def ingest_checkins(spark: SparkSession, base_dir: Folders, out_dir: str | None = None) -> DataFrame:
     """Ingest the raw check-in batch: quarantine rejects, append accepted responses, return them.
 
     The batch is read with an explicit schema. Accepted rows hold no token,
@@ -47,14 +47,14 @@ def ingest_checkins(spark: SparkSession, base_dir: str, out_dir: str | None = No
     return write_responses(result.accepted, f"{run}/responses_appended", like=t.responses)
 
 
-def quarantine_responses(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+def quarantine_responses(spark: SparkSession, base_dir: Folders, out_dir: str | None = None) -> DataFrame:
     """Write every stored response that cannot count cleanly, with its reason, to a quarantine table."""
     t = Tables(spark, base_dir)
     run = new_run_dir(spark, "quarantine_responses", out_dir)
     return write_snapshot(checkins.quarantine_responses(t.responses), f"{run}/quarantine")
 
 
-def register_signups(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+def register_signups(spark: SparkSession, base_dir: Folders, out_dir: str | None = None) -> DataFrame:
     """Decide the sign-up batch, append pending registrations, queue confirmations, return new rows."""
     t = Tables(spark, base_dir)
     run = new_run_dir(spark, "register_signups", out_dir)
@@ -68,7 +68,7 @@ def register_signups(spark: SparkSession, base_dir: str, out_dir: str | None = N
 
 
 def approve_registrations(
-    spark: SparkSession, base_dir: str, out_dir: str | None = None, app_url: str = DEFAULT_APP_URL,
+    spark: SparkSession, base_dir: Folders, out_dir: str | None = None, app_url: str = DEFAULT_APP_URL,
     new_token: Column | None = None,
 ) -> DataFrame:
     """Apply the approval batch: new participants with tokens, approved status, tracked teams, welcomes."""
@@ -86,7 +86,7 @@ def approve_registrations(
     return write_snapshot(result.decided, f"{run}/approvals_decided")
 
 
-def apply_renames(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+def apply_renames(spark: SparkSession, base_dir: Folders, out_dir: str | None = None) -> DataFrame:
     """Apply the rename batch and write every cascaded table to a new location; return the decided batch."""
     t = Tables(spark, base_dir)
     run = new_run_dir(spark, "apply_renames", out_dir)
@@ -100,7 +100,7 @@ def apply_renames(spark: SparkSession, base_dir: str, out_dir: str | None = None
     return write_snapshot(result.decided, f"{run}/renames_decided")
 
 
-def backfill_tokens(spark: SparkSession, base_dir: str, out_dir: str | None = None, new_token: Column | None = None) -> DataFrame:
+def backfill_tokens(spark: SparkSession, base_dir: Folders, out_dir: str | None = None, new_token: Column | None = None) -> DataFrame:
     """Give participants without a token a new random one; write the roster once and return it read back."""
     t = Tables(spark, base_dir)
     run = new_run_dir(spark, "backfill_tokens", out_dir)
@@ -109,7 +109,7 @@ def backfill_tokens(spark: SparkSession, base_dir: str, out_dir: str | None = No
     return out
 
 
-def bootstrap_hierarchy(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+def bootstrap_hierarchy(spark: SparkSession, base_dir: Folders, out_dir: str | None = None) -> DataFrame:
     """Start-up migration: conform old table shapes, backfill tokens, then complete the hierarchy.
 
     Tokens are written before anything reads them; teams and companies are
@@ -127,7 +127,7 @@ def bootstrap_hierarchy(spark: SparkSession, base_dir: str, out_dir: str | None
 
 
 def send_reminders(
-    spark: SparkSession, base_dir: str, out_dir: str | None = None, as_of: str = RUN_AS_OF,
+    spark: SparkSession, base_dir: Folders, out_dir: str | None = None, as_of: str = RUN_AS_OF,
     app_url: str = DEFAULT_APP_URL, teams: DataFrame | None = None,
 ) -> DataFrame:
     """Weekly reminder run: queue one message per recipient, log deliveries per team, return the log rows.
@@ -143,7 +143,7 @@ def send_reminders(
     return log_rows
 
 
-def export_tables(spark: SparkSession, base_dir: str, out_dir: str | None = None, as_of: str = RUN_AS_OF) -> DataFrame:
+def export_tables(spark: SparkSession, base_dir: Folders, out_dir: str | None = None, as_of: str = RUN_AS_OF) -> DataFrame:
     """Export five tables as CSV folders with header, verify each round trip, and return the manifest."""
     t = Tables(spark, base_dir)
     run = new_run_dir(spark, "export_tables", out_dir)
@@ -160,7 +160,7 @@ def export_tables(spark: SparkSession, base_dir: str, out_dir: str | None = None
     return spark.createDataFrame(rows, "table_name string, file_name string, rows bigint")
 
 
-def apply_additions(spark: SparkSession, base_dir: str, batch: DataFrame, out_dir: str | None = None,
+def apply_additions(spark: SparkSession, base_dir: Folders, batch: DataFrame, out_dir: str | None = None,
                     new_token: Column | None = None) -> DataFrame:
     """Bulk-add roster entries from ``batch`` (id, pseudonym, team, email, created_at).
 
@@ -180,7 +180,7 @@ def apply_additions(spark: SparkSession, base_dir: str, batch: DataFrame, out_di
     return write_snapshot(result.decided, f"{run}/decided")
 
 
-def apply_company_additions(spark: SparkSession, base_dir: str, requests: DataFrame, out_dir: str | None = None) -> DataFrame:
+def apply_company_additions(spark: SparkSession, base_dir: Folders, requests: DataFrame, out_dir: str | None = None) -> DataFrame:
     """Insert requested companies (company, order); write the companies snapshot; return the decided requests."""
     t = Tables(spark, base_dir)
     run = new_run_dir(spark, "add_companies", out_dir)
@@ -189,7 +189,7 @@ def apply_company_additions(spark: SparkSession, base_dir: str, requests: DataFr
     return write_snapshot(result.decided, f"{run}/decided")
 
 
-def apply_team_additions(spark: SparkSession, base_dir: str, requests: DataFrame, out_dir: str | None = None) -> DataFrame:
+def apply_team_additions(spark: SparkSession, base_dir: Folders, requests: DataFrame, out_dir: str | None = None) -> DataFrame:
     """Create requested teams (id, company, project, requested_at); write teams; return the decided requests."""
     t = Tables(spark, base_dir)
     run = new_run_dir(spark, "add_teams", out_dir)
@@ -198,7 +198,7 @@ def apply_team_additions(spark: SparkSession, base_dir: str, requests: DataFrame
     return write_snapshot(result.decided, f"{run}/decided")
 
 
-def apply_team_upserts(spark: SparkSession, base_dir: str, names: DataFrame, out_dir: str | None = None) -> DataFrame:
+def apply_team_upserts(spark: SparkSession, base_dir: Folders, names: DataFrame, out_dir: str | None = None) -> DataFrame:
     """Track the team names in ``names.team``; write teams and companies; return the teams snapshot."""
     t = Tables(spark, base_dir)
     run = new_run_dir(spark, "upsert_teams", out_dir)
@@ -208,7 +208,7 @@ def apply_team_upserts(spark: SparkSession, base_dir: str, names: DataFrame, out
     return teams
 
 
-def apply_company_deletions(spark: SparkSession, base_dir: str, requested: DataFrame, out_dir: str | None = None) -> DataFrame:
+def apply_company_deletions(spark: SparkSession, base_dir: Folders, requested: DataFrame, out_dir: str | None = None) -> DataFrame:
     """Delete requested companies without teams; write companies; return which were deleted."""
     t = Tables(spark, base_dir)
     run = new_run_dir(spark, "delete_empty_companies", out_dir)
@@ -217,7 +217,7 @@ def apply_company_deletions(spark: SparkSession, base_dir: str, requested: DataF
     return write_snapshot(result.decided, f"{run}/decided")
 
 
-def apply_team_deletions(spark: SparkSession, base_dir: str, requested: DataFrame, out_dir: str | None = None) -> DataFrame:
+def apply_team_deletions(spark: SparkSession, base_dir: Folders, requested: DataFrame, out_dir: str | None = None) -> DataFrame:
     """Delete requested teams without participants; write teams; return which were deleted."""
     t = Tables(spark, base_dir)
     run = new_run_dir(spark, "delete_empty_teams", out_dir)
@@ -226,21 +226,21 @@ def apply_team_deletions(spark: SparkSession, base_dir: str, requested: DataFram
     return write_snapshot(result.decided, f"{run}/decided")
 
 
-def apply_deactivations(spark: SparkSession, base_dir: str, requested: DataFrame, out_dir: str | None = None) -> DataFrame:
+def apply_deactivations(spark: SparkSession, base_dir: Folders, requested: DataFrame, out_dir: str | None = None) -> DataFrame:
     """Deactivate the requested (pseudonym, team) keys; write and return the participants snapshot."""
     t = Tables(spark, base_dir)
     run = new_run_dir(spark, "deactivate_participants", out_dir)
     return write_snapshot(maintenance.deactivate_participants(t.participants, requested), f"{run}/participants")
 
 
-def apply_participant_deletions(spark: SparkSession, base_dir: str, requested: DataFrame, out_dir: str | None = None) -> DataFrame:
+def apply_participant_deletions(spark: SparkSession, base_dir: Folders, requested: DataFrame, out_dir: str | None = None) -> DataFrame:
     """Remove the requested (pseudonym, team) keys; write and return the participants snapshot."""
     t = Tables(spark, base_dir)
     run = new_run_dir(spark, "delete_participants", out_dir)
     return write_snapshot(maintenance.delete_participants(t.participants, requested), f"{run}/participants")
 
 
-def apply_response_deletions(spark: SparkSession, base_dir: str, requested_ids: DataFrame, out_dir: str | None = None) -> DataFrame:
+def apply_response_deletions(spark: SparkSession, base_dir: Folders, requested_ids: DataFrame, out_dir: str | None = None) -> DataFrame:
     """Remove responses by id; write and return the responses snapshot."""
     t = Tables(spark, base_dir)
     run = new_run_dir(spark, "delete_responses", out_dir)
@@ -248,7 +248,7 @@ def apply_response_deletions(spark: SparkSession, base_dir: str, requested_ids:
 
 
 def org_dashboard(
-    spark: SparkSession, base_dir: str, out_dir: str | None = None, as_of: str = RUN_AS_OF,
+    spark: SparkSession, base_dir: Folders, out_dir: str | None = None, as_of: str = RUN_AS_OF,
     weeks: int | None = 8, company: str | None = None, rate_as_of: str | None = None,
 ) -> DataFrame:
     """Organisation dashboard: write heatmap, early warning and response rates; return the team summary.
@@ -259,15 +259,14 @@ def org_dashboard(
     """
     t = Tables(spark, base_dir)
     run = new_run_dir(spark, "org_dashboard", out_dir)
-    scope = organisation.org_scope(t.responses, t.teams, as_of, weeks, company)
-    collapsed = organisation.collapsed_stats(scope).persist()
+    collapsed = organisation.fold_small_teams(organisation.org_stats(t.responses, t.teams, as_of, weeks, company)).persist()
     try:
         cells = write_snapshot(organisation.mood_heatmap_cells(collapsed), f"{run}/mood_heatmap_cells")
         write_snapshot(organisation.pivot_heatmap(cells), f"{run}/mood_heatmap")
         trends = organisation.team_trends(collapsed)
         write_snapshot(organisation.early_warning(trends), f"{run}/early_warning")
-        rate_scope = scope if rate_as_of is None else organisation.org_scope(t.responses, t.teams, rate_as_of, weeks, company)
-        write_snapshot(organisation.response_rate(rate_scope, t.participants, rate_as_of or as_of), f"{run}/response_rate")
+        rates = organisation.org_response_rate(t.responses, t.teams, t.participants, rate_as_of or as_of, weeks, company)
+        write_snapshot(rates, f"{run}/response_rate")
         summary = write_snapshot(organisation.org_dashboard(collapsed), f"{run}/summary")
     finally:
         collapsed.unpersist()

@@ -1,6 +1,6 @@
 """Table schemas, readers, schema conformance and CSV export."""
 
 from pulseboard.sources.schemas import SCHEMAS, schema_of
-from pulseboard.sources.tables import Tables, read_table
+from pulseboard.sources.tables import Folders, Tables, read_table
 
-__all__ = ["SCHEMAS", "Tables", "read_table", "schema_of"]
+__all__ = ["SCHEMAS", "Folders", "Tables", "read_table", "schema_of"]

@@ -41,10 +41,33 @@ def output_root(spark: SparkSession, out_dir: str | None = None) -> str:
 
 def new_run_dir(spark: SparkSession, job: str, out_dir: str | None = None) -> str:
     """A fresh folder for one run of ``job``: ``{root}/{job}/{utc time}-{random}``."""
-    stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
+    stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S.%f")
     return f"{output_root(spark, out_dir)}/{job}/{stamp}-{uuid.uuid4().hex[:12]}"
 
 
+def _file_system(spark: SparkSession, path: str):
+    path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``, in any store that Spark reads."""
+    files, path = _file_system(spark, path)
+    return files.exists(path)
+
+
+def runs_of(spark: SparkSession, out_dir: str) -> list[str]:
+    """The run folders that jobs left under ``out_dir``, oldest first.
+
+    Behind the folder of the original tables they make a job read the tables as
+    those runs left them: ``team_kpis(spark, [tables, *runs_of(spark, out_dir)])``.
+    Leave out the folders of runs that failed.
+    """
+    files, pattern = _file_system(spark, f"{out_dir.rstrip('/')}/*/*")
+    found = [(run.getPath().getName(), run.getPath().toString()) for run in files.globStatus(pattern) or []]
+    return [path for _, path in sorted(found)]
+
+
 def write_snapshot(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet to a new ``path`` and return it read back.
 

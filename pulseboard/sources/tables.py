@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pulseboard.sources.schemas import SCHEMAS
+from pulseboard.sources.storage import path_exists
+
+#: A folder of tables, or a list of one followed by the run folders of jobs that changed them, oldest first.
+Folders = str | Sequence[str]
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -14,17 +19,29 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read one table with its explicit schema; filters and projections push down to the scan."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
+def read_table(spark: SparkSession, base_dir: Folders, name: str) -> DataFrame:
+    """Read one table with its explicit schema; filters and projections push down to the scan.
+
+    After run folders, the table is as those jobs left it: a run's ``{name}``
+    replaces it, and its ``{name}_appended`` rows are added.
+    """
+    base, *runs = [base_dir] if isinstance(base_dir, str) else base_dir
+    reader = spark.read.schema(SCHEMAS[name])
+    table = reader.parquet(table_path(base, name))
+    for run in runs:
+        if path_exists(spark, f"{run}/{name}"):
+            table = reader.parquet(f"{run}/{name}")
+        if path_exists(spark, f"{run}/{name}_appended"):
+            table = table.unionByName(reader.parquet(f"{run}/{name}_appended"), allowMissingColumns=True)
+    return table
 
 
 @dataclass
 class Tables:
-    """Lazy access to the tables under one base folder; each table is read once per instance."""
+    """Lazy access to the tables under ``base_dir``; each table is read once per instance."""
 
     spark: SparkSession
-    base_dir: str
+    base_dir: Folders
     _cache: dict[str, DataFrame] = field(default_factory=dict, repr=False)
 
     def __getattr__(self, name: str) -> DataFrame:

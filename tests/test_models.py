@@ -8,10 +8,11 @@ import random
 import numpy as np
 import pytest
 
-from pulseboard.operators.engagement import disengagement_model, participant_features
+from pulseboard.functions import pseudonymize
+from pulseboard.operators.engagement import answer_histories, disengagement_model
 from pulseboard.operators.forecast import mood_forecast
 from pulseboard.operators.metrics import weekly_team_metrics
-from pulseboard.sources import Tables
+from pulseboard.sources import SCHEMAS, Tables
 
 
 def test_forecast_beats_the_mean_of_recent_weeks_on_later_weeks(spark, data_root):
@@ -39,26 +40,36 @@ def test_forecast_weighs_all_weeks_by_age(spark):
     assert got["Fall"]["forecast_week"] == dt.date(2024, 1, 15) and got["Fall"]["weeks_used"] == 2
 
 
-def test_risk_model_separates_made_up_leavers(spark):
-    # Made-up roster: people who later left stopped answering weeks before the cut.
+def test_risk_model_beats_silence_on_later_leavers(spark):
+    # Made-up roster: moods fall for weeks before people stop, at any time of the year.
     rng = random.Random(5)
     people, responses = [], []
-    rid = 0
     monday = dt.datetime(2024, 1, 1, 9)
-    for i in range(400):
-        leaver = i % 4 == 0
-        people.append((f"P{i}", "Team · A", f"p{i}@x.de", not leaver, f"tok{i}"))
-        stop = rng.randint(10, 25) if leaver else 52
-        for w in range(stop):
-            if rng.random() < (0.5 if leaver else 0.9):
-                rid += 1
-                mood = rng.randint(1, 3) if leaver else rng.randint(3, 5)
-                responses.append((rid, monday + dt.timedelta(weeks=w), f"P{i}", "Team · A", mood, "passt", 3))
+    for i in range(600):
+        people.append((f"P{i}", "Team · A", None, True, None))
+        stop = rng.randint(10, 90)
+        for w in range(min(stop, 54)):
+            if rng.random() < 0.7:
+                mood = rng.randint(1, 2) if stop - w < 12 else rng.randint(3, 5)
+                responses.append((len(responses), monday + dt.timedelta(weeks=w), f"P{i}", "Team · A", mood, "passt", 3))
+    people.append(("Never", "Team · A", None, True, None))
     p = spark.createDataFrame(people, "pseudonym string, team string, email string, active boolean, token string")
     r = spark.createDataFrame(responses, "id bigint, submitted_at timestamp_ntz, pseudonym string, team string, mood int, workload string, communication int")
-    from pulseboard.functions import pseudonymize
+    r = r.withColumn("anon_token", pseudonymize("pseudonym", "team")).drop("pseudonym")
+    as_of = "2025-01-13 00:00:00"
+    model = disengagement_model(answer_histories(r, as_of), p, as_of)
+    assert model.train_rows > model.holdout_rows > 0
+    assert model.holdout_auc > 0.8 and model.holdout_auc > model.silence_auc
+    scores = {s["pseudonym"]: s for s in model.scores.collect()}
+    assert len(scores) == 601 and scores["Never"]["risk_band"] == "stopped"
 
-    r = r.select("id", "submitted_at", pseudonymize("pseudonym", "team").alias("anon_token"), "team", "mood", "workload", "communication")
-    model = disengagement_model(participant_features(p, r, "2025-01-01 00:00:00"))
-    assert model.holdout_rows > 0 and model.holdout_auc > 0.9
-    assert model.scores.count() == 400
+
+def test_histories_look_back_from_the_cut_and_label_after_it(spark):
+    days = [dt.datetime(2024, 11, 4), dt.datetime(2024, 11, 11), dt.datetime(2025, 1, 8)]
+    rows = [(i, day, "a", "T", 2 + i, "passt", 3) for i, day in enumerate(days)] + [(9, days[0], "b", "T", 3, "passt", 3)]
+    got = {(r["anon_token"], str(r["cut"])): r for r in answer_histories(spark.createDataFrame(rows, SCHEMAS["responses"]), "2025-01-13").collect()}
+    assert set(got) == {(who, cut) for who in "ab" for cut in ("2024-11-18", "2025-01-13")}
+    then, now = got["a", "2024-11-18"], got["a", "2025-01-13"]
+    assert (then["weeks_answered"], then["tenure_weeks"], then["weeks_since_last"], then["mood_mean"], then["stopped"]) == (2, 2, 1, 2.5, 0)
+    assert (now["weeks_answered"], now["weeks_since_last"], now["recent_weeks"], now["stopped"]) == (3, 1, 1, None)
+    assert got["b", "2024-11-18"]["stopped"] == 1

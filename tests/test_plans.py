@@ -71,3 +71,21 @@ def test_top_k_per_team_is_limited_before_the_shuffle(spark, sf0001):
 def test_dimension_join_is_broadcast(spark, sf0001):
     text = plan(analytics.enrich_responses(spark, sf0001))
     assert "BroadcastHashJoin" in text
+
+
+@pytest.mark.parametrize("name", [
+    "collapse_small_teams", "mood_heatmap", "team_trends", "early_warning", "response_rate",
+    "org_dashboard_summary", "company_weekly_metrics", "approx_mood_quantiles",
+])
+def test_responses_are_aggregated_before_any_join(spark, sf0001, name):
+    lines = getattr(analytics, name)(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    depth = [len(re.match(r"[\s:+-]*", line).group()) for line in lines]
+    scans = [i for i, line in enumerate(lines) if "Relation" in line and "workload#" in line]
+    assert scans
+    for at in scans:
+        above, level = [], depth[at]
+        for i in range(at, -1, -1):
+            if depth[i] < level:
+                above.append(lines[i][depth[i]:].split()[0])
+                level = depth[i]
+        assert next(node for node in above if node in ("Join", "Aggregate")) == "Aggregate"

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pulseboard.operators.directory import viewer_scopes
+from pyspark.sql import functions as F
+
+from pulseboard.functions.calendar import in_weeks
+from pulseboard.operators.directory import company_team_choices, viewer_scopes
 from pulseboard.operators.maintenance import backfill_tokens, upsert_teams
-from pulseboard.plans import changes
+from pulseboard.plans import analytics, changes
 from pulseboard.sources import Tables
 from pulseboard.sources.schemas import SCHEMAS
-from pulseboard.sources.storage import write_by_week
+from pulseboard.sources.storage import runs_of, write_by_week
 from pulseboard.streaming import ingest
 
 
@@ -64,3 +67,41 @@ def test_scopes_have_one_row_per_admin(spark):
     responses = spark.createDataFrame([(1, None, None, "T", 3, None, 3), (2, None, None, "Demo-Team", 3, None, 3)], SCHEMAS["responses"])
     got = sorted(viewer_scopes(viewers, people, responses).collect(), key=str)
     assert [tuple(r) for r in got] == [(1, "all", None), (2, "team", "Demo-Team"), (2, "team", "T"), (3, "team", "Demo-Team")]
+
+
+def test_jobs_read_what_earlier_runs_wrote(spark, out_dir):
+    # Made-up sign-up, approval and check-in of one person.
+    at = dt.datetime(2025, 1, 6, 9)
+    batches = {
+        "signups": [(7, at, "Anna", "anna@firm.de", "Anna", ["Firm · Core"], True)],
+        "approvals": [(1, None)],
+        "submissions": [(70, at, at, "key", 4, "passt", 5)],
+    }
+    base, runs = f"{out_dir}/tables", f"{out_dir}/runs"
+    for name, schema in SCHEMAS.items():
+        spark.createDataFrame(batches.get(name, []), schema).write.parquet(f"{base}/{name}.parquet")
+
+    def stored():
+        return [base, *runs_of(spark, runs)]
+
+    assert changes.register_signups(spark, stored(), runs).count() == 1
+    changes.approve_registrations(spark, stored(), runs, new_token=F.lit("key"))
+    assert changes.ingest_checkins(spark, stored(), runs).count() == 1
+    assert [(r.team, r.mood_avg) for r in analytics.team_kpis(spark, stored()).collect()] == [("Firm · Core", 4.0)]
+    assert changes.ingest_checkins(spark, stored(), runs).count() == 0
+    assert changes.register_signups(spark, stored(), runs).count() == 0
+
+
+def test_positions_count_within_each_company(spark):
+    day = dt.datetime(2024, 1, 1)
+    teams = spark.createDataFrame([("B · 2", "B", day), ("A · 1", None, day), ("B · 1", "B", day), ("alone", None, day)], SCHEMAS["teams"])
+    got = sorted(tuple(r) for r in company_team_choices(teams).collect())
+    assert got == [("A", "A · 1", 1), ("B", "B · 1", 1), ("B", "B · 2", 2)]
+
+
+def test_only_the_named_weeks_are_read(spark):
+    rows = [(i, day, "a", "T", 3, "passt", 3) for i, day in enumerate([dt.datetime(2024, 1, 7, 23), dt.datetime(2024, 1, 8), dt.datetime(2024, 1, 21, 23), dt.datetime(2024, 1, 22), dt.datetime(2025, 1, 6), None])]
+    responses = spark.createDataFrame(rows, SCHEMAS["responses"])
+    weeks = [dt.date(2024, 1, 8), dt.date(2024, 1, 15), dt.date(2025, 1, 6)]
+    assert sorted(r.id for r in in_weeks(responses, weeks).collect()) == [1, 2, 4]
+    assert in_weeks(responses, []).count() == 0
