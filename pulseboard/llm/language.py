@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,10 +23,10 @@ from pyspark.sql import functions as F
 
 from pulseboard.sources.storage import new_run_dir, write_snapshot
 
-#: Labelled texts that the letter model is fitted on: a random choice of at most this many.
+#: Labelled texts of each language that the letter model is fitted on: all, or a random choice of about this many.
 SAMPLE_ROWS = 8000
-#: A language needs this part of the sample to be learned.
-LEAST_SHARE = 0.01
+#: A language needs this many labelled texts to be learned, however large the others are.
+LEAST_TEXTS = 5
 BUCKETS = 1 << 16
 #: Neighbouring trigrams share letters, so they count as this much independent evidence.
 EVIDENCE = 1 / 3
@@ -55,11 +55,12 @@ def _trigrams(text: str) -> Iterator[np.ndarray]:
 def fit_letter_model(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> LetterModel:
     """Count trigrams per language in a random choice of ``labelled`` (``id, text, language``).
 
-    Rows without a text or language are passed over. The choice depends on the
-    ids only, so the same table always gives the same model.
+    Each language has its own choice of about ``sample_rows`` texts, so a rare one
+    is learned from all it has. Rows without a text or language are passed over.
+    The choice depends on ids and texts only, so the same table always gives the
+    same model.
     """
-    rows = labelled.where("text is not null and language is not null").select(F.xxhash64("id").alias("turn"), "text", "language")
-    last = rows.select("turn").orderBy("turn").limit(sample_rows).agg(F.max("turn")).first()[0]
+    rows = labelled.where("text is not null and language is not null").select("id", "text", "language")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, np.ndarray] = {}
@@ -72,10 +73,13 @@ def fit_letter_model(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Let
             seen = np.flatnonzero(total)
             yield pa.RecordBatch.from_arrays([pa.array([language] * len(seen), pa.string()), pa.array(seen), pa.array(total[seen])], ["language", "bucket", "n"])
 
-    sample = rows.where(F.col("turn") <= last)
-    texts = {row.language: row.n for row in sample.groupBy("language").agg(F.count("*").alias("n")).collect()}
-    languages = sorted(name for name, n in texts.items() if n >= LEAST_SHARE * sum(texts.values()))
-    counted = sample.where(F.col("language").isin(languages)).select("text", "language").mapInArrow(count, "language string, bucket long, n long")
+    texts = {row.language: row.n for row in rows.groupBy("language").agg(F.count("*").alias("n")).where(F.col("n") >= LEAST_TEXTS).collect()}
+    languages = sorted(texts)
+    # The part of all hash values that chooses enough texts of the language; NULL for languages that are not learned.
+    parts = F.get(F.array(*[F.lit(min(sample_rows / texts[name], 1.0)) for name in languages]), F.array_position(F.array(*map(F.lit, languages)), F.col("language")).cast("int") - 1)
+    turn = F.pmod(F.xxhash64("id", "text"), F.lit(1 << 32)) / float(1 << 32)
+    sample = rows.where(turn < parts) if languages else rows.limit(0)
+    counted = sample.select("text", "language").mapInArrow(count, "language string, bucket long, n long")
     table = counted.groupBy("language", "bucket").agg(F.sum("n").alias("n")).toArrow()  # languages x buckets rows at most
     counts = np.full((len(languages) + 1, BUCKETS), 0.5)
     at = np.array([languages.index(name) for name in table["language"].to_pylist()], dtype=np.int64)
@@ -104,33 +108,39 @@ def _text_evidence(rows: DataFrame, model: LetterModel) -> DataFrame:
     return rows.mapInArrow(judge, f"{schema}, likelihood array<double>")
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _sum(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda a, b: a + b)
+
+
 def _softmax(scores: Column) -> Column:
-    shifted = F.transform(scores, lambda x: F.exp(x - F.array_max(scores)))
-    return F.transform(shifted, lambda x: x / F.aggregate(shifted, F.lit(0.0), lambda a, b: a + b))
+    shifted = _once(scores, lambda s: _once(F.array_max(s), lambda top: F.transform(s, lambda x: F.exp(x - top))))
+    return _once(shifted, lambda s: _once(_sum(s), lambda total: F.transform(s, lambda x: x / total)))
 
 
-def _smoothed(own: list[Column], above: list[Column]) -> list[Column]:
-    total = sum(own, F.lit(PRIOR_TEXTS))
-    return [(x + PRIOR_TEXTS * y) / total for x, y in zip(own, above)]
+def _smoothed(own: Column, above: Column) -> Column:
+    return _once(own, lambda n: _once(_sum(n) + PRIOR_TEXTS, lambda total: F.zip_with(n, above, lambda x, y: (x + PRIOR_TEXTS * y) / total)))
 
 
 def _host_priors(judged: DataFrame, classes: int) -> DataFrame:
-    """``of_host, n_1.., above_1..``: beliefs summed over each host's texts, and the smoothed prior of the levels above."""
-    n, p = [f"n_{i}" for i in range(classes)], [f"above_{i}" for i in range(classes)]
-    sums = [F.sum(c).alias(c) for c in n]
-    hosts = judged.groupBy("host", "site", "suffix").agg(*[F.sum(F.get("belief", F.lit(i))).alias(c) for i, c in enumerate(n)])
+    """``of_host, n, above``: beliefs summed over each host's texts, and the smoothed prior of the levels above, by class."""
+    names = [f"n_{i}" for i in range(classes)]
+    sums = [F.sum(c).alias(c) for c in names]
+    hosts = judged.groupBy("host", "site", "suffix").agg(*[F.sum(F.coalesce(F.get("belief", F.lit(i)), F.lit(0.0))).alias(c) for i, c in enumerate(names)])
     hosts = write_snapshot(hosts, new_run_dir(judged.sparkSession, "host_languages"))
-    total = hosts.agg(*sums).first()
-    level = [F.lit((total[c] or 0.0) + 1.0) / (sum(total[c] or 0.0 for c in n) + classes) for c in n]
-    priors = hosts
+    total = [(n or 0.0) + 1.0 for n in hosts.agg(*sums).first()]
+    above = F.array(*[F.lit(n / sum(total)) for n in total])
+    priors = hosts.select("host", "site", "suffix", F.array(*names).alias("n"))
     for column in ("suffix", "site"):
-        of_level = hosts.groupBy(F.col(column).alias("_level")).agg(*[F.sum(c).alias(f"_{c}") for c in n])
+        of_level = hosts.groupBy(F.col(column).alias("_level")).agg(*sums).select("_level", F.array(*names).alias("_n"))
         priors = priors.join(of_level, F.col(column) == F.col("_level"))
-        smoothed = _smoothed([F.col(f"_{c}") for c in n], level)
-        kept = [c for c in ("host", "site", "suffix", *n)]
-        priors = priors.select(*kept, *[x.alias(c) for c, x in zip(p, smoothed)])
-        level = [F.col(c) for c in p]
-    return write_snapshot(priors.select(F.col("host").alias("of_host"), *n, *p), new_run_dir(judged.sparkSession, "host_priors"))
+        priors = priors.select("host", "site", "suffix", "n", _smoothed(F.col("_n"), above).alias("above"))
+        above = F.col("above")
+    return write_snapshot(priors.select(F.col("host").alias("of_host"), "n", "above"), new_run_dir(judged.sparkSession, "host_priors"))
 
 
 def identify_languages(texts: DataFrame, model: LetterModel) -> DataFrame:
@@ -159,12 +169,13 @@ def identify_languages(texts: DataFrame, model: LetterModel) -> DataFrame:
         for row in judged.groupBy("declared").agg(F.array(*[F.sum(F.get("belief", F.lit(i))) for i in range(classes)]).alias("n")).collect()
     }
     counts = np.array([[(x or 0.0) + 1.0 for x in told.get(d, [0.0] * classes)] for d in range(-1, classes)])
-    tables = F.array(*[F.array(*map(F.lit, row)) for row in np.log(counts / counts.sum(axis=0)).tolist()])
-    own = [F.col(f"n_{i}") - F.coalesce(F.get("belief", F.lit(i)), F.lit(0.0)) for i in range(classes)]
-    priors = _smoothed([F.greatest(x, F.lit(0.0)) for x in own], [F.col(f"above_{i}") for i in range(classes)])
-    said = F.get(tables, F.col("declared") + 1)
+    # One constant, read from text, as a table of literals would be slow to plan.
+    table = F.split(F.lit(" ".join(map(repr, np.log(counts / counts.sum(axis=0)).ravel().tolist()))), " ").cast("array<double>")
+    said = F.slice(table, (F.col("declared") + 1) * classes + 1, classes)
     joined = judged.join(_host_priors(judged, classes), F.col("host") == F.col("of_host"))
-    scores = F.array(*[F.get("likelihood", F.lit(i)) + F.get(said, F.lit(i)) + F.log(prior) for i, prior in enumerate(priors)])
+    others_n = F.zip_with("n", "belief", lambda n, own: F.greatest(n - own, F.lit(0.0)))
+    evidence = F.zip_with("likelihood", said, lambda a, b: a + b)
+    scores = F.zip_with(evidence, _smoothed(others_n, F.col("above")), lambda a, prior: a + F.log(prior))
     scored = joined.select(*others, F.when(F.col("likelihood").isNotNull(), _softmax(scores)).alias("_chance"))
     best = F.array_max("_chance")
     place = F.array_position("_chance", best)

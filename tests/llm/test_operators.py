@@ -256,3 +256,16 @@ def test_languages_of_held_out_texts(spark, sf001, nothing):
     assert (row.declared, row.host, row.site, row.suffix) == ("de-AT", "a.example.de", "example.de", "de")
     assert language.identify_languages(language.page_texts(page), model).first().language == "de"
     assert language.keep_identified(nothing, language.letter_model_of(nothing)).count() == 0
+
+
+def test_rare_languages_are_learned(spark):
+    rng = random.Random(9)
+    common, rare = "the of and that with from this have", "się nie jest który przez został także między"
+    text = lambda words: " ".join(rng.choice(words.split()) for _ in range(60))
+    rows = [(i, text(common), "en", "s") for i in range(1990)] + [(i, text(rare), "pl", "s") for i in range(1990, 2000)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    model = language.fit_letter_model(documents.selectExpr("doc_id as id", "text", "lang as language"), sample_rows=100)
+    assert model.languages == ["en", "pl"]
+    found = language.identify_languages(language.document_texts(documents), model)
+    assert {r.doc_id for r in found.where("language = 'pl'").collect()} == set(range(1990, 2000))
+    assert language.keep_identified(documents, model).count() == 2000
