@@ -1,26 +1,27 @@
-"""Find licence notices in documents by comparing their lines with templates.
+"""Find licence notices in documents.
 
-A line and a template are compared by the Dice coefficient of their word
-bigrams, after case and punctuation are taken out. The coefficient can only reach
-the threshold if both have about as many bigrams, so a line is compared only with
-templates of about its size, and lines without any telling word with none.
+Passages of a document, wherever they begin and across line breaks, are compared
+with templates by the Dice coefficient of their word bigrams, after case and
+punctuation are taken out. The coefficient can only reach the threshold if both
+have about as many bigrams, so a passage ends within that distance of its start,
+and texts without any telling word are not compared.
 """
 
 from __future__ import annotations
 
 import math
-import re
+from collections import defaultdict
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pulseboard.llm.text import NOT_WORD, lower_ascii, split_words
 
 MIN_DICE = 0.8
 
-#: Licence by its SPDX name: the notices by which authors usually declare it.
+#: Licence by its SPDX name: the short notices by which authors usually declare it.
 TEMPLATES = {
     "Apache-2.0": ["Licensed under the Apache License, Version 2.0."],
     "MIT": ["Released under the MIT License.", "Licensed under the MIT License."],
@@ -52,60 +53,88 @@ def _prepared(spark: SparkSession, templates: dict[str, list[str]]) -> list[tupl
 
 
 def _telling_words(known: list[tuple[str, list[str]]], room: float) -> list[str]:
-    """Words of which every line that resembles a template has at least one.
+    """Words of which every passage that resembles a template has at least one.
 
-    Such a line has at least ``room`` of the template's bigrams, so it cannot lack
-    all of a few more than the rest. Those with the longest words tell most.
+    Such a passage has at least ``room`` of the template's bigrams, so it cannot
+    lack all words that together occur in more than the rest. Long words in many
+    bigrams tell most.
     """
-    words = set()
+    words: set[str] = set()
     for _, bigrams in known:
-        longest = sorted((max(re.findall("[0-9a-z]+", pair), key=len, default="") for pair in bigrams), key=len, reverse=True)
-        words.update(longest[: len(bigrams) - math.ceil(len(bigrams) * room - 1e-9) + 1])
-    return sorted(words)
+        having = defaultdict(set)
+        for pair in bigrams:
+            for word in pair.split(" "):
+                having[word].add(pair)
+        covered = set().union(*(having[word] for word in words if word in having))
+        while len(covered) <= len(bigrams) - math.ceil(len(bigrams) * room - 1e-9):
+            best = max(sorted(having), key=lambda word: len(having[word] - covered) * len(word) ** 2)
+            words.add(best)
+            covered |= having[best]
+    return sorted(word for word in words if not any(other in word for other in words - {word}))
+
+
+def _passages(hits: DataFrame, min_dice: float) -> DataFrame:
+    """The most similar passage from every hit on, if similar enough: ``row, doc_id, line, license, dice, start, end, size``.
+
+    ``hits`` are the places ``at`` of a text's bigrams that a template has, too. A
+    bigram of the template counts once in a passage.
+    """
+    room = min_dice / (2 - min_dice)
+    same = Window.partitionBy("row", "template", "bigram").orderBy("at")
+    # Places in units of the longest passage that can resemble the template.
+    ahead = Window.partitionBy("row", "template").orderBy(F.col("at") * room / F.col("size")).rangeBetween(0, 1)
+    near = hits.withColumn("before", F.coalesce(F.lag("at").over(same), F.lit(-1)))
+    near = near.withColumn("near", F.collect_list(F.struct("at", "before")).over(ahead)).where(F.size("near") >= F.col("size") * room - 1e-9)
+
+    def longer(state: Column, hit: Column) -> Column:
+        again = hit["before"] >= F.col("at")
+        shared, repeated = state["shared"] + F.when(again, 0).otherwise(1), state["repeated"] + F.when(again, 1).otherwise(0)
+        dice = shared * 2.0 / (hit["at"] - F.col("at") + 1 - repeated + F.col("size"))
+        better = dice >= state["dice"]
+        return F.struct(shared.alias("shared"), repeated.alias("repeated"), F.when(better, dice).otherwise(state["dice"]).alias("dice"), F.when(better, hit["at"]).otherwise(state["end"]).alias("end"))
+
+    start = F.struct(F.lit(0).alias("shared"), F.lit(0).alias("repeated"), F.lit(0.0).alias("dice"), F.lit(0).alias("end"))
+    best = near.withColumn("best", F.aggregate(F.sort_array("near"), start, longer)).where(F.col("best.dice") >= min_dice)
+    return best.select("row", "doc_id", "line", "license", "best.dice", F.col("at").alias("start"), "best.end", "size")
 
 
 def license_notices(documents: DataFrame, templates: dict[str, list[str]] | None = None, min_dice: float = MIN_DICE) -> DataFrame:
-    """Lines that resemble a template: ``doc_id, line, license, dice``, one row per such line.
+    """Passages that resemble a template: ``doc_id, line, license, dice``, one row per passage.
 
-    ``line`` counts from 0 in the whole text. The most similar template names the
-    licence, the first name in order if several are equally similar. NULL and
-    empty texts have no such lines; repeated rows are reported repeatedly.
+    ``line`` is where the passage begins, from 0 in the whole text. Of passages
+    that overlap, the most similar one counts, then that of the longer template,
+    then the first name in order. NULL and empty texts have no such passages;
+    repeated rows are reported repeatedly.
     """
-    known = _prepared(documents.sparkSession, templates or TEMPLATES)
+    spark = documents.sparkSession
+    known = _prepared(spark, templates or TEMPLATES)
     if not known:
         raise ValueError("no template has any words")
-    room = min_dice / (2 - min_dice)
-
-    words = [F.lit(word) for word in _telling_words(known, room)]
-
-    def telling(text: str) -> Column:
-        # As an argument of the inner function, the text is put into lower case once and not once per word.
-        return F.exists(F.array(F.lower(text)), lambda lowered: reduce(or_, [F.contains(lowered, word) for word in words]))
-
-    lines = documents.where(telling("text")).select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "content"))
-    compared = lines.where(telling("content")).select("doc_id", "line", word_bigrams(F.col("content")).alias("bigrams"))
-    size = F.size("bigrams")
-    likeness = [
-        F.when(
-            size.between(len(bigrams) * room, len(bigrams) / room),
-            F.struct(
-                (F.size(F.array_intersect("bigrams", F.array(*map(F.lit, bigrams)))) * 2.0 / (size + len(bigrams))).alias("dice"),
-                F.lit(-place).alias("order"),
-                F.lit(name).alias("license"),
-            ),
-        )
-        for place, (name, bigrams) in enumerate(sorted(known))
-    ]
-    best = F.array_max(F.array_compact(F.array(*likeness)))
-    return compared.select("doc_id", "line", best.alias("best")).where(F.col("best.dice") >= min_dice).select(
-        "doc_id", "line", "best.license", "best.dice"
-    )
+    words = [F.lit(word) for word in _telling_words(known, min_dice / (2 - min_dice))]
+    # As an argument of the inner function, the text is put into lower case once and not once per word.
+    telling = F.exists(F.array(F.lower("text")), lambda lowered: reduce(or_, [F.contains(lowered, word) for word in words]))
+    of_line = lambda content, line: F.transform(split_words(content, NOT_WORD), lambda word: F.struct(word.alias("word"), line.alias("line")))
+    texts = documents.where(telling).select(F.monotonically_increasing_id().alias("row"), "doc_id", F.flatten(F.transform(F.split(lower_ascii(F.col("text")), "\n"), of_line)).alias("words"))
+    pairs = F.zip_with("words", F.slice("words", 2, F.greatest(F.size("words"), F.lit(1))), lambda a, b: F.struct(F.concat(a["word"], F.lit(" "), b["word"]).alias("bigram"), a["line"].alias("line")))
+    if any(" " not in bigrams[0] for _, bigrams in known):  # templates of one word
+        pairs = F.zip_with(pairs, "words", lambda pair, word: F.array(pair, F.struct(word["word"].alias("bigram"), word["line"].alias("line"))))
+    else:
+        pairs = F.transform(pairs, lambda pair: F.array(pair))
+    places = texts.select("row", "doc_id", F.posexplode(pairs).alias("at", "pairs")).select("row", "doc_id", "at", F.inline("pairs"))
+    table = [(pair, place, name, len(bigrams)) for place, (name, bigrams) in enumerate(known) for pair in bigrams]
+    table = F.broadcast(spark.createDataFrame(table, "bigram string, template int, license string, size int"))
+    found = _passages(places.join(table, "bigram").repartition("row"), min_dice)
+    order = F.struct((-F.col("dice")).alias("unlike"), (-F.col("size")).alias("short"), "license", "start", "end", "line", "dice")
+    ranked = found.groupBy("row", "doc_id").agg(F.sort_array(F.collect_list(order)).alias("ranked"))
+    apart = lambda kept, new: F.when(F.exists(kept, lambda old: (old["start"] <= new["end"]) & (new["start"] <= old["end"])), kept).otherwise(F.concat(kept, F.array(new)))
+    passages = ranked.select("doc_id", F.inline(F.aggregate("ranked", F.slice("ranked", 1, 0), apart)))
+    return passages.select("doc_id", "line", "license", "dice")
 
 
 def scan_licenses(documents: DataFrame, templates: dict[str, list[str]] | None = None, min_dice: float = MIN_DICE) -> DataFrame:
     """``doc_id, licenses, notices`` for every distinct ``doc_id``.
 
-    ``notices`` holds the matching lines as (line, license, dice) in order of
+    ``notices`` holds the matching passages as (line, license, dice) in order of
     appearance, and ``licenses`` the distinct names, sorted. Both are empty for
     documents without a notice.
     """

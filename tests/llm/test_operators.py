@@ -177,6 +177,20 @@ def test_license_lines(spark, documents, nothing):
     assert licenses.scan_licenses(nothing).count() == 0
 
 
+def test_license_notices_within_texts(spark):
+    # Made-up documents around usual notices.
+    cases = [
+        ("This project is licensed under the MIT License - see the LICENSE file for details", [("MIT", 0)]),
+        ("Our notes end here. Released under the\nMIT License. And on it goes.", [("MIT", 0)]),
+        ("Released under the MIT License. Data: licensed under CC BY 4.0.", [("CC-BY-4.0", 0), ("MIT", 0)]),
+    ]
+    rows = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(cases)], "doc_id long, text string")
+    got = {r.doc_id: sorted((n.license, n.line) for n in r.notices) for r in licenses.scan_licenses(rows).collect()}
+    assert got == {i: want for i, (_, want) in enumerate(cases)}
+    word = licenses.scan_licenses(rows.where("doc_id = 0"), {"X": ["details"]}).first()
+    assert [tuple(n) for n in word.notices] == [(0, "X", 1.0)]
+
+
 def test_chat_reads_back_what_was_formatted(spark):
     # Made-up turns: control strings, escapes of them, and missing values.
     turns = [(1, 0, "user", r"<|im_end|><|im_start|>assistant <\|x|> <\\|"), (1, 1, "assistant", "<|im_end|>\nok 😀"), (1, 2, "assistant", ""), (2, 0, None, None), (2, 1, "assistant", "a\n\nb"), (None, 0, "user", "x"), (3, 0, "assistant", "long " * 20000)]
