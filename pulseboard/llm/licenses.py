@@ -1,10 +1,11 @@
-"""Find licence notices in documents.
+"""Find licence notices, file headers and licence texts in documents.
 
 Passages of a document, wherever they begin and across line breaks, are compared
 with templates by the Dice coefficient of their word bigrams, after case and
 punctuation are taken out. The coefficient can only reach the threshold if both
 have about as many bigrams, so a passage ends within that distance of its start,
-and texts without any telling word are not compared.
+and texts without any telling word are not compared. SPDX lines are read as they
+are, whichever licence they name.
 """
 
 from __future__ import annotations
@@ -17,12 +18,13 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pulseboard.llm.license_texts import TEXTS
 from pulseboard.llm.text import NOT_WORD, lower_ascii, split_words
 
 MIN_DICE = 0.8
 
 #: Licence by its SPDX name: the short notices by which authors usually declare it.
-TEMPLATES = {
+NOTICES = {
     "Apache-2.0": ["Licensed under the Apache License, Version 2.0."],
     "MIT": ["Released under the MIT License.", "Licensed under the MIT License."],
     "BSD-3-Clause": ["Released under the BSD 3-Clause License.", "Licensed under the 3-Clause BSD License."],
@@ -37,6 +39,8 @@ TEMPLATES = {
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
     "CC-BY-ND-4.0": ["Licensed under CC BY-ND 4.0."],
 }
+TEMPLATES = {name: NOTICES.get(name, []) + TEXTS.get(name, []) for name in NOTICES | TEXTS}
+SPDX = "spdx-license-identifier:"
 
 
 def word_bigrams(text: Column) -> Column:
@@ -98,8 +102,16 @@ def _passages(hits: DataFrame, min_dice: float) -> DataFrame:
     return best.select("row", "doc_id", "line", "license", "best.dice", F.col("at").alias("start"), "best.end", "size")
 
 
+def _spdx_lines(documents: DataFrame) -> DataFrame:
+    """``doc_id, line, license, dice`` of every licence that an SPDX line names; exceptions after WITH are not licences."""
+    lines = documents.where(F.contains(F.lower("text"), F.lit(SPDX))).select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "content"))
+    named = F.regexp_extract("content", rf"(?i){SPDX}[ \t]*((?:[(]\s*)*[a-z0-9.+-]+(?:[ )]+(?:and|or|with)[ (]+[a-z0-9.+-]+)*)", 1)
+    names = F.regexp_extract_all(F.regexp_replace(named, r"(?i)\bwith +[a-z0-9.+-]+|\b(?:and|or)\b(?= )", " "), F.lit("[A-Za-z0-9.+-]+"), F.lit(0))
+    return lines.select("doc_id", "line", F.explode(names).alias("license"), F.lit(1.0).alias("dice"))
+
+
 def license_notices(documents: DataFrame, templates: dict[str, list[str]] | None = None, min_dice: float = MIN_DICE) -> DataFrame:
-    """Passages that resemble a template: ``doc_id, line, license, dice``, one row per passage.
+    """Passages that resemble a template, and SPDX lines: ``doc_id, line, license, dice``, one row per passage.
 
     ``line`` is where the passage begins, from 0 in the whole text. Of passages
     that overlap, the most similar one counts, then that of the longer template,
@@ -128,7 +140,7 @@ def license_notices(documents: DataFrame, templates: dict[str, list[str]] | None
     ranked = found.groupBy("row", "doc_id").agg(F.sort_array(F.collect_list(order)).alias("ranked"))
     apart = lambda kept, new: F.when(F.exists(kept, lambda old: (old["start"] <= new["end"]) & (new["start"] <= old["end"])), kept).otherwise(F.concat(kept, F.array(new)))
     passages = ranked.select("doc_id", F.inline(F.aggregate("ranked", F.slice("ranked", 1, 0), apart)))
-    return passages.select("doc_id", "line", "license", "dice")
+    return passages.select("doc_id", "line", "license", "dice").union(_spdx_lines(documents))
 
 
 def scan_licenses(documents: DataFrame, templates: dict[str, list[str]] | None = None, min_dice: float = MIN_DICE) -> DataFrame:

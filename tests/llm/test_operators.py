@@ -13,7 +13,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from pulseboard.llm import chat, decontamination, language, licenses, mixing, neighbours, passages, scoring, sharding, simhash
+from pulseboard.llm import chat, decontamination, language, license_texts, licenses, mixing, neighbours, passages, scoring, sharding, simhash
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, item_id string"
 WORDS = [a + b for a in "ka lo mi nu re sa te vo".split() for b in "ba de fi go hu ja".split()]
@@ -191,6 +191,22 @@ def test_license_notices_within_texts(spark):
     assert [tuple(n) for n in word.notices] == [(0, "X", 1.0)]
 
 
+def test_license_texts_headers_and_spdx_lines(spark):
+    mit, bsd = license_texts.TEXTS["MIT"][0], license_texts.TEXTS["BSD-3-Clause"][0]
+    # Made-up documents around standard licence texts.
+    cases = [
+        ("MIT License\n\nCopyright (c) A. Nobody\n\n" + mit.replace(", ", ",\n"), [("MIT", 4)]),
+        ("Some words first.\n" + bsd, [("BSD-3-Clause", 1)]),
+        ("It is free software; you can redistribute it and/or modify\nit under the terms of the GNU General Public License as published by\nthe Free Software Foundation; either version 2 of the License, or\n(at your option) any later version.", [("GPL-2.0", 0)]),
+        ("# x\n# SPDX-License-Identifier: Apache-2.0\n", [("Apache-2.0", 1)]),
+        ("/* SPDX-License-Identifier: (GPL-2.0-only WITH Linux-syscall-note) OR Zlib */", [("GPL-2.0-only", 0), ("Zlib", 0)]),
+        ("The software is sold under a license without warranty of any kind.", []),
+    ]
+    rows = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(cases)], "doc_id long, text string")
+    got = {r.doc_id: sorted((n.license, n.line) for n in r.notices) for r in licenses.scan_licenses(rows).collect()}
+    assert got == {i: want for i, (_, want) in enumerate(cases)}
+
+
 def test_chat_reads_back_what_was_formatted(spark):
     # Made-up turns: control strings, escapes of them, and missing values.
     turns = [(1, 0, "user", r"<|im_end|><|im_start|>assistant <\|x|> <\\|"), (1, 1, "assistant", "<|im_end|>\nok 😀"), (1, 2, "assistant", ""), (2, 0, None, None), (2, 1, "assistant", "a\n\nb"), (None, 0, "user", "x"), (3, 0, "assistant", "long " * 20000)]
