@@ -2,11 +2,12 @@
 
 The probability of a word is that of its class after the class of the word
 before, times that of the word within its class. Classes are found by exchange:
-words move, pass by pass, to the class that makes the corpus most likely. Frequent
-words move by themselves, rare ones together with all that share their last two
-bytes, so every word has a class and the number of movable units stays bounded.
+words move, pass by pass, to the class that makes the corpus most likely. First
+frequent words move by themselves and rare ones together with all that share
+their last two bytes. Then every rare word moves by its own neighbours. Only
+words not seen in training keep the class of their last two bytes.
 
-Counts of frequent words go to every task; those of rare words are joined.
+Counts of frequent words go to every task; counts and classes of rare words are joined.
 """
 
 from __future__ import annotations
@@ -18,15 +19,14 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pulseboard.sources.storage import new_run_dir, write_snapshot
 
 CLASSES = 32
 PASSES = 8
-#: Frequent words whose counts every task gets, and how many of them are units of their own.
-KNOWN_WORDS = 200_000
+#: Frequent words whose counts every task gets, and which are units of their own from the start.
 OWN_UNITS = 4096
 UNITS = 1 + OWN_UNITS + (1 << 16)
 HASH_SEED = 42
@@ -47,9 +47,8 @@ class Vocabulary:
 
 @dataclass
 class ClassModel:
-    """Class of each unit, log10 of transitions by (class before, class), and log10 of each class's emission total."""
+    """Log10 of transitions by (class before, class), and log10 of each class's emission total."""
 
-    class_of: np.ndarray
     transitions: np.ndarray
     totals: np.ndarray
 
@@ -80,7 +79,7 @@ def count_words(texts: DataFrame) -> Vocabulary:
     words = write_snapshot(words, new_run_dir(texts.sparkSession, "word_counts"))
     n_texts, totals = texts.count(), words.agg(F.count("*").alias("words"), F.sum("n").alias("n")).first()
     running = F.sum("words").over(Window.orderBy(F.desc("n")))
-    enough = words.groupBy("n").agg(F.count("*").alias("words")).select("n", running.alias("words")).where(F.col("words") <= KNOWN_WORDS)
+    enough = words.groupBy("n").agg(F.count("*").alias("words")).select("n", running.alias("words")).where(F.col("words") <= OWN_UNITS)
     least = enough.agg(F.min("n")).first()[0]
     known = sorted(((row.n, bytes(row.word)) for row in words.where(F.col("n") >= least).collect()), reverse=True) if least else []
     return Vocabulary(words, [w for _, w in known], np.array([n for n, _ in known], dtype=np.int64), n_texts, (totals.n or 0) + n_texts, totals.words + 1)
@@ -103,9 +102,8 @@ def _encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
                 words = split_text(text.as_py())
                 found = np.array([places.get(word, -1) for word in words], dtype=np.int64)
                 text_units = np.append(found + 1, 0).astype(np.int32)
-                alone = np.flatnonzero((found < 0) | (found >= OWN_UNITS))
-                text_units[alone] = [1 + OWN_UNITS + int.from_bytes(words[i][-2:]) for i in alone.tolist()]
                 missing = np.flatnonzero(found < 0).tolist()
+                text_units[missing] = [1 + OWN_UNITS + int.from_bytes(words[i][-2:]) for i in missing]
                 units.append(text_units)
                 rare.append(np.array([xxhash.xxh64_intdigest(words[i], HASH_SEED) for i in missing], dtype=np.uint64).view(np.int64))
                 n_known.append(len(words) - len(missing) + (n_texts > 0))
@@ -142,12 +140,17 @@ def _neighbour_classes(encoded: DataFrame, class_of: np.ndarray) -> tuple[np.nda
     return table[:, :CLASSES], table[:, CLASSES:]
 
 
-def _exchange(before: np.ndarray, after: np.ndarray, class_of: np.ndarray, turn: int) -> np.ndarray:
-    """Move every second unit to the class that makes its neighbours and itself most likely; ends keep class 0."""
+def _chances(after: np.ndarray, class_of: np.ndarray) -> np.ndarray:
+    """How much more likely than by chance each class comes after each class, as a logarithm."""
     pairs = np.zeros((CLASSES, CLASSES))
     np.add.at(pairs, class_of, after)
     sizes = pairs.sum(axis=0) + 1.0
-    chances = np.log((pairs + 0.1) / (sizes[:, None] * sizes))
+    return np.log((pairs + 0.1) / (sizes[:, None] * sizes))
+
+
+def _exchange(before: np.ndarray, after: np.ndarray, class_of: np.ndarray, turn: int) -> np.ndarray:
+    """Move every second unit to the class that makes its neighbours and itself most likely; ends keep class 0."""
+    chances = _chances(after, class_of)
     gain = after @ chances.T + before @ chances
     gain[:, 0] = -np.inf
     moved = np.where(before.any(axis=1) & ((np.arange(UNITS) + turn) % 2 == 0), gain.argmax(axis=1), class_of)
@@ -155,47 +158,100 @@ def _exchange(before: np.ndarray, after: np.ndarray, class_of: np.ndarray, turn:
     return moved
 
 
-def fit_classes(encoded: DataFrame, vocabulary: Vocabulary) -> ClassModel:
-    """Exchange units between classes over all training texts, then count transitions and emissions."""
+def fit_units(encoded: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Exchange units between classes over all training texts: the class of each unit, and the chances of class pairs."""
     class_of = 1 + np.arange(UNITS) % (CLASSES - 1)
     class_of[0] = 0
     for turn in range(PASSES):
         class_of = _exchange(*_neighbour_classes(encoded, class_of), class_of, turn)
-    _, after = _neighbour_classes(encoded, class_of)
-    pairs = np.zeros((CLASSES, CLASSES))
-    np.add.at(pairs, class_of, after)
+    return class_of, _chances(_neighbour_classes(encoded, class_of)[1], class_of)
+
+
+def place_rare_words(encoded: DataFrame, class_of: np.ndarray, chances: np.ndarray) -> DataFrame:
+    """``word_hash, class`` of every rare word of the training texts: the class that suits its own neighbours best."""
+
+    def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            units = batch["units"].flatten().to_numpy()
+            classes = np.concatenate(([0], class_of[units]))
+            at = np.flatnonzero(units > OWN_UNITS)  # never the last one, which is an end
+            yield pa.RecordBatch.from_arrays([batch["rare"].flatten(), pa.array((classes[at] * CLASSES + classes[at + 2]).astype(np.int32))], ["word_hash", "between"])
+
+    def gain(k: int) -> Column:
+        values = (chances[:, k][:, None] + chances[k]).ravel().tolist()  # by class before and class after
+        return F.sum(F.get(F.split(F.lit(" ".join(map(repr, values))), " ").cast("array<double>"), F.col("between")))
+
+    found = encoded.select("units", "rare").mapInArrow(neighbours, "word_hash long, between int")
+    gains = found.groupBy("word_hash").agg(F.array(*[gain(k) for k in range(1, CLASSES)]).alias("gains"))
+    return gains.select("word_hash", F.array_position("gains", F.array_max("gains")).cast("int").alias("class"))
+
+
+def _with_classes(encoded: DataFrame, rare_words: DataFrame, class_of: np.ndarray) -> DataFrame:
+    """``row, doc_id, held_out, n_known, count_score, classes``, now with the counts of rare words (``word_hash, class, n``)."""
+    tokens = encoded.select(F.col("row").alias("of_row"), F.posexplode("rare").alias("place", "rare_word"))
+    tokens = tokens.join(rare_words, F.col("rare_word") == F.col("word_hash"))
+    tokens = tokens.groupBy("of_row").agg(
+        F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") + 1.0)).alias("rare_score"), F.collect_list(F.col("place") * CLASSES + F.col("class")).alias("placed")
+    )
+    kept = ["row", "doc_id", "held_out", "n_known", "count_score"]
+    joined = encoded.join(tokens, F.col("row") == F.col("of_row"), "left").select(
+        "row",
+        "doc_id",
+        "held_out",
+        (F.col("n_known") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
+        (F.col("count_score") + F.coalesce("rare_score", F.lit(0.0))).alias("count_score"),
+        "units",
+        F.size("rare").alias("n_places"),
+        F.coalesce("placed", F.array().cast("array<int>")).alias("placed"),
+    )
+
+    def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            units, placed = batch["units"].flatten().to_numpy(), batch["placed"].flatten().to_numpy()
+            places, sizes = batch["n_places"].to_numpy(), batch["units"].value_lengths().to_numpy()
+            classes = class_of[units].astype(np.int8)
+            first = np.repeat(np.cumsum(places) - places, batch["placed"].value_lengths().to_numpy())
+            classes[np.flatnonzero(units > OWN_UNITS)[first + placed // CLASSES]] = placed % CLASSES
+            lists = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(sizes))), pa.int32()), pa.array(classes))
+            yield pa.RecordBatch.from_arrays([*(batch[c] for c in kept), lists], [*kept, "classes"])
+
+    classed = joined.mapInArrow(classify, "row long, doc_id long, held_out boolean, n_known long, count_score double, classes array<tinyint>")
+    return write_snapshot(classed, new_run_dir(encoded.sparkSession, "classed_texts"))
+
+
+def count_classes(classed: DataFrame, words: np.ndarray) -> ClassModel:
+    """Transitions and emissions of the training texts; ``words`` is the number of distinct words by class."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(CLASSES * CLASSES, dtype=np.int64)
+        for batch in batches:
+            classes = np.concatenate(([0], batch["classes"].flatten().to_numpy())).astype(np.int64)
+            total += np.bincount(classes[:-1] * CLASSES + classes[1:], minlength=CLASSES * CLASSES)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(CLASSES * CLASSES)), pa.array(total)], ["pair", "n"])
+
+    pairs = np.zeros(CLASSES * CLASSES)
+    for row in classed.select("classes").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).collect():
+        pairs[row.pair] = row.n
+    pairs = pairs.reshape(CLASSES, CLASSES)
     tokens = pairs.sum(axis=0)
     shares = (tokens + 1) / (tokens + 1).sum()
-    transitions = np.log10((pairs + shares) / (pairs.sum(axis=1, keepdims=True) + 1))
-    # Distinct words by unit: each of the most frequent ones is its own, all others go by their last two bytes.
-    own = vocabulary.known[:OWN_UNITS]
-    ending = F.conv(F.hex(F.substring("word", -2, 2)), 16, 10).cast("int").alias("ending")
-    distinct = np.zeros(UNITS)
-    for row in vocabulary.words.groupBy(ending).count().collect():  # 65,536 rows at most
-        distinct[1 + OWN_UNITS + row.ending] = row["count"]
-    for place, word in enumerate(own):
-        distinct[1 + OWN_UNITS + int.from_bytes(word[-2:])] -= 1
-        distinct[1 + place] = 1
-    distinct[0] = 1
-    words = np.bincount(class_of, distinct, CLASSES)
-    return ClassModel(class_of, transitions, np.log10(tokens + words + 1))
-
-
-def _class_scores(encoded: DataFrame, model: ClassModel) -> DataFrame:
-    """``row, doc_id, held_out, n_tokens, n_known, count_score, class_score`` without the part that word counts add."""
+    return ClassModel(np.log10((pairs + shares) / (pairs.sum(axis=1, keepdims=True) + 1)), np.log10(tokens + words + 1))
+
+
+def _class_scores(classed: DataFrame, model: ClassModel) -> DataFrame:
+    """``row, doc_id, held_out, n_known, count_score, n_tokens, class_score`` without the part that word counts add."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                classes = model.class_of[batch["units"].flatten().to_numpy()]
+                classes = batch["classes"].flatten().to_numpy()
                 steps = model.transitions[np.concatenate(([0], classes[:-1])), classes] - model.totals[classes]
-                sizes = batch["units"].value_lengths().to_numpy().astype(np.int64)
+                sizes = batch["classes"].value_lengths().to_numpy().astype(np.int64)
                 sums = np.add.reduceat(steps, np.cumsum(sizes) - sizes)
                 kept = [batch[c] for c in ("row", "doc_id", "held_out", "n_known", "count_score")]
                 yield pa.RecordBatch.from_arrays([*kept, pa.array(sizes), pa.array(sums)], ["row", "doc_id", "held_out", "n_known", "count_score", "n_tokens", "class_score"])
 
-    kept = encoded.select("row", "doc_id", "held_out", "n_known", "count_score", "units")
-    return kept.mapInArrow(score, "row long, doc_id long, held_out boolean, n_known long, count_score double, n_tokens long, class_score double")
+    return classed.mapInArrow(score, "row long, doc_id long, held_out boolean, n_known long, count_score double, n_tokens long, class_score double")
 
 
 def score_texts(documents: DataFrame) -> DataFrame:
@@ -211,21 +267,24 @@ def score_texts(documents: DataFrame) -> DataFrame:
     documents = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.coalesce("held_out", F.lit(False)).alias("held_out"))
     vocabulary = count_words(documents.where("not held_out"))
     encoded = _encode(documents, vocabulary)
-    model = fit_classes(encoded.where("not held_out"), vocabulary)
-    counts = vocabulary.words.select(F.xxhash64("word").alias("rare_word"), "n")
-    rare = encoded.select(F.col("row").alias("of_row"), F.explode("rare").alias("rare_word")).join(counts, "rare_word")
-    rare = rare.groupBy("of_row").agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") + 1.0)).alias("rare_score"))
-    scored = _class_scores(encoded, model).join(rare, F.col("row") == F.col("of_row"), "left")
-    by_count = F.col("count_score") + F.coalesce("rare_score", F.lit(0.0))
+    training = encoded.where("not held_out")
+    class_of, chances = fit_units(training)
+    counts = vocabulary.words.select(F.xxhash64("word").alias("word_hash"), "n")
+    rare_words = write_snapshot(place_rare_words(training, class_of, chances).join(counts, "word_hash"), new_run_dir(documents.sparkSession, "rare_words"))
+    words = np.bincount(class_of[: 1 + len(vocabulary.known)], minlength=CLASSES)  # the end counts as a word
+    for row in rare_words.groupBy("class").agg(F.count("*").alias("words")).collect():
+        words[row["class"]] += row.words
+    classed = _with_classes(encoded, rare_words, class_of)
+    scored = _class_scores(classed, count_classes(classed.where("not held_out"), words))
     every_token = F.lit(float(np.log10(vocabulary.n_tokens + vocabulary.n_distinct + 1)))
     return scored.select(
         "doc_id",
         "held_out",
         "n_tokens",
-        (F.col("n_known") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
+        "n_known",
         F.lit(vocabulary.n_tokens).cast("long").alias("train_tokens"),
-        (by_count - F.col("n_tokens") * every_token).alias("base_score"),
-        (by_count + F.col("class_score")).alias("score"),
+        (F.col("count_score") - F.col("n_tokens") * every_token).alias("base_score"),
+        (F.col("count_score") + F.col("class_score")).alias("score"),
     )
 
 

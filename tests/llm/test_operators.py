@@ -248,6 +248,21 @@ def test_class_model_learns_word_order(spark):
     assert held["sum(score)"] > 0.9 * held["sum(base_score)"]  # both negative: half of the choices are known
 
 
+def test_rare_words_get_the_class_of_their_own_neighbours(spark, monkeypatch):
+    rng = random.Random(5)
+    monkeypatch.setattr(scoring, "OWN_UNITS", 80)
+    monkeypatch.setattr(scoring, "UNITS", 81 + (1 << 16))
+    nouns, verbs = [f"n{i}x" for i in range(40)], [f"v{i}y" for i in range(40)]
+    # Rare nouns and verbs share their last two letters.
+    rare_nouns, rare_verbs = [f"n{i}zz" for i in range(300)], [f"v{i}zz" for i in range(300)]
+    pick = lambda often, seldom: rng.choice(seldom if rng.random() < 0.3 else often)
+    texts = [" ".join(f"{pick(nouns, rare_nouns)} {pick(verbs, rare_verbs)}" for _ in range(50)) for _ in range(300)]
+    frame = spark.createDataFrame([(i, t, i % 5 == 0) for i, t in enumerate(texts)], "doc_id long, text string, held_out boolean")
+    held = scoring.score_texts(frame).where("held_out").agg({"score": "sum", "base_score": "sum", "n_tokens": "sum"}).first()
+    gain = (held["sum(score)"] - held["sum(base_score)"]) / held["sum(n_tokens)"]
+    assert gain > 0.8 * math.log10(2)  # the kind of every word, rare or not, is known from the one before
+
+
 def test_neighbours_match_brute_force(spark):
     rng = np.random.default_rng(1)
     vectors = rng.standard_normal((1500, 16)).astype(np.float32)
