@@ -16,7 +16,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain, groupby
+from itertools import chain, groupby, pairwise
 
 import ahocorasick
 import numpy as np
@@ -29,8 +29,9 @@ from sentencepiece import sentencepiece_model_pb2
 MODEL = "piece_bpe_32k.model"
 #: Stands for a space within pieces.
 SPACE = "▁"
+LETTER = r"[^\W\d_]"
 #: Encoded words and compared pairs of pieces that a Python worker remembers, and the longest such word.
-REMEMBERED_WORDS, REMEMBERED_PAIRS, REMEMBERED_LENGTH = 500_000, 2_000_000, 40
+REMEMBERED_WORDS, REMEMBERED_PAIRS, REMEMBERED_LENGTH = 800_000, 2_000_000, 40
 _BATCH_ROWS = 500
 
 
@@ -73,18 +74,28 @@ class Subwords:
         self.space_first = frozenset(i for piece, i in self.ids.items() if piece.startswith(SPACE))
         self.silent = frozenset(i for i, piece in enumerate(spec.pieces) if piece.type == kinds.CONTROL)
         self.finder = ahocorasick.Automaton()
-        for piece in self.ids:
-            if self.merge(piece) == [piece]:  # others never come out of merges
-                self.finder.add_word(piece, piece)
+        self.shorter: dict[str, str | None] = {}  # the longest piece that a piece starts with
+        reachable = {piece for piece in self.ids if self.merge(piece) == [piece]}  # others never come out of merges
+        for piece in reachable:
+            self.finder.add_word(piece, (piece, len(piece) - 1))
+            self.shorter[piece] = next((piece[:end] for end in range(len(piece) - 1, 0, -1) if piece[:end] in reachable), None)
         self.finder.make_automaton()
-        # Pieces that go on after a word's end would tie words together.
-        words_apart = not any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in self.ids)
-        self.words = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n" if words_apart and "\n" not in self.ids else r"(?s).+")
+        self.words = re.compile(self._word_pattern())
         self.alphabet = frozenset(piece for piece in self.ids if len(piece) == 1)
         self.compatible: defaultdict[str, dict[str, bool]] = defaultdict(dict)
         self.n_compatible = 0
         self.remembered: dict[str, tuple[int, ...]] = {}
 
+    def _word_pattern(self) -> str:
+        """Finds words that can be encoded apart, as no piece reaches from one into the next."""
+        neighbours = {pair for piece in self.ids for pair in pairwise(piece)}
+        if "\n" in self.ids or any(right == SPACE != left for left, right in neighbours):
+            return r"(?s).+"
+        letter = re.compile(LETTER).match
+        if any(bool(letter(left)) != bool(letter(right)) for left, right in neighbours if left != SPACE):
+            return f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n"
+        return rf"{SPACE}*{LETTER}+|{SPACE}*(?:(?![{SPACE}\n])[\W\d_])+|{SPACE}+|\n"
+
     def merge(self, text: str) -> list[str]:
         """Pieces of a short text, merged one pair at a time: the best score first, then the leftmost."""
         parts, scores = list(text), self.scores
@@ -110,22 +121,23 @@ class Subwords:
 
     def _encode_known(self, text: str) -> list[str]:
         """Pieces of a text whose characters are all in the vocabulary."""
-        starting: list[list[str]] = [[] for _ in text]
-        for last, piece in self.finder.iter(text):
-            starting[last - len(piece) + 1].append(piece)  # shorter ones come first
+        longest: list[str | None] = [None] * len(text)
+        for last, (piece, back) in self.finder.iter(text):
+            longest[last - back] = piece  # shorter ones come first
         failed = bytearray(len(text) + 1)
-        pieces, at, length = [""], 0, len(text)
+        pieces, at, length, shorter = [""], 0, len(text), self.shorter
         while at < length:
-            left, open_here = pieces[-1], starting[at]
+            left = pieces[-1]
             checked = self.compatible[left]
-            while open_here:
-                piece = open_here.pop()
+            piece = longest[at]
+            while piece:
                 if not failed[at + len(piece)]:
                     fits = checked.get(piece)
                     if fits if fits is not None else self._fits_after(left, piece):
                         pieces.append(piece)
                         at += len(piece)
                         break
+                piece = shorter[piece]
             else:
                 failed[at] = 1
                 at -= len(pieces.pop())
