@@ -47,13 +47,9 @@ TREND_DEAD_BAND = 0.005
 WARNING_MIN_ANSWERS = 5
 WARNING_SEVERE_BELOW = -0.7
 
-# Organisation view lookback choices in weeks (None = all history); default 8.
-LOOKBACK_CHOICES = (4, 8, 12, None)
+# Weeks that the organisation view looks back.
 DEFAULT_LOOKBACK_WEEKS = 8
 
-# Admin audit shows this many newest responses per team.
-AUDIT_LIMIT = 100
-
 # Default link target of check-in messages.
 DEFAULT_APP_URL = "https://pulse.example/checkin"
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from pulseboard.constants import COMPANY_SEPARATOR, DEMO_TEAM
 from pulseboard.functions import company_prefix, is_demo_team, is_reserved_team, is_valid_email, is_valid_name, random_token, strip_ws
-from pulseboard.operators.directory import known_teams
+from pulseboard.operators.directory import known_teams, untracked_teams
 from pulseboard.operators.sequential import first_wins
 from pulseboard.sources.storage import materialize, new_run_dir, write_snapshot
 
@@ -65,18 +65,12 @@ def upsert_teams(teams: DataFrame, companies: DataFrame, names: DataFrame) -> Hi
     return Hierarchy(out, new_companies)
 
 
-def untracked_roster_teams(teams: DataFrame, participants: DataFrame) -> DataFrame:
-    """Distinct non-empty roster teams missing from ``teams``."""
-    roster = participants.select("team").where(~_blank(F.col("team"))).distinct()
-    return roster.join(teams.select("team"), "team", "left_anti")
-
-
 def bootstrap_hierarchy(teams: DataFrame, participants: DataFrame, companies: DataFrame, demo_team: str = DEMO_TEAM) -> Hierarchy:
     """Start-up migration: track roster teams, fill NULL companies from prefixes, add missing companies.
 
     Running it on its own output changes nothing.
     """
-    added = untracked_roster_teams(teams, participants).select(
+    added = untracked_teams(participants, teams).select(
         "team", company_prefix("team").alias("company"), _now().alias("created_at")
     )
     all_rows = teams.unionByName(added)

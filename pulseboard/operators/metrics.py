@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulseboard.constants import RATING_MAX, RATING_MIN
+from pulseboard.constants import RATING_MAX, RATING_MIN, STATUS_PENDING
 from pulseboard.functions import (
     format_mean,
     round_half_even,
@@ -294,3 +294,22 @@ def mood_distribution(responses: DataFrame) -> DataFrame:
         *[F.count(F.when(F.col("mood") == v, 1)).alias(f"mood_{v}") for v in range(RATING_MIN, RATING_MAX + 1)],
         F.count("mood").alias("answers"),
     )
+
+
+def week_report(responses: DataFrame, participants: DataFrame, registrations: DataFrame, accepted: DataFrame) -> DataFrame:
+    """Where every team stands: latest figures, newly ``accepted`` responses, ``active`` people and ``pending`` sign-ups.
+
+    A team appears if it has a response, an active participant or a pending
+    registration. Each table is counted per team before the joins.
+    """
+    def per_team(rows: DataFrame, name: str, team: str = "team") -> DataFrame:
+        return rows.where(F.col(team) != "").groupBy(F.col(team).alias("team")).agg(F.count("*").alias(name))
+
+    counts = per_team(responses, "_stored").join(per_team(participants.where("active"), "active"), "team", "full")
+    pending = registrations.where(F.col("status") == STATUS_PENDING)
+    counts = counts.join(per_team(pending, "pending", "requested_team"), "team", "full").join(per_team(accepted, "accepted"), "team", "left")
+    kpis = team_kpis(responses).select("team", "week_start", "mood_avg", "communication_avg", "workload_avg", "responses", "mood_delta")
+    zero = [F.coalesce(c, F.lit(0)).alias(c) for c in ("accepted", "active", "pending")]
+    return counts.join(kpis, "team", "left").select(
+        "team", "week_start", "mood_avg", "communication_avg", "workload_avg", F.coalesce("responses", F.lit(0)).alias("responses"), "mood_delta", *zero
+    )

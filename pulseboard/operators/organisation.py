@@ -23,8 +23,9 @@ from pulseboard.constants import (
     WARNING_MIN_ANSWERS,
     WARNING_SEVERE_BELOW,
 )
-from pulseboard.functions import company_of, week_label, week_start
+from pulseboard.functions import company_of, week_label, week_start, workload_score
 from pulseboard.functions.calendar import ntz_literal, prune_weeks
+from pulseboard.operators.checkins import answer_reason, earliest_per_key
 from pulseboard.operators.ranking import global_rank
 from pulseboard.operators.directory import active_headcount, dashboard_company
 
@@ -338,3 +339,37 @@ def org_dashboard(stats: DataFrame, min_answers: int = WARNING_MIN_ANSWERS) -> D
         F.when(qualifies, F.col("_last_mean") - F.col("_prev_mean")).alias("trend"),
     )
     return out.select("team_display", "mood_avg", "responses", "trend", warning_level("trend").alias("level"))
+
+
+def anonymous_report(
+    responses: DataFrame, teams: DataFrame, min_people: int = MIN_TEAM_ANSWERS, bucket: str = SMALL_TEAM_BUCKET
+) -> DataFrame:
+    """Weekly results per team in which no figure rests on fewer than ``min_people`` people.
+
+    Only complete, valid answers of tracked teams count, and of each person only the
+    first in a week, so rows are people. Within a company and week, small teams are
+    merged into ``bucket``. If that is still too small, the company's smallest other
+    team joins it, so that nobody can subtract the others from a total; if
+    there is none, these people are left out.
+    """
+    dim = teams.select("team", F.coalesce("company", company_of("team")).alias("company"))
+    valid = responses.where(F.col("submitted_at").isNotNull() & F.col("anon_token").isNotNull() & answer_reason().isNull())
+    people = earliest_per_key(
+        valid.join(dim, "team").select("anon_token", week_start("submitted_at").alias("week_start"), "submitted_at", "id", "company", "team", "mood", "communication", workload_score("workload").alias("workload")),
+        ["anon_token", "week_start"], ["submitted_at", "id"],
+    )
+    figures = ["people", "mood", "communication", "workload"]
+    sums = people.groupBy("company", "week_start", "team").agg(F.count("*").alias("people"), *[F.sum(c).alias(c) for c in figures[1:]])
+    in_week = Window.partitionBy("company", "week_start")
+    small = (F.col("people") < min_people) | (F.col("team") == bucket)
+    sized = sums.withColumns({
+        "_small": small,
+        "_merged": F.sum(F.when(small, F.col("people"))).over(in_week),
+        "_rank": F.row_number().over(in_week.orderBy(small, "people", "team")),
+    })
+    joins = F.col("_small") | ((F.col("_merged") < min_people) & (F.col("_rank") == 1))
+    shown = sized.withColumn("team_display", F.when(joins, F.lit(bucket)).otherwise(F.col("team")))
+    merged = shown.groupBy("company", "week_start", "team_display").agg(*[F.sum(c).alias(c) for c in figures])
+    return merged.where(F.col("people") >= min_people).select(
+        "company", "week_start", "team_display", "people", *[(F.col(c) / F.col("people")).alias(f"{c}_avg") for c in figures[1:]]
+    )

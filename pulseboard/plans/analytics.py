@@ -21,7 +21,7 @@ from pulseboard.functions import (
     week_label,
     week_start,
 )
-from pulseboard.operators import directory, metrics, organisation
+from pulseboard.operators import directory, membership, metrics, organisation
 from pulseboard.sources import Folders, Tables
 from pulseboard.operators import checkins
 from pulseboard.operators import registrations
@@ -351,3 +351,15 @@ def reminder_effect(spark: SparkSession, base_dir: Folders) -> DataFrame:
 def mood_distribution(spark: SparkSession, base_dir: Folders) -> DataFrame:
     """Per team and week: answers per mood value 1 to 5."""
     return metrics.mood_distribution(Tables(spark, base_dir).responses)
+
+
+def response_rate_weekly(spark: SparkSession, base_dir: Folders) -> DataFrame:
+    """Answers per person who was active that week, by team and week."""
+    t = Tables(spark, base_dir)
+    return membership.response_rate_weekly(t.responses, t.roster_history)
+
+
+def anonymous_report(spark: SparkSession, base_dir: Folders) -> DataFrame:
+    """Weekly results per team in which no figure rests on fewer than three people."""
+    t = Tables(spark, base_dir)
+    return organisation.anonymous_report(t.responses, t.teams)

@@ -44,6 +44,10 @@ _COLUMNS = {
         ("consented_at", "timestamp_ntz"), ("consent_version", "string"),
     ],
     "reminder_log": [("sent_at", "timestamp_ntz"), ("team", "string"), ("sent_count", "int")],
+    "roster_history": [
+        ("id", "bigint"), ("pseudonym", "string"), ("team", "string"),
+        ("activated_at", "timestamp_ntz"), ("deactivated_at", "timestamp_ntz"),
+    ],
     # Incoming batches.
     "submissions": [
         ("id", "bigint"), ("submitted_at", "timestamp_ntz"), ("received_at", "timestamp_ntz"), ("token", "string"),

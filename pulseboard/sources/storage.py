@@ -12,10 +12,18 @@ from __future__ import annotations
 import datetime as _dt
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 
+#: An empty file of this name marks a run as complete.
+COMPLETE = "_COMPLETE"
+#: Folder of the runs that a run is made of.
+STEPS = "steps"
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
@@ -56,16 +64,30 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return files.exists(path)
 
 
+@contextmanager
+def new_run(spark: SparkSession, job: str, out_dir: str | None = None) -> Iterator[str]:
+    """A fresh folder for one run of ``job``, marked as complete once the block ends without an error.
+
+    A run may write several tables. Readers go by the mark (see :func:`runs_of`),
+    so they see all of these tables or none.
+    """
+    run = new_run_dir(spark, job, out_dir)
+    yield run
+    files, mark = _file_system(spark, f"{run}/{COMPLETE}")
+    files.create(mark, True).close()
+
+
 def runs_of(spark: SparkSession, out_dir: str) -> list[str]:
-    """The run folders that jobs left under ``out_dir``, oldest first.
+    """The folders of the complete runs that jobs left under ``out_dir``, oldest first.
 
     Behind the folder of the original tables they make a job read the tables as
     those runs left them: ``team_kpis(spark, [tables, *runs_of(spark, out_dir)])``.
-    Leave out the folders of runs that failed.
+    A run that failed or is not through yet does not count. A job that runs other
+    jobs keeps their runs in its own folder, so they count with it or not at all.
     """
-    files, pattern = _file_system(spark, f"{out_dir.rstrip('/')}/*/*")
-    found = [(run.getPath().getName(), run.getPath().toString()) for run in files.globStatus(pattern) or []]
-    return [path for _, path in sorted(found)]
+    files, marks = _file_system(spark, f"{out_dir.rstrip('/')}/*/*/{COMPLETE}")
+    found = sorted((mark.getPath().getParent().getName(), mark.getPath().getParent().toString()) for mark in files.globStatus(marks) or [])
+    return [step for _, run in found for step in (runs_of(spark, f"{run}/{STEPS}") or [run])]
 
 
 def write_snapshot(df: DataFrame, path: str) -> DataFrame:

@@ -48,12 +48,12 @@ def signups(base: str) -> dict[int, str | None]:
     rows = sorted(table(base, "signups"), key=lambda r: (r["created_at"], r["id"]))
     for s in rows:
         first, email, pseudo = strip(s["first_name"]), strip(s["email"]), strip(s["pseudonym"])
-        teams = [t for t in dict.fromkeys(list(s["teams"]) if s["teams"] is not None else []) if t is not None]
+        teams = [t for t in dict.fromkeys(list(s["teams"]) if s["teams"] is not None else []) if t]
         if s["consent"] is not True:
             reason = "no_consent"
         elif not first or not email or not pseudo:
             reason = "missing_field"
-        elif not any(t != "" for t in teams):
+        elif not teams:
             reason = "no_team"
         elif not valid_name(first):
             reason = "bad_first_name"

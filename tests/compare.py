@@ -12,7 +12,7 @@ import pandas as pd
 
 PROJECT_TABLES = [
     "responses", "submissions", "participants", "teams", "companies", "registrations",
-    "reminder_log", "signups", "approvals", "renames", "deliveries", "viewers",
+    "reminder_log", "signups", "approvals", "renames", "deliveries", "viewers", "roster_history",
 ]
 
 
