@@ -47,8 +47,8 @@ def validate_answers(submissions: DataFrame) -> DataFrame:
     return distinct_submissions(submissions).select("id", reason.isNull().alias("valid"), reason.alias("reason"))
 
 
-def resolve_tokens(submissions: DataFrame, participants: DataFrame) -> DataFrame:
-    """Attach the participant owning each submission's token, with status and reason columns.
+def attach_owners(submissions: DataFrame, participants: DataFrame) -> DataFrame:
+    """Every submission with the participant owning its token, and ``status``.
 
     Tokens compare exactly (case and spaces count; NULL never matches). Tokens
     are unique in the roster, so this is a key lookup; Spark broadcasts the roster
@@ -57,7 +57,7 @@ def resolve_tokens(submissions: DataFrame, participants: DataFrame) -> DataFrame
     roster = participants.where(F.col("token").isNotNull()).select(
         "token", F.col("pseudonym"), F.col("team"), F.col("active"), F.lit(True).alias("_known")
     )
-    joined = distinct_submissions(submissions).join(roster, "token", "left")
+    joined = submissions.join(roster, "token", "left")
     status = (
         F.when(F.col("_known").isNull(), F.lit("unknown_token"))
         .when(~F.coalesce(F.col("active"), F.lit(False)), F.lit("inactive"))
@@ -66,6 +66,11 @@ def resolve_tokens(submissions: DataFrame, participants: DataFrame) -> DataFrame
     return joined.withColumn("status", status).drop("_known")
 
 
+def resolve_tokens(submissions: DataFrame, participants: DataFrame) -> DataFrame:
+    """Attach the participant owning each distinct submission's token, with ``status``."""
+    return attach_owners(distinct_submissions(submissions), participants)
+
+
 def already_submitted(responses: DataFrame, as_of: _dt.datetime | str) -> DataFrame:
     """Distinct anon_tokens with a response in the ISO week (Monday to Sunday) of ``as_of``.
 
@@ -146,9 +151,9 @@ class IngestResult:
     rejected: DataFrame
 
 
-def validated_checkins(submissions: DataFrame, participants: DataFrame) -> DataFrame:
-    """Resolved submissions with ``reason`` (NULL when valid), team, ``anon_token`` and week."""
-    resolved = resolve_tokens(submissions, participants)
+def judge_checkins(submissions: DataFrame, participants: DataFrame) -> DataFrame:
+    """Every submission with ``reason`` (NULL when valid), team, ``anon_token`` and week."""
+    resolved = attach_owners(submissions, participants)
     reason = (
         F.when(F.col("status") == "unknown_token", F.lit("unknown_token"))
         .when(F.col("status") == "inactive", F.lit("inactive"))
@@ -182,7 +187,7 @@ def ingest_checkins(
     nothing.
     """
     order = arrival_order or ["submitted_at", "id"]
-    checked = validated_checkins(submissions, participants)
+    checked = judge_checkins(distinct_submissions(submissions), participants)
     valid = checked.where(F.col("reason").isNull())
     stored = history_weeks(history, checked)
     fresh = valid.join(stored, ["anon_token", "week_start"], "left_anti")

@@ -64,6 +64,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return files.exists(path)
 
 
+def mark_complete(spark: SparkSession, run: str) -> None:
+    """Let readers count the folder ``run`` from now on."""
+    files, mark = _file_system(spark, f"{run}/{COMPLETE}")
+    files.create(mark, True).close()
+
+
 @contextmanager
 def new_run(spark: SparkSession, job: str, out_dir: str | None = None) -> Iterator[str]:
     """A fresh folder for one run of ``job``, marked as complete once the block ends without an error.
@@ -73,8 +79,7 @@ def new_run(spark: SparkSession, job: str, out_dir: str | None = None) -> Iterat
     """
     run = new_run_dir(spark, job, out_dir)
     yield run
-    files, mark = _file_system(spark, f"{run}/{COMPLETE}")
-    files.create(mark, True).close()
+    mark_complete(spark, run)
 
 
 def runs_of(spark: SparkSession, out_dir: str) -> list[str]:

@@ -32,7 +32,8 @@ def read_table(spark: SparkSession, base_dir: Folders, name: str) -> DataFrame:
         if path_exists(spark, f"{run}/{name}"):
             table = reader.parquet(f"{run}/{name}")
         if path_exists(spark, f"{run}/{name}_appended"):
-            table = table.unionByName(reader.parquet(f"{run}/{name}_appended"), allowMissingColumns=True)
+            added = reader.parquet(f"{run}/{name}_appended").drop("batch_id")  # a stream writes a folder for each batch
+            table = table.unionByName(added, allowMissingColumns=True)
     return table
 
 

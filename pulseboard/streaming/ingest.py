@@ -1,100 +1,119 @@
 """Continuous check-in ingest with Structured Streaming.
 
-The raw feed is read as a stream. Each micro-batch is decided exactly like the
-batch ingest, with arrival order (received_at, id) deciding which submission of
-a person-week wins. State lives in tables keyed by batch id:
-
-* ``accepted/batch_id=N`` holds the responses accepted in batch N, partitioned
-  by week, so the lookup of person-weeks accepted earlier reads only the weeks
-  the batch touches;
-* ``seen/batch_id=N`` holds the submission ids decided in batch N, partitioned
-  by arrival day, so a client retry arriving in a later batch counts once; a
-  retry is an exact copy (same arrival time), so a batch looks up only the
-  days from its own earliest arrival on;
-* ``quarantine/batch_id=N`` holds the rejected submissions with their reason.
-
-Each batch reads state from batches before it and overwrites its own folders,
-so a batch replayed after a restart gives the same result: nothing is lost or
-repeated. Late rows are decided exactly: a batch looks up earlier acceptances
-only for the weeks its own rows fall in, which is also what bounds the state
-each batch reads, however old those weeks are.
+The raw feed is read as a stream and judged like the batch ingest; the first valid
+submission to arrive, by (received_at, id), wins its person's week. What has been decided is
+kept in Spark's state store, one small entry per person and week, and is dropped when the
+week can no longer get late rows. So a batch costs what it brings, however long the stream
+has run. Each batch writes its own folders and overwrites them when it is replayed
+after a stop, so no row is lost or repeated:
+
+* ``responses_appended/batch_id=N``: accepted responses, where other jobs look for them;
+* ``quarantine/batch_id=N``: rejected submissions with their reason.
 """
 
 from __future__ import annotations
 
+import datetime as _dt
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from pulseboard.operators import checkins
-from pulseboard.sources.storage import new_run_dir
-from pulseboard.sources import Tables
+from pulseboard.sources import Folders, Tables
+from pulseboard.sources.storage import mark_complete, new_run_dir
 from pulseboard.streaming.metrics import read_if_present, stream_source, table_glob
 
+#: How much later than the newest submission one may be and still count.
+LATENESS_DAYS = 21
+STATE = "ids array<bigint>, taken boolean"
+DECIDED = (
+    "id bigint, submitted_at timestamp_ntz, received_at timestamp_ntz, anon_token string, team string, "
+    "mood int, workload string, communication int, reason string"
+)
+_COLUMNS = [field.split()[0] for field in DECIDED.split(", ")]
+
 
-def _earlier(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    df = read_if_present(spark, path)
-    return None if df is None else df.where(F.col("batch_id") < batch_id)
-
-
-def decide_batch(
-    spark: SparkSession, batch: DataFrame, batch_id: int, participants: DataFrame, history: DataFrame, state: str
-) -> None:
-    """Decide one micro-batch of raw check-ins and write its accepted, seen and rejected rows."""
-    seen_before = _earlier(spark, f"{state}/seen", batch_id)
-    fresh = batch.dropDuplicates(["id"])
-    if seen_before is not None:
-        first_day = batch.agg(F.min(F.to_date("received_at"))).first()[0]
-        if first_day is not None:
-            recent = seen_before.where(F.col("received_day") >= F.lit(first_day))
-            fresh = fresh.join(recent.select("id"), "id", "left_anti")
-    fresh = fresh.cache()
-    checked = checkins.validated_checkins(fresh, participants)
-    valid = checked.where(F.col("reason").isNull())
-    stored = checkins.history_weeks(history, checked)
-    taken = stored
-    accepted_before = _earlier(spark, f"{state}/accepted", batch_id)
-    if accepted_before is not None:
-        weeks = [row.week_start for row in valid.select("week_start").distinct().collect()]
-        recent = accepted_before.where(F.col("week_start").isin(weeks))
-        taken = taken.unionByName(recent.select("anon_token", "week_start"))
-    open_rows = valid.join(taken, ["anon_token", "week_start"], "left_anti")
-    winners = checkins.earliest_per_key(
-        open_rows.select(*checkins.RESPONSE_COLUMNS, "week_start", "received_at"),
-        ["anon_token", "week_start"], ["received_at", "id"],
+def decide_person_week(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Give every new submission of one person and week its reason; the first valid one keeps none.
+
+    Repeated ids are dropped. Only the best candidate so far is held, so a
+    burst of submissions passes through in parts.
+    """
+    if state.hasTimedOut:
+        state.remove()
+        return
+    known, taken = state.get if state.exists else ([], False)
+    seen, best, last = set(known), [], 0
+    for part in parts:
+        last = max(last, int(part["event_time"].max().timestamp() * 1000))
+        new = part[~part["id"].isin(seen)].drop_duplicates("id")
+        seen.update(new["id"].tolist())
+        rows, best = pd.concat([*best, new[_COLUMNS]], ignore_index=True), []
+        valid = rows[rows["reason"].isna()]
+        if len(valid) and not taken:
+            first = valid.sort_values(["received_at", "id"]).index[0]
+            best, rows = [rows.loc[[first]]], rows.drop(index=first)
+        yield rows.fillna({"reason": "already_submitted"})
+    yield from best
+    state.update((sorted(seen), taken or bool(best)))
+    week = 7 * 24 * 3600 * 1000
+    state.setTimeoutTimestamp(max(last + week, state.getCurrentWatermarkMs() + 1))
+
+
+def decided_checkins(submissions: DataFrame, participants: DataFrame) -> DataFrame:
+    """Each distinct submission of a stream once, with ``reason`` NULL for the first valid one per person and week."""
+    checked = checkins.judge_checkins(submissions, participants)
+    person_week = F.concat_ws(" ", "anon_token", "week_start")
+    keyed = checked.select(
+        *_COLUMNS,
+        F.when(F.col("reason").isNull(), person_week).otherwise(F.col("id").cast("string")).alias("person_week"),
+        F.col("submitted_at").cast("timestamp").alias("event_time"),
     )
-    winners = winners.select(*checkins.RESPONSE_COLUMNS, "week_start")
-    winners.write.mode("overwrite").partitionBy("week_start").parquet(f"{state}/accepted/batch_id={batch_id}")
-    won = spark.read.schema(winners.schema).parquet(f"{state}/accepted/batch_id={batch_id}").select("id", F.lit(True).alias("_won"))
-    decided = checked.join(won, "id", "left")
-    reason = F.coalesce(F.col("reason"), F.when(F.col("_won").isNull(), F.lit("already_submitted")))
-    rejected = decided.where(reason.isNotNull()).select(
-        "id", "submitted_at", "received_at", "mood", "workload", "communication", "team", reason.alias("reason")
+    return keyed.withWatermark("event_time", f"{LATENESS_DAYS} days").groupBy("person_week").applyInPandasWithState(
+        decide_person_week, DECIDED, STATE, "append", GroupStateTimeout.EventTimeTimeout
     )
-    rejected.write.mode("overwrite").parquet(f"{state}/quarantine/batch_id={batch_id}")
-    fresh.select("id", F.to_date("received_at").alias("received_day")).write.mode("overwrite").partitionBy(
-        "received_day"
-    ).parquet(f"{state}/seen/batch_id={batch_id}")
-    fresh.unpersist()
+
+
+def store_batch(decided: DataFrame, batch_id: int, history: DataFrame, state_dir: str) -> None:
+    """Write one decided batch; people who already have an answer stored in the week are rejected too."""
+    decided = decided.persist()
+    first = decided.where("reason is null").withColumn("week_start", F.trunc(F.to_date("submitted_at"), "week"))
+    stored = checkins.history_weeks(history, first)
+    accepted = first.join(stored, ["anon_token", "week_start"], "left_anti")
+    accepted.select(*checkins.RESPONSE_COLUMNS).write.mode("overwrite").parquet(f"{state_dir}/responses_appended/batch_id={batch_id}")
+    again = first.join(stored, ["anon_token", "week_start"], "left_semi").withColumn("reason", F.lit("already_submitted"))
+    rejected = decided.where("reason is not null").unionByName(again.select(*_COLUMNS)).drop("anon_token")
+    rejected.write.mode("overwrite").parquet(f"{state_dir}/quarantine/batch_id={batch_id}")
+    decided.unpersist()
 
 
 def stream_ingest_checkins(
-    spark: SparkSession, base_dir: str, out_dir: str | None = None, source_path: str | None = None,
+    spark: SparkSession, base_dir: Folders, out_dir: str | None = None, source_path: str | None = None,
     state_dir: str | None = None, max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Ingest the check-in feed as a stream until it is drained; return all accepted responses.
 
-    ``state_dir`` holds the checkpoint and the state tables; reusing it resumes
-    the stream after a stop.
+    ``state_dir`` holds the checkpoint and the results; reusing it resumes the
+    stream after a stop. Behind the tables' own folder it makes other jobs read the
+    accepted responses too (see ``sources.storage.runs_of``). Submissions more
+    than :data:`LATENESS_DAYS` days older than the newest one seen by an earlier batch are dropped.
     """
-    t = Tables(spark, base_dir)
-    state = state_dir or new_run_dir(spark, "stream_ingest_checkins", out_dir)
-    source = stream_source(spark, source_path or table_glob(base_dir, "submissions"), "submissions", max_files_per_trigger)
-    participants, history = t.participants, t.responses
-    writer = source.writeStream.foreachBatch(
-        lambda df, bid: decide_batch(spark, df, bid, participants, history, state)
+    folders = [base_dir] if isinstance(base_dir, str) else list(base_dir)
+    state = (state_dir or new_run_dir(spark, "stream_ingest_checkins", out_dir)).rstrip("/")
+    # What this stream has accepted is in its state; a batch that is replayed must not meet its own rows as history.
+    others = [folder for folder in folders if folder.rstrip("/").split("/")[-1] != state.split("/")[-1]]
+    t = Tables(spark, others)
+    source = stream_source(spark, source_path or table_glob(folders[0], "submissions"), "submissions", max_files_per_trigger)
+    mark_complete(spark, state)
+    history = t.responses
+    writer = decided_checkins(source, t.participants).writeStream.foreachBatch(
+        lambda decided, batch_id: store_batch(decided, batch_id, history, state)
     ).option("checkpointLocation", f"{state}/checkpoint").trigger(availableNow=True)
     writer.start().awaitTermination()
-    accepted = read_if_present(spark, f"{state}/accepted")
+    accepted = read_if_present(spark, f"{state}/responses_appended")
     if accepted is None:
         return spark.createDataFrame([], t.responses.schema)
     return accepted.select(*checkins.RESPONSE_COLUMNS)

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows, duckdb_rows
+from pulseboard.plans.analytics import team_kpis
 from pulseboard.plans.reference_sql import reference_sql
 from pulseboard.sources import Tables
+from pulseboard.sources.schemas import SCHEMAS
+from pulseboard.sources.storage import runs_of
 from pulseboard.streaming import ingest, metrics
 
 
@@ -87,3 +91,29 @@ def test_restart_without_new_files_changes_nothing(spark, sf001, out_dir):
     k1 = metrics.stream_team_kpis(spark, sf001, state_dir=kpi_state)
     k2 = metrics.stream_team_kpis(spark, sf001, state_dir=kpi_state)
     assert sorted(map(tuple, k1.collect()), key=str) == sorted(map(tuple, k2.collect()), key=str)
+
+
+def test_state_expires_and_streamed_answers_count_elsewhere(spark, out_dir):
+    # Made-up feed of two people over ten weeks, with retries and late rows.
+    monday, week = dt.datetime(2024, 1, 1, 9), dt.timedelta(days=7)
+    people = [("Anna", "T", None, True, "a"), ("Ben", "T", None, True, "b")]
+    tables = {"participants": people, "responses": [(1, monday, "x", "T", 1, "passt", 1)], "submissions": []}
+    for name, rows in tables.items():
+        spark.createDataFrame(rows, SCHEMAS[name]).write.parquet(f"{out_dir}/tables/{name}.parquet")
+    feed, runs = f"{out_dir}/feed", f"{out_dir}/runs"
+    state, accepted, entries = f"{runs}/stream/1", set(), []
+    for i in range(10):
+        at = monday + i * week
+        rows = [(10 * i + 1, at, at, "a", 4, "passt", 4), (10 * i + 2, at, at, "b", 2, "passt", 2), (10 * i + 3, at, at, "a", 1, "passt", 1)]
+        if i:
+            rows += [(10 * i - 9, at - week, at - week, "a", 4, "passt", 4)]  # a retry
+            rows += [(10 * i + 4, at - week, at, "b", 5, "passt", 5)]  # late, and Ben has answered
+        spark.createDataFrame(rows, SCHEMAS["submissions"]).coalesce(1).write.parquet(f"{feed}/{i}")
+        got = ingest.stream_ingest_checkins(spark, [f"{out_dir}/tables", *runs_of(spark, runs)], source_path=f"{feed}/*", state_dir=state)
+        accepted |= {10 * i + 1, 10 * i + 2}
+        assert sorted(r.id for r in got.select("id").collect()) == sorted(accepted)
+        stores = spark.read.format("statestore").load(f"{state}/checkpoint")
+        entries.append(stores.count())
+    assert max(entries[6:]) <= max(entries[:6]) and entries[-1] < 40
+    kpis = team_kpis(spark, [f"{out_dir}/tables", *runs_of(spark, runs)]).collect()
+    assert [(r.week_start, r.mood_avg, r.responses) for r in kpis] == [((monday + 9 * week).date(), 3.0, 2)]
