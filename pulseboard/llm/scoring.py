@@ -181,7 +181,8 @@ def place_rare_words(encoded: DataFrame, class_of: np.ndarray, chances: np.ndarr
         values = (chances[:, k][:, None] + chances[k]).ravel().tolist()  # by class before and class after
         return F.sum(F.get(F.split(F.lit(" ".join(map(repr, values))), " ").cast("array<double>"), F.col("between")))
 
-    found = encoded.select("units", "rare").mapInArrow(neighbours, "word_hash long, between int")
+    # Each place is shuffled as two numbers; summing before the shuffle would send all gains of a word from every task.
+    found = encoded.select("units", "rare").mapInArrow(neighbours, "word_hash long, between int").repartition("word_hash")
     gains = found.groupBy("word_hash").agg(F.array(*[gain(k) for k in range(1, CLASSES)]).alias("gains"))
     return gains.select("word_hash", F.array_position("gains", F.array_max("gains")).cast("int").alias("class"))
 
