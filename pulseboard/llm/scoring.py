@@ -19,7 +19,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pulseboard.sources.storage import new_run_dir, write_snapshot
@@ -30,6 +30,8 @@ PASSES = 8
 OWN_UNITS = 4096
 UNITS = 1 + OWN_UNITS + (1 << 16)
 HASH_SEED = 42
+#: Tokens of whole texts that are stored in one row.
+BLOCK_TOKENS = 1 << 20
 _HELD_WORDS = 500_000
 
 
@@ -86,36 +88,51 @@ def count_words(texts: DataFrame) -> Vocabulary:
 
 
 def _encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """``row, doc_id, held_out, units, rare, n_known, count_score``: each text as units, and hashes of its rare words.
+    """Texts as numbers, many in one row: ``block, held_out, doc_id, size, tokens, words, endings``.
 
-    Unit 0 ends a text. ``count_score`` sums log10(count + 1) and ``n_known``
-    counts, both over the frequent words and the end.
+    A row holds whole texts, about :data:`BLOCK_TOKENS` tokens in all. Token 0 ends a
+    text, the next :data:`OWN_UNITS` are frequent words, and those after them count
+    through the rare words of this row, whose hashes and units are in ``words`` and
+    ``endings``. So a rare word that is frequent nearby is looked up once for a row.
     """
-    known, counts, n_texts = vocabulary.known, vocabulary.counts, vocabulary.n_texts
+    known = vocabulary.known
+    names = ["held_out", "doc_id", "size", "tokens", "words", "endings"]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        places = {word: place for place, word in enumerate(known)}
-        logs = np.log10(np.append(counts, 0) + 1.0)  # the last one, at -1, is for rare words
+        places = {word: 1 + place for place, word in enumerate(known)}
+
+        def block(held_out: bool, texts: list[tuple[int | None, np.ndarray]], rare: dict[bytes, int]) -> pa.RecordBatch:
+            ids, tokens = zip(*texts)
+            hashes = np.array([xxhash.xxh64_intdigest(word, HASH_SEED) for word in rare], dtype=np.uint64).view(np.int64)
+            endings = np.array([1 + OWN_UNITS + int.from_bytes(word[-2:]) for word in rare], dtype=np.int32)
+            lists = [(ids, pa.int64()), ([len(t) for t in tokens], pa.int32()), (np.concatenate(tokens), pa.int32()), (hashes, pa.int64()), (endings, pa.int32())]
+            return pa.RecordBatch.from_arrays([pa.array([held_out]), *(pa.array([values], pa.list_(kind)) for values, kind in lists)], names)
+
+        open_blocks: dict[bool, tuple[list, dict[bytes, int]]] = {True: ([], {}), False: ([], {})}
+        sizes = {True: 0, False: 0}
         for batch in batches:
-            units, rare, n_known, scores = [], [], [], []
-            for text in batch["text"]:
-                words = split_text(text.as_py())
-                found = np.array([places.get(word, -1) for word in words], dtype=np.int64)
-                text_units = np.append(found + 1, 0).astype(np.int32)
-                missing = np.flatnonzero(found < 0).tolist()
-                text_units[missing] = [1 + OWN_UNITS + int.from_bytes(words[i][-2:]) for i in missing]
-                units.append(text_units)
-                rare.append(np.array([xxhash.xxh64_intdigest(words[i], HASH_SEED) for i in missing], dtype=np.uint64).view(np.int64))
-                n_known.append(len(words) - len(missing) + (n_texts > 0))
-                scores.append(float(logs[found].sum() + np.log10(n_texts + 1.0)))
-            yield pa.RecordBatch.from_arrays(
-                [batch["row"], batch["doc_id"], batch["held_out"], pa.array(units, pa.list_(pa.int32())), pa.array(rare, pa.list_(pa.int64())), pa.array(n_known, pa.int64()), pa.array(scores, pa.float64())],
-                ["row", "doc_id", "held_out", "units", "rare", "n_known", "count_score"],
-            )
-
-    rows = documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", "held_out", "text")
-    encoded = rows.mapInArrow(encode, "row long, doc_id long, held_out boolean, units array<int>, rare array<long>, n_known long, count_score double")
-    return write_snapshot(encoded, new_run_dir(documents.sparkSession, "encoded_texts"))
+            for doc_id, held_out, text in zip(batch["doc_id"].to_pylist(), batch["held_out"].to_pylist(), batch["text"]):
+                texts, rare = open_blocks[held_out]
+                tokens = [places.get(word) or 1 + OWN_UNITS + rare.setdefault(word, len(rare)) for word in split_text(text.as_py())]
+                texts.append((doc_id, np.array([*tokens, 0], dtype=np.int32)))
+                sizes[held_out] += len(tokens) + 1
+                if sizes[held_out] >= BLOCK_TOKENS:
+                    yield block(held_out, texts, rare)
+                    open_blocks[held_out], sizes[held_out] = ([], {}), 0
+        for held_out, (texts, rare) in open_blocks.items():
+            if texts:
+                yield block(held_out, texts, rare)
+
+    encoded = documents.select("doc_id", "held_out", "text").mapInArrow(
+        encode, "held_out boolean, doc_id array<long>, size array<int>, tokens array<int>, words array<long>, endings array<int>"
+    )
+    return write_snapshot(encoded.withColumn("block", F.monotonically_increasing_id()), new_run_dir(documents.sparkSession, "encoded_texts"))
+
+
+def _arrays(batch: pa.RecordBatch, *names: str) -> Iterator[list[np.ndarray]]:
+    """The lists in these columns, row by row."""
+    for row in range(len(batch)):
+        yield [batch[name][row].values.to_numpy(zero_copy_only=False) for name in names]
 
 
 def _neighbour_classes(encoded: DataFrame, class_of: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -125,15 +142,17 @@ def _neighbour_classes(encoded: DataFrame, class_of: np.ndarray) -> tuple[np.nda
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((2, UNITS * CLASSES), dtype=np.int64)
         for batch in batches:
-            units = np.concatenate(([0], batch["units"].flatten().to_numpy())).astype(np.int64)  # before a text is an end
-            classes = class_of[units]
-            total[0] += np.bincount(units[1:] * CLASSES + classes[:-1], minlength=UNITS * CLASSES)
-            total[1] += np.bincount(units[:-1] * CLASSES + classes[1:], minlength=UNITS * CLASSES)
+            for tokens, endings in _arrays(batch, "tokens", "endings"):
+                unit_of = np.concatenate((np.arange(1 + OWN_UNITS), endings))
+                units = np.concatenate(([0], unit_of[tokens]))  # before a text is an end
+                classes = class_of[units]
+                total[0] += np.bincount(units[1:] * CLASSES + classes[:-1], minlength=UNITS * CLASSES)
+                total[1] += np.bincount(units[:-1] * CLASSES + classes[1:], minlength=UNITS * CLASSES)
         table = np.concatenate(total.reshape(2, UNITS, CLASSES), axis=1)
         seen = np.flatnonzero(table.any(axis=1))
         yield pa.RecordBatch.from_arrays([pa.array(seen), *(pa.array(table[seen, i]) for i in range(2 * CLASSES))], ["unit", *names])
 
-    rows = encoded.select("units").mapInArrow(count, "unit long, " + ", ".join(f"{name} long" for name in names))
+    rows = encoded.select("tokens", "endings").mapInArrow(count, "unit long, " + ", ".join(f"{name} long" for name in names))
     found = rows.groupBy("unit").agg(*[F.sum(name).alias(name) for name in names]).toArrow()  # UNITS rows at most
     table = np.zeros((UNITS, 2 * CLASSES))
     table[found["unit"].to_numpy()] = np.stack([found[name].to_numpy() for name in names], axis=1)
@@ -168,56 +187,79 @@ def fit_units(encoded: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def place_rare_words(encoded: DataFrame, class_of: np.ndarray, chances: np.ndarray) -> DataFrame:
-    """``word_hash, class`` of every rare word of the training texts: the class that suits its own neighbours best."""
+    """``word_hash, class, n`` of every rare word of the training texts: the class that suits its own neighbours best.
+
+    Each row of texts sends a rare word once, with the pairs of classes it stands
+    between; sorted by word, they are summed while they stream through a task.
+    """
+    gains = (chances[:, None, :] + chances.T[None, :, :]).reshape(CLASSES * CLASSES, CLASSES)  # by class before and after
+    gains[:, 0] = -np.inf  # only ends have class 0
 
     def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            units = batch["units"].flatten().to_numpy()
-            classes = np.concatenate(([0], class_of[units]))
-            at = np.flatnonzero(units > OWN_UNITS)  # never the last one, which is an end
-            yield pa.RecordBatch.from_arrays([batch["rare"].flatten(), pa.array((classes[at] * CLASSES + classes[at + 2]).astype(np.int32))], ["word_hash", "between"])
-
-    def gain(k: int) -> Column:
-        values = (chances[:, k][:, None] + chances[k]).ravel().tolist()  # by class before and class after
-        return F.sum(F.get(F.split(F.lit(" ".join(map(repr, values))), " ").cast("array<double>"), F.col("between")))
-
-    # Each place is shuffled as two numbers; summing before the shuffle would send all gains of a word from every task.
-    found = encoded.select("units", "rare").mapInArrow(neighbours, "word_hash long, between int").repartition("word_hash")
-    gains = found.groupBy("word_hash").agg(F.array(*[gain(k) for k in range(1, CLASSES)]).alias("gains"))
-    return gains.select("word_hash", F.array_position("gains", F.array_max("gains")).cast("int").alias("class"))
-
-
-def _with_classes(encoded: DataFrame, rare_words: DataFrame, class_of: np.ndarray) -> DataFrame:
-    """``row, doc_id, held_out, n_known, count_score, classes``, now with the counts of rare words (``word_hash, class, n``)."""
-    tokens = encoded.select(F.col("row").alias("of_row"), F.posexplode("rare").alias("place", "rare_word"))
-    tokens = tokens.join(rare_words, F.col("rare_word") == F.col("word_hash"))
-    tokens = tokens.groupBy("of_row").agg(
-        F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") + 1.0)).alias("rare_score"), F.collect_list(F.col("place") * CLASSES + F.col("class")).alias("placed")
+            for tokens, words, endings in _arrays(batch, "tokens", "words", "endings"):
+                classes = np.concatenate(([0], np.concatenate((class_of[: 1 + OWN_UNITS], class_of[endings]))[tokens]))
+                at = np.flatnonzero(tokens > OWN_UNITS)  # never the last one, which is an end
+                at = at[np.argsort(tokens[at], kind="stable")]
+                between = (classes[at] * CLASSES + classes[at + 2]).astype(np.int16)
+                ends = np.cumsum(np.bincount(tokens[at] - 1 - OWN_UNITS, minlength=len(words)))
+                lists = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], ends)), pa.int32()), pa.array(between))
+                yield pa.RecordBatch.from_arrays([pa.array(words), lists], ["word_hash", "between"])
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def rows(words: np.ndarray, sums: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(words), pa.array(sums.argmax(axis=1).astype(np.int32)), pa.array(n)], ["word_hash", "class", "n"])
+
+        words, sums, n = np.zeros(0, dtype=np.int64), np.zeros((0, CLASSES)), np.zeros(0, dtype=np.int64)  # the word that may go on
+        for batch in batches:
+            for at in range(0, len(batch), 1000):
+                part = batch.slice(at, 1000)
+                sizes = part["between"].value_lengths().to_numpy().astype(np.int64)
+                own = np.add.reduceat(gains[part["between"].flatten().to_numpy()], np.cumsum(sizes) - sizes)
+                words, sums, n = np.concatenate((words, part["word_hash"].to_numpy())), np.concatenate((sums, own)), np.concatenate((n, sizes))
+                first = np.flatnonzero(np.concatenate(([True], words[1:] != words[:-1])))
+                words, sums, n = words[first], np.add.reduceat(sums, first), np.add.reduceat(n, first)
+                yield rows(words[:-1], sums[:-1], n[:-1])
+                words, sums, n = words[-1:], sums[-1:], n[-1:]
+        yield rows(words, sums, n)
+
+    found = encoded.select("tokens", "words", "endings").mapInArrow(neighbours, "word_hash long, between array<smallint>")
+    return found.repartition("word_hash").sortWithinPartitions("word_hash").mapInArrow(choose, "word_hash long, class int, n long")
+
+
+def _with_classes(encoded: DataFrame, rare_words: DataFrame, class_of: np.ndarray, vocabulary: Vocabulary) -> DataFrame:
+    """``held_out, doc_id, size, n_known, count_score, classes``, many texts in one row.
+
+    ``n_known`` counts a text's tokens that were seen in training, and ``count_score``
+    sums log10(count + 1) over all of them.
+    """
+    wanted = encoded.select(F.col("block").alias("of_block"), F.posexplode("words").alias("place", "word"))
+    found = wanted.join(rare_words, F.col("word") == F.col("word_hash")).groupBy("of_block").agg(
+        F.collect_list("place").alias("places"), F.collect_list("class").alias("found_classes"), F.collect_list("n").alias("found_n")
     )
-    kept = ["row", "doc_id", "held_out", "n_known", "count_score"]
-    joined = encoded.join(tokens, F.col("row") == F.col("of_row"), "left").select(
-        "row",
-        "doc_id",
-        "held_out",
-        (F.col("n_known") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
-        (F.col("count_score") + F.coalesce("rare_score", F.lit(0.0))).alias("count_score"),
-        "units",
-        F.size("rare").alias("n_places"),
-        F.coalesce("placed", F.array().cast("array<int>")).alias("placed"),
+    kept, counts, n_texts = ["held_out", "doc_id", "size"], vocabulary.counts, vocabulary.n_texts
+    joined = encoded.join(found, F.col("block") == F.col("of_block"), "left").select(
+        *kept, "tokens", "endings", *[F.coalesce(c, F.array().cast(f"array<{kind}>")).alias(c) for c, kind in (("places", "int"), ("found_classes", "int"), ("found_n", "long"))]
     )
 
     def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        frequent = np.zeros(1 + OWN_UNITS, dtype=np.int64)
+        frequent[: 1 + len(counts)] = np.concatenate(([n_texts], counts))
         for batch in batches:
-            units, placed = batch["units"].flatten().to_numpy(), batch["placed"].flatten().to_numpy()
-            places, sizes = batch["n_places"].to_numpy(), batch["units"].value_lengths().to_numpy()
-            classes = class_of[units].astype(np.int8)
-            first = np.repeat(np.cumsum(places) - places, batch["placed"].value_lengths().to_numpy())
-            classes[np.flatnonzero(units > OWN_UNITS)[first + placed // CLASSES]] = placed % CLASSES
-            lists = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(sizes))), pa.int32()), pa.array(classes))
-            yield pa.RecordBatch.from_arrays([*(batch[c] for c in kept), lists], [*kept, "classes"])
-
-    classed = joined.mapInArrow(classify, "row long, doc_id long, held_out boolean, n_known long, count_score double, classes array<tinyint>")
-    return write_snapshot(classed, new_run_dir(encoded.sparkSession, "classed_texts"))
+            rows = _arrays(batch, "size", "tokens", "endings", "places", "found_classes", "found_n")
+            for row, (sizes, tokens, endings, places, found_classes, found_n) in enumerate(rows):
+                class_of_token = np.concatenate((class_of[: 1 + OWN_UNITS], class_of[endings])).astype(np.int8)
+                class_of_token[1 + OWN_UNITS + places] = found_classes
+                n_of_token = np.concatenate((frequent, np.zeros(len(endings), dtype=np.int64)))
+                n_of_token[1 + OWN_UNITS + places] = found_n
+                starts = np.cumsum(sizes, dtype=np.int64) - sizes
+                known = np.add.reduceat((n_of_token > 0)[tokens].astype(np.int64), starts)
+                scores = np.add.reduceat(np.log10(n_of_token + 1.0)[tokens], starts)
+                lists = [pa.array([values], pa.list_(kind)) for values, kind in ((known, pa.int64()), (scores, pa.float64()), (class_of_token[tokens], pa.int8()))]
+                yield pa.RecordBatch.from_arrays([*(batch[c].slice(row, 1) for c in kept), *lists], [*kept, "n_known", "count_score", "classes"])
+
+    schema = "held_out boolean, doc_id array<long>, size array<int>, n_known array<long>, count_score array<double>, classes array<tinyint>"
+    return write_snapshot(joined.mapInArrow(classify, schema), new_run_dir(encoded.sparkSession, "classed_texts"))
 
 
 def count_classes(classed: DataFrame, words: np.ndarray) -> ClassModel:
@@ -240,19 +282,19 @@ def count_classes(classed: DataFrame, words: np.ndarray) -> ClassModel:
 
 
 def _class_scores(classed: DataFrame, model: ClassModel) -> DataFrame:
-    """``row, doc_id, held_out, n_known, count_score, n_tokens, class_score`` without the part that word counts add."""
+    """``doc_id, held_out, n_known, count_score, n_tokens, class_score`` (without the part that word counts add), a text in a row."""
+    names = ["doc_id", "held_out", "n_known", "count_score", "n_tokens", "class_score"]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                classes = batch["classes"].flatten().to_numpy()
+            for row, (sizes, classes) in enumerate(_arrays(batch, "size", "classes")):
                 steps = model.transitions[np.concatenate(([0], classes[:-1])), classes] - model.totals[classes]
-                sizes = batch["classes"].value_lengths().to_numpy().astype(np.int64)
-                sums = np.add.reduceat(steps, np.cumsum(sizes) - sizes)
-                kept = [batch[c] for c in ("row", "doc_id", "held_out", "n_known", "count_score")]
-                yield pa.RecordBatch.from_arrays([*kept, pa.array(sizes), pa.array(sums)], ["row", "doc_id", "held_out", "n_known", "count_score", "n_tokens", "class_score"])
+                sums = np.add.reduceat(steps, np.cumsum(sizes, dtype=np.int64) - sizes)
+                held_out = pa.array(np.full(len(sizes), batch["held_out"][row].as_py()))
+                doc_id, n_known, count_score = (batch[c][row].values for c in ("doc_id", "n_known", "count_score"))
+                yield pa.RecordBatch.from_arrays([doc_id, held_out, n_known, count_score, pa.array(sizes.astype(np.int64)), pa.array(sums)], names)
 
-    return classed.mapInArrow(score, "row long, doc_id long, held_out boolean, n_known long, count_score double, n_tokens long, class_score double")
+    return classed.mapInArrow(score, "doc_id long, held_out boolean, n_known long, count_score double, n_tokens long, class_score double")
 
 
 def score_texts(documents: DataFrame) -> DataFrame:
@@ -270,12 +312,11 @@ def score_texts(documents: DataFrame) -> DataFrame:
     encoded = _encode(documents, vocabulary)
     training = encoded.where("not held_out")
     class_of, chances = fit_units(training)
-    counts = vocabulary.words.select(F.xxhash64("word").alias("word_hash"), "n")
-    rare_words = write_snapshot(place_rare_words(training, class_of, chances).join(counts, "word_hash"), new_run_dir(documents.sparkSession, "rare_words"))
+    rare_words = write_snapshot(place_rare_words(training, class_of, chances), new_run_dir(documents.sparkSession, "rare_words"))
     words = np.bincount(class_of[: 1 + len(vocabulary.known)], minlength=CLASSES)  # the end counts as a word
     for row in rare_words.groupBy("class").agg(F.count("*").alias("words")).collect():
         words[row["class"]] += row.words
-    classed = _with_classes(encoded, rare_words, class_of)
+    classed = _with_classes(encoded, rare_words, class_of, vocabulary)
     scored = _class_scores(classed, count_classes(classed.where("not held_out"), words))
     every_token = F.lit(float(np.log10(vocabulary.n_tokens + vocabulary.n_distinct + 1)))
     return scored.select(
