@@ -214,11 +214,15 @@ def letter_model_of(documents: DataFrame) -> LetterModel:
 
 
 def keep_identified(documents: DataFrame, model: LetterModel) -> DataFrame:
-    """``documents`` without those whose language is not known; rows of one ``doc_id`` go only if all of them do."""
+    """``documents`` without those whose language is not known; rows of one ``doc_id`` go only if all of them do.
+
+    A document that is filed under a language too rare to be learned cannot be judged, so it stays.
+    """
     found = identify_languages(document_texts(documents), model)
     unknown = found.groupBy(F.col("doc_id").alias("unknown_id")).agg(F.max("accepted").alias("any")).where("not any").select("unknown_id")
     unknown = write_snapshot(unknown, new_run_dir(documents.sparkSession, "unknown_languages"))
-    return documents.join(unknown, F.col("doc_id").eqNullSafe(F.col("unknown_id")), "left_anti")
+    judged = F.coalesce(documents["lang"], F.lit("")).isin("", *model.languages)
+    return documents.join(unknown, documents["doc_id"].eqNullSafe(unknown["unknown_id"]) & judged, "left_anti")
 
 
 def corpus_languages(spark: SparkSession, sf_dir: str) -> DataFrame:

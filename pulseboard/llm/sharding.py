@@ -17,7 +17,7 @@ from pulseboard.llm.totals import running_total
 from pulseboard.sources.storage import new_run_dir, write_snapshot
 
 SHARDS = 8
-#: A cut may miss its byte count by this part of the node if that keeps equal texts together.
+#: A cut may miss its byte count by this part of the node, which saves a closer look.
 TOLERANCE = 0.001
 #: A dimension is ordered by 15 bits of its value, then by 48 bits of the text's hash.
 VALUE_BITS, HASH_BITS = 15, 48
@@ -30,15 +30,11 @@ class Node:
 
     leaves: int
     dimension: str = ""
-    cut: tuple[int, int] = (0, 0)
+    cut: int = 0
     left: Node | None = None
     right: Node | None = None
 
 
-def _hash63(*columns: Column) -> Column:
-    return F.shiftrightunsigned(F.xxhash64(*columns), 1)
-
-
 def text_size(text: Column) -> Column:
     """Bytes of the text in UTF-8, and one for the document itself."""
     return F.coalesce(F.octet_length(text), F.lit(0)).cast("long") + 1
@@ -57,9 +53,7 @@ def _shard(node: Node, first: int = 0) -> Column:
     """Number of the leaf a row falls into; needs the columns that ``_order_keys`` makes."""
     if node.left is None:
         return F.lit(first)
-    key, (at, inner) = F.col(node.dimension), node.cut
-    right = (key > at) | ((key == at) & (F.col("_inner") >= inner))
-    return F.when(right, _shard(node.right, first + node.left.leaves)).otherwise(_shard(node.left, first))
+    return F.when(F.col(node.dimension) >= node.cut, _shard(node.right, first + node.left.leaves)).otherwise(_shard(node.left, first))
 
 
 def _order_keys(dimensions: dict[str, Column], ranges: dict[str, tuple[float, float]]) -> list[Column]:
@@ -70,26 +64,22 @@ def _order_keys(dimensions: dict[str, Column], ranges: dict[str, tuple[float, fl
         low, high = ranges[name]
         step = F.floor((F.coalesce(value, F.lit(low)) - low) / ((high - low) or 1.0) * top)
         keys.append((F.shiftleft(F.greatest(F.least(step, F.lit(top)), F.lit(0)).cast("long"), HASH_BITS) + text_hash).alias(f"_{name}"))
-    return [*keys, _hash63(F.col("doc_id")).alias("_inner")]
-
-
-def _cut(rows: DataFrame, key: str, total: int, below: float) -> tuple[int, int]:
-    """The point in the order of ``key``, then ``_inner``, that has about ``below`` bytes before it."""
-    found = [0, 0]
-    for place, column in enumerate((key, "_inner")):
-        for shift in range(63 - 63 % DIGIT_BITS, -1, -DIGIT_BITS):
-            digits = rows.groupBy(F.shiftright(column, shift).alias("digit")).agg(F.sum("size").alias("bytes"))
-            running = F.sum("bytes").over(Window.partitionBy(F.lit(0)).orderBy("digit"))
-            at = digits.withColumn("running", running).where(F.col("running") >= below).orderBy("digit").first()
-            before = at.running - at.bytes
-            found[place] = at.digit << shift
-            if below - before <= TOLERANCE * total:
-                return found[0], found[1]
-            if at.running - below <= TOLERANCE * total:
-                found[place] = (at.digit + 1) << shift
-                return found[0], found[1]
-            rows, below = rows.where(F.shiftright(column, shift) == at.digit), below - before
-    return found[0], found[1]
+    return keys
+
+
+def _cut(rows: DataFrame, key: str, total: int, below: float) -> int:
+    """The point in the order of ``key`` that has about ``below`` bytes before it; never within equal texts."""
+    found = 0
+    for shift in range(63 - 63 % DIGIT_BITS, -1, -DIGIT_BITS):
+        digits = rows.groupBy(F.shiftright(key, shift).alias("digit")).agg(F.sum("size").alias("bytes"))
+        running = F.sum("bytes").over(Window.partitionBy(F.lit(0)).orderBy("digit"))
+        at = digits.withColumn("running", running).where(F.col("running") >= below).orderBy("digit").first()
+        short, over = below - (at.running - at.bytes), at.running - below
+        found = (at.digit if short <= over else at.digit + 1) << shift
+        if min(short, over) <= TOLERANCE * total:
+            break
+        rows, below = rows.where(F.shiftright(key, shift) == at.digit), short
+    return found
 
 
 def _grow(rows: DataFrame, dimensions: list[str], leaves: int) -> Node:
@@ -111,10 +101,9 @@ def shard_documents(documents: DataFrame, dimensions: dict[str, Column] | None =
 
     The tree is cut until leaves reach ``target_bytes``; without it there are
     ``SHARDS`` shards. Copies of a text stay in one shard as long as all
-    ``dimensions`` derive from the text, unless they weigh more than the
-    tolerance; then they are parted by a hash of ``doc_id``. NULL texts are
-    empty, NULL values of a dimension count as its smallest one, and a column
-    named ``shard`` is replaced.
+    ``dimensions`` derive from the text, so a text with very many copies makes its
+    shard larger than the others. NULL texts are empty, NULL values of a dimension count as
+    its smallest one, and a column named ``shard`` is replaced.
     """
     dimensions = dimensions or text_dimensions()
     sized = documents.select(text_size(F.col("text")).alias("size"), *[v.alias(n) for n, v in dimensions.items()])
@@ -127,8 +116,9 @@ def shard_documents(documents: DataFrame, dimensions: dict[str, Column] | None =
         documents.select(text_size(F.col("text")).alias("size"), *keys), new_run_dir(documents.sparkSession, "shard_keys")
     )
     tree = _grow(rows, [f"_{n}" for n in dimensions], leaves)
-    kept = [c for c in documents.columns if c != "shard"]
-    return documents.select(*kept, *keys).select(*kept, _shard(tree).cast("int").alias("shard"))
+    whole = documents.select(F.struct("*").alias("document"), *keys)  # keys cannot clash with the table's own names
+    kept = [F.col("document").getField(c).alias(c) for c in documents.columns if c != "shard"]
+    return whole.select(*kept, _shard(tree).cast("int").alias("shard"))
 
 
 def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
