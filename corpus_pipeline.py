@@ -29,8 +29,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def cut_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each document's shard."""
-    return sharding.shard_documents(docs)
+    """Add each document's ``position`` in training and its ``shard``; a shard holds its documents in that order."""
+    sharded = sharding.shard_documents(mixing.training_positions(docs))
+    return sharded.repartitionByRange("shard", "position").sortWithinPartitions("shard", "position")
 
 
 STAGES = [
