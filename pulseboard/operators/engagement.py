@@ -1,8 +1,8 @@
-"""Disengagement risk: how likely a participant is to stop answering.
+"""Disengagement risk: how likely a participant is to leave.
 
 The history of answers is cut at past moments, eight weeks apart. Features of a
-person describe the weeks before a cut; the label says whether someone who still
-answered shortly before it gave no answer in the eight weeks after it. A logistic
+person describe the weeks before a cut; the label says whether someone who was a
+member then and still answered was deactivated in the eight weeks after it. A logistic
 regression learns from the earlier cuts, is checked on the latest one whose
 outcome is known, and scores the roster at the current moment. People are found
 through the pseudonymous token that check-in stores, so no identity leaves the
@@ -36,7 +36,7 @@ FEATURES = [
     "mood_trend",
     "workload_mean",
 ]
-#: Weeks between cuts, after which a silent person counts as gone, and in which an answer counts as recent.
+#: Weeks between cuts, in which leaving counts for a cut, and in which an answer counts as recent.
 PERIOD_WEEKS = 8
 #: Cuts that the model learns from.
 TRAINING_CUTS = 6
@@ -58,11 +58,24 @@ def _monday(moment: _dt.datetime | str) -> _dt.date:
     return day - _dt.timedelta(days=day.weekday())
 
 
-def answer_histories(responses: DataFrame, as_of: _dt.datetime | str) -> DataFrame:
+def leavers(roster_history: DataFrame, cuts: list[_dt.date]) -> DataFrame:
+    """``member, at, stopped`` for every token with a period that covers a cut: deactivated in the weeks after it?"""
+    began, ended = F.to_date("activated_at"), F.to_date("deactivated_at")
+    periods = roster_history.where("activated_at is null or deactivated_at is null or deactivated_at > activated_at").select(
+        pseudonymize("pseudonym", "team").alias("member"), began.alias("began"), ended.alias("ended"), F.explode(F.array(*map(F.lit, cuts))).alias("at")
+    )
+    covering = periods.where((F.col("began").isNull() | (F.col("began") < F.col("at"))) & (F.col("ended").isNull() | (F.col("ended") >= F.col("at"))))
+    # Someone with overlapping periods leaves when the last of them ends.
+    last = F.max(F.coalesce("ended", F.lit(_dt.date.max)))
+    return covering.groupBy("member", "at").agg((last < F.date_add("at", 7 * PERIOD_WEEKS)).cast("double").alias("stopped"))
+
+
+def answer_histories(responses: DataFrame, roster_history: DataFrame, as_of: _dt.datetime | str) -> DataFrame:
     """``anon_token, cut``, :data:`FEATURES` and ``stopped`` per person and cut, for people who answered before it.
 
-    The last cut is the Monday of ``as_of``'s week; its ``stopped`` is not known and
-    NULL. Responses are aggregated to person-weeks once, for all cuts.
+    The last cut is the Monday of ``as_of``'s week. ``stopped`` is not known there, and
+    for people who were no members at a cut, so it is NULL. Responses are
+    aggregated to person-weeks once, for all cuts.
     """
     now = _monday(as_of)
     cuts = [now - _dt.timedelta(weeks=PERIOD_WEEKS * i) for i in range(TRAINING_CUTS + 2)]
@@ -76,7 +89,7 @@ def answer_histories(responses: DataFrame, as_of: _dt.datetime | str) -> DataFra
     def before(value, within: int | None = None):
         return F.when((ago > 0) & (ago <= within) if within else ago > 0, value)
 
-    at_cuts = weeks.withColumn("cut", F.explode(F.array(*map(F.lit, cuts)))).where(ago > -PERIOD_WEEKS)
+    at_cuts = weeks.withColumn("cut", F.explode(F.array(*map(F.lit, cuts)))).where(ago > 0)
     people = at_cuts.groupBy("anon_token", "cut").agg(
         F.count(before(F.lit(1))).cast("double").alias("weeks_answered"),
         F.max(before(ago)).alias("tenure_weeks"),
@@ -85,12 +98,11 @@ def answer_histories(responses: DataFrame, as_of: _dt.datetime | str) -> DataFra
         F.coalesce(F.avg(before(F.col("mood"))), F.lit(0.0)).alias("mood_mean"),
         F.avg(before(F.col("mood"), PERIOD_WEEKS // 2)).alias("_recent_mood"),
         F.coalesce(F.avg(before(F.col("workload"))), F.lit(0.0)).alias("workload_mean"),
-        (F.count(F.when(ago <= 0, 1)) == 0).alias("_silent"),
     ).where("weeks_answered > 0")
+    people = people.join(leavers(roster_history, cuts[1:]), (F.col("anon_token") == F.col("member")) & (F.col("cut") == F.col("at")), "left")
     return people.withColumns({
         "answer_ratio": F.col("weeks_answered") / F.col("tenure_weeks"),
         "mood_trend": F.coalesce(F.col("_recent_mood") - F.col("mood_mean"), F.lit(0.0)),
-        "stopped": F.when(F.col("cut") < F.lit(now), F.col("_silent").cast("double")),
     }).select("anon_token", "cut", *FEATURES, "stopped")
 
 
@@ -102,12 +114,15 @@ def disengagement_model(histories: DataFrame, participants: DataFrame, as_of: _d
     """Fit the risk model on :func:`answer_histories` and score the roster at ``as_of``.
 
     Someone without an answer in the last :data:`PERIOD_WEEKS` weeks has already
-    stopped: their risk is 1 and their band ``stopped``.
+    stopped: their risk is 1 and their band ``stopped``. For the others ``risk`` is the
+    chance of leaving within that time; it is ``high`` from twice the usual rate on, and ``medium`` above that rate.
     """
     now = _monday(as_of)
     latest = now - _dt.timedelta(weeks=PERIOD_WEEKS)
     answering = histories.where("recent_weeks > 0")
-    train, holdout = answering.where(F.col("cut") < F.lit(latest)), answering.where(F.col("cut") == F.lit(latest))
+    known = answering.where("stopped is not null")
+    train, holdout = known.where(F.col("cut") < F.lit(latest)), known.where(F.col("cut") == F.lit(latest))
+    usual = F.lit(train.agg(F.avg("stopped")).first()[0] or 0.0)
     # Logistic regression standardizes features internally, so no scaler stage is needed.
     model = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="features"),
@@ -124,7 +139,7 @@ def disengagement_model(histories: DataFrame, participants: DataFrame, as_of: _d
         "pseudonym", "team", "active", *FEATURES, F.coalesce("_risk", F.lit(1.0)).alias("risk"), F.col("_risk").isNull().alias("_gone")
     ).withColumn(
         "risk_band",
-        F.when(F.col("_gone"), "stopped").when(risk >= 0.66, "high").when(risk >= 0.33, "medium").otherwise("low"),
+        F.when(F.col("_gone"), "stopped").when(risk >= 2 * usual, "high").when(risk > usual, "medium").otherwise("low"),
     ).drop("_gone")
     return RiskModel(
         scores, _auc(checked, "rawPrediction") if checked else None, _auc(checked, "weeks_since_last") if checked else None,

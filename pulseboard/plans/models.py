@@ -24,7 +24,7 @@ def disengagement_model(
     """Train the disengagement model, write scores and held-out quality, and return the scores."""
     t = Tables(spark, base_dir)
     run = new_run_dir(spark, "disengagement_model", out_dir)
-    histories = write_snapshot(engagement.answer_histories(t.responses, as_of), f"{run}/histories")
+    histories = write_snapshot(engagement.answer_histories(t.responses, t.roster_history, as_of), f"{run}/histories")
     model = engagement.disengagement_model(histories, t.participants, as_of)
     spark.createDataFrame(
         [(model.holdout_auc, model.silence_auc, model.train_rows, model.holdout_rows)],

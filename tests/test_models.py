@@ -7,6 +7,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from pulseboard.functions import pseudonymize
 from pulseboard.operators.engagement import answer_histories, disengagement_model
@@ -43,11 +44,12 @@ def test_forecast_weighs_all_weeks_by_age(spark):
 def test_risk_model_beats_silence_on_later_leavers(spark):
     # Made-up roster: moods fall for weeks before people stop, at any time of the year.
     rng = random.Random(5)
-    people, responses = [], []
+    people, responses, periods = [], [], []
     monday = dt.datetime(2024, 1, 1, 9)
     for i in range(600):
         people.append((f"P{i}", "Team · A", None, True, None))
         stop = rng.randint(10, 90)
+        periods.append((i, f"P{i}", "Team · A", None, monday + dt.timedelta(weeks=stop) if stop < 54 else None))
         for w in range(min(stop, 54)):
             if rng.random() < 0.7:
                 mood = rng.randint(1, 2) if stop - w < 12 else rng.randint(3, 5)
@@ -57,7 +59,8 @@ def test_risk_model_beats_silence_on_later_leavers(spark):
     r = spark.createDataFrame(responses, "id bigint, submitted_at timestamp_ntz, pseudonym string, team string, mood int, workload string, communication int")
     r = r.withColumn("anon_token", pseudonymize("pseudonym", "team")).drop("pseudonym")
     as_of = "2025-01-13 00:00:00"
-    model = disengagement_model(answer_histories(r, as_of), p, as_of)
+    history = spark.createDataFrame(periods, SCHEMAS["roster_history"])
+    model = disengagement_model(answer_histories(r, history, as_of), p, as_of)
     assert model.train_rows > model.holdout_rows > 0
     assert model.holdout_auc > 0.8 and model.holdout_auc > model.silence_auc
     scores = {s["pseudonym"]: s for s in model.scores.collect()}
@@ -67,9 +70,19 @@ def test_risk_model_beats_silence_on_later_leavers(spark):
 def test_histories_look_back_from_the_cut_and_label_after_it(spark):
     days = [dt.datetime(2024, 11, 4), dt.datetime(2024, 11, 11), dt.datetime(2025, 1, 8)]
     rows = [(i, day, "a", "T", 2 + i, "passt", 3) for i, day in enumerate(days)] + [(9, days[0], "b", "T", 3, "passt", 3)]
-    got = {(r["anon_token"], str(r["cut"])): r for r in answer_histories(spark.createDataFrame(rows, SCHEMAS["responses"]), "2025-01-13").collect()}
+    tokens = {pseudonymized: who for who, pseudonymized in zip("ab", [r[0] for r in spark.createDataFrame([("a",), ("b",)], "p string").orderBy("p").select(pseudonymize("p", F.lit("T"))).collect()])}
+    responses = spark.createDataFrame(rows, SCHEMAS["responses"]).withColumn("anon_token", pseudonymize("anon_token", "team"))
+    periods = [("a", None, dt.datetime(2024, 1, 1)), ("a", dt.datetime(2024, 6, 1), None), ("b", None, dt.datetime(2025, 1, 2)), ("b", None, dt.datetime(2024, 12, 2))]
+    history = spark.createDataFrame([(i, who, "T", start, end) for i, (who, start, end) in enumerate(periods)], SCHEMAS["roster_history"])
+    got = {(tokens[r["anon_token"]], str(r["cut"])): r for r in answer_histories(responses, history, "2025-01-13").collect()}
     assert set(got) == {(who, cut) for who in "ab" for cut in ("2024-11-18", "2025-01-13")}
     then, now = got["a", "2024-11-18"], got["a", "2025-01-13"]
     assert (then["weeks_answered"], then["tenure_weeks"], then["weeks_since_last"], then["mood_mean"], then["stopped"]) == (2, 2, 1, 2.5, 0)
     assert (now["weeks_answered"], now["weeks_since_last"], now["recent_weeks"], now["stopped"]) == (3, 1, 1, None)
     assert got["b", "2024-11-18"]["stopped"] == 1
+
+
+def test_risk_model_beats_silence_on_stored_histories(spark, data_root):
+    t, as_of = Tables(spark, f"{data_root}/sf0.1"), "2025-01-13 00:00:00"
+    model = disengagement_model(answer_histories(t.responses, t.roster_history, as_of), t.participants, as_of)
+    assert model.holdout_auc > model.silence_auc + 0.05
