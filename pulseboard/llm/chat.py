@@ -56,7 +56,7 @@ class ChatFormat:
 
     def encode(self, role: str, text: str) -> tuple[np.ndarray, np.ndarray]:
         """Ids of one message, and a mask that is true for its text if the trained role says it."""
-        header, body, line_end = self.encoding.encode_ordinary_batch([escape(role) + "\n", escape(text), "\n"], num_threads=1)
+        header, body, line_end = map(self.encoding.encode_ordinary, (escape(role) + "\n", escape(text), "\n"))
         ids = np.concatenate([[self.start], header, body, [self.end], line_end]).astype(np.int32)
         steps = np.zeros(len(ids) + 1, dtype=np.int8)
         if role == TRAINED_ROLE:
