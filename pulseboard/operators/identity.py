@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulseboard.constants import STATUS_APPROVED
-from pulseboard.functions import pseudonymize, strip_ws
+from pulseboard.functions import is_demo_team, pseudonymize, strip_ws
 
 #: Tables that hold something of a person, in the order of the report.
 PERSONAL_TABLES = ("participants", "registrations", "signups", "deliveries", "responses", "roster_history")
@@ -88,3 +88,26 @@ def erase_people(requests: DataFrame, tables: dict[str, DataFrame]) -> tuple[Dat
         counts = counts.unionByName(found.select("address", F.lit(name).alias("table_name"), "n"))
     account = counts.groupBy(F.col("address").alias("email"), "table_name").agg(F.sum("n").alias("deleted"))
     return account, left
+
+
+def consent_audit(participants: DataFrame, registrations: DataFrame, responses: DataFrame) -> DataFrame:
+    """Since when each participant's consent is on record, and how many answers were stored without it.
+
+    Returns ``pseudonym, team, email, consented_at, answers, unproven``, one row per roster
+    entry outside the demo team. Consent is the earliest one registered under the person's address.
+    Answers without a time, or before consent, are unproven; without consent, all are.
+    Answers are counted by token and consent first and then joined with the roster.
+    """
+    consents = registrations.groupBy(address("email").alias("_address")).agg(F.min("consented_at").alias("consented_at"))
+    people = participants.where(~is_demo_team("team")).select("pseudonym", "team", "email").join(
+        consents.where("_address is not null and consented_at is not null"), address("email") == F.col("_address"), "left"
+    ).withColumn("_token", pseudonymize("pseudonym", "team"))
+    since = people.select(F.col("_token").alias("_by"), F.col("consented_at").alias("_since")).distinct()
+    proven = F.coalesce(F.col("submitted_at") >= F.col("_since"), F.lit(False))
+    counts = responses.select("anon_token", "submitted_at").join(since, F.col("anon_token") == F.col("_by")).groupBy("_by", "_since").agg(
+        F.count("*").alias("answers"), F.count_if(~proven).alias("unproven")
+    )
+    none = F.lit(0).cast("long")
+    return people.join(counts, (F.col("_token") == F.col("_by")) & F.col("consented_at").eqNullSafe(F.col("_since")), "left").select(
+        "pseudonym", "team", "email", "consented_at", F.coalesce("answers", none).alias("answers"), F.coalesce("unproven", none).alias("unproven")
+    )

@@ -313,3 +313,42 @@ def week_report(responses: DataFrame, participants: DataFrame, registrations: Da
     return counts.join(kpis, "team", "left").select(
         "team", "week_start", "mood_avg", "communication_avg", "workload_avg", F.coalesce("responses", F.lit(0)).alias("responses"), "mood_delta", *zero
     )
+
+
+def mood_change_sources(responses: DataFrame) -> DataFrame:
+    """Per team and week: how far the mood moved since the team's previous week, and why.
+
+    ``same_people_delta`` is the mean change among people who answered in both weeks, NULL if
+    nobody did; ``mix_delta`` is the rest of ``mood_delta``, due to other people answering.
+    A person's first valid answer of a week counts. Each answer carries the person's
+    previous one along, so that weeks are compared without joining people to themselves.
+    """
+    valid = with_week(responses).where(
+        F.col("team").isNotNull() & F.col("submitted_at").isNotNull() & F.col("anon_token").isNotNull() & F.col("mood").between(RATING_MIN, RATING_MAX)
+    )
+    first = valid.groupBy("team", "anon_token", "week_start").agg(F.min(F.struct("submitted_at", "id", "mood")).alias("first"))
+    person = Window.partitionBy("team", "anon_token").orderBy("week_start")
+    answers = first.select("team", "anon_token", "week_start", F.col("first.mood").alias("mood")).withColumns(
+        {"before": F.lag("week_start").over(person), "change": F.col("mood") - F.lag("mood").over(person)}
+    )
+    gaps = answers.groupBy("team", "week_start", "before").agg(F.count("*").alias("n"), F.sum("mood").alias("mood"), F.sum("change").alias("change"))
+    earlier = Window.partitionBy("team").orderBy(F.unix_date("week_start")).rangeBetween(Window.unboundedPreceding, -1)
+    stayed = F.col("before") == F.col("previous_week")
+    weeks = gaps.withColumn("previous_week", F.max("week_start").over(earlier)).groupBy("team", "week_start", "previous_week").agg(
+        F.sum("n").alias("people"),
+        (F.sum("mood") / F.sum("n")).alias("mood"),
+        F.coalesce(F.sum(F.when(stayed, F.col("n"))), F.lit(0)).cast("long").alias("people_stayed"),
+        F.sum(F.when(stayed, F.col("change"))).alias("change"),
+    )
+    in_order = Window.partitionBy("team").orderBy("week_start")
+    return (
+        weeks.withColumns({
+            "people_joined": F.col("people") - F.col("people_stayed"),
+            "people_left": F.lag("people").over(in_order) - F.col("people_stayed"),
+            "mood_delta": F.col("mood") - F.lag("mood").over(in_order),
+            "same_people_delta": F.when(F.col("people_stayed") > 0, F.col("change") / F.col("people_stayed")),
+        })
+        .where("previous_week is not null")
+        .withColumn("mix_delta", F.col("mood_delta") - F.col("same_people_delta"))
+        .select("team", "week_start", "previous_week", "people_stayed", "people_joined", "people_left", "mood_delta", "same_people_delta", "mix_delta")
+    )

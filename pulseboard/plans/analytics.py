@@ -21,7 +21,7 @@ from pulseboard.functions import (
     week_label,
     week_start,
 )
-from pulseboard.operators import directory, membership, metrics, organisation
+from pulseboard.operators import directory, identity, membership, metrics, organisation
 from pulseboard.sources import Folders, Tables
 from pulseboard.operators import checkins
 from pulseboard.operators import registrations
@@ -363,3 +363,14 @@ def anonymous_report(spark: SparkSession, base_dir: Folders) -> DataFrame:
     """Weekly results per team in which no figure rests on fewer than three people."""
     t = Tables(spark, base_dir)
     return organisation.anonymous_report(t.responses, t.teams)
+
+
+def mood_change_sources(spark: SparkSession, base_dir: Folders) -> DataFrame:
+    """Whether a team's mood moved because people feel different or because different people answered."""
+    return metrics.mood_change_sources(Tables(spark, base_dir).responses)
+
+
+def consent_audit(spark: SparkSession, base_dir: Folders) -> DataFrame:
+    """Each participant's consent on record, and the answers stored before or without it."""
+    t = Tables(spark, base_dir)
+    return identity.consent_audit(t.participants, t.registrations, t.responses)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from pulseboard.constants import DEFAULT_APP_URL
 from pulseboard.functions import strip_ws
-from pulseboard.operators import checkins, identity, maintenance, membership, metrics, registrations, reminders
+from pulseboard.operators import checkins, identity, maintenance, membership, merging, metrics, registrations, reminders
 from pulseboard.sources.storage import STEPS, new_run, runs_of, write_responses, write_snapshot
 from pulseboard.sources import Folders, Tables
 from pulseboard.sources.backup import BACKUP_FILES, read_backup
@@ -330,6 +330,25 @@ def erase_people(spark: SparkSession, base_dir: Folders, requests: DataFrame, ou
         return write_snapshot(account, f"{run}/account")
 
 
+def merge_teams(spark: SparkSession, base_dir: Folders, merges: DataFrame, out_dir: str | None = None) -> DataFrame:
+    """Merge each team ``old_name`` into ``new_name``; write all six tables; return where the merged teams' people are.
+
+    Who moves is written first, so that every table follows the same decisions.
+    """
+    t = Tables(spark, base_dir)
+    with new_run(spark, "merge_teams", out_dir) as run:
+        tables = {name: getattr(t, name) for name in merging.MERGED_TABLES}
+        accepted = write_snapshot(merging.valid_merges(merges, t.teams), f"{run}/merges")
+        placed = write_snapshot(merging.place_people(t.participants, accepted), f"{run}/placed")
+        merged = merging.merge_teams(accepted, placed, tables)
+        for name, df in merged.tables.items():
+            if name == "responses":
+                write_responses(df, f"{run}/{name}", like=t.responses)
+            else:
+                write_snapshot(df, f"{run}/{name}")
+        return write_snapshot(merged.people, f"{run}/people")
+
+
 def import_backup(spark: SparkSession, backup_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the app's CSV backup as this library's tables; rebuild companies from the teams; return the responses.
 
