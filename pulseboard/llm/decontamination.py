@@ -1,10 +1,11 @@
 """Find benchmark passages in training documents by winnowed fingerprints.
 
-Both sides are cut into word windows. The fingerprint of a window is the
-smallest hash among its word k-grams, so that two equal windows always have the
-same fingerprint and every shared span of at least one window is found. A
-fingerprint that both sides share is extended to the whole window: only windows
-equal in all their words count as hits.
+Texts are read as word windows. The fingerprint of a window is the smallest hash
+among its word k-grams, so equal windows have equal fingerprints, and neighbouring
+windows mostly share theirs. Each document keeps a fingerprint only where it
+changes, which is at about every third word, and only these are looked up among
+the benchmark's. Around those found, the windows are compared word by word. Every
+shared span of at least one window is found, and nothing else.
 """
 
 from __future__ import annotations
@@ -23,22 +24,15 @@ def _word_hashes(text: Column) -> Column:
     return F.transform(split_words(lower_ascii(text), NOT_WORD), lambda word: F.xxhash64(word))
 
 
-def _gram(hashes: Column, start: Column, length: int) -> Column:
-    return F.xxhash64(*[F.get(hashes, start + i) for i in range(length)])
-
-
-def _window_keys(hashes: Column, start: Column, length: int, gram: int) -> tuple[Column, Column]:
-    """The winnowed fingerprint of the window at ``start``, and a hash of all its words.
-
-    A window shorter than ``gram`` words is its own only gram.
-    """
+def _fingerprint(hashes: Column, start: Column, length: int, gram: int) -> Column:
+    """The smallest gram hash in the window at ``start``; a window shorter than ``gram`` is its own only gram."""
     gram = min(gram, length)
-    grams = [_gram(hashes, start + i, gram) for i in range(length - gram + 1)]
-    return (F.least(*grams) if len(grams) > 1 else grams[0]), _gram(hashes, start, length)
+    grams = [F.xxhash64(*[F.get(hashes, start + i + k) for k in range(gram)]) for i in range(length - gram + 1)]
+    return F.least(*grams) if len(grams) > 1 else grams[0]
 
 
 def benchmark_windows(benchmark: DataFrame, window: int = WINDOW_WORDS, gram: int = GRAM_WORDS) -> DataFrame:
-    """Distinct windows of the items: ``length, fingerprint, words_hash, item_ids``.
+    """Distinct windows of the items: ``length, fingerprint, words, item_ids``, with the hashes of their words.
 
     An item of fewer words than ``window`` is one shorter window; an item
     without words has none.
@@ -49,15 +43,37 @@ def benchmark_windows(benchmark: DataFrame, window: int = WINDOW_WORDS, gram: in
     starts = items.where("length > 0").select(
         "item_id", "hashes", "length", F.explode(F.sequence(F.lit(0), F.size("hashes") - F.col("length"))).alias("start")
     )
-    keys = [_window_keys(F.col("hashes"), F.col("start"), length, gram) for length in range(1, window + 1)]
-    by_length = [F.when(F.col("length") == n + 1, F.struct(a.alias("fingerprint"), b.alias("words_hash"))) for n, (a, b) in enumerate(keys)]
+    by_length = [F.when(F.col("length") == n, _fingerprint(F.col("hashes"), F.col("start"), n, gram)) for n in range(1, window + 1)]
     return (
-        starts.select("item_id", "length", F.coalesce(*by_length).alias("key"))
-        .groupBy("length", "key.fingerprint", "key.words_hash")
+        starts.select("item_id", "length", F.coalesce(*by_length).alias("fingerprint"), F.slice("hashes", F.col("start") + 1, F.col("length")).alias("words"))
+        .groupBy("length", "fingerprint", "words")
         .agg(F.array_sort(F.collect_set("item_id")).alias("item_ids"))
     )
 
 
+def winnowed(documents: DataFrame, lengths: list[int], gram: int = GRAM_WORDS) -> DataFrame:
+    """The fingerprints that documents keep: ``doc_id, n_words, length, fingerprint, start, words``.
+
+    For each window length, a row stands for the windows from ``start`` on that
+    share its fingerprint, and ``words`` holds the word hashes they reach over. One
+    more row per document, of length 0, keeps its number of words.
+    """
+    hashes, start, n_words = F.col("hashes"), F.col("start"), F.col("n_words")
+    rows = documents.select("doc_id", _word_hashes(F.col("text")).alias("hashes"))
+    # The outer form keeps a row for a document without words, and does not split every text twice.
+    rows = rows.select("doc_id", "hashes", F.size("hashes").alias("n_words"), F.posexplode_outer("hashes").alias("start", "word"))
+    kept = [F.when(F.coalesce(start, F.lit(0)) == 0, F.struct(F.lit(0).alias("length"), F.lit(None).cast("long").alias("fingerprint"), F.lit(None).cast("array<bigint>").alias("words")))]
+    for n in lengths:
+        reach = n - min(gram, n) + 1  # so many windows hold one gram
+        own, before = _fingerprint(hashes, start, n, gram), _fingerprint(hashes, start - 1, n, gram)
+        changes = (start % reach == 0) | (own != before)
+        found = F.struct(F.lit(n).alias("length"), own.alias("fingerprint"), F.slice(hashes, start + 1, n + reach - 1).alias("words"))
+        kept.append(F.when((start + n <= n_words) & changes, found))
+    return rows.select("doc_id", "n_words", "start", F.explode(F.array(*kept)).alias("kept")).where("kept is not null").select(
+        "doc_id", "n_words", "start", "kept.*"
+    )
+
+
 def contamination(
     documents: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, gram: int = GRAM_WORDS
 ) -> DataFrame:
@@ -70,41 +86,25 @@ def contamination(
     words and no hits, items with a NULL id mark words but are not counted, and
     further columns of either table are ignored.
 
-    The benchmark windows are written first, so that Spark knows their size and
-    broadcasts them only if they are small; the documents are read once.
+    The benchmark's windows and fingerprints are written first, so that Spark
+    knows their size and broadcasts them only if they are small; the documents are read once.
     """
     spark = documents.sparkSession
     windows = write_snapshot(benchmark_windows(benchmark, window, gram), new_run_dir(spark, "benchmark_windows"))
-    lengths = sorted(row.length for row in windows.select("length").distinct().collect())  # at most `window` values
-    hashes, start = F.col("hashes"), F.col("start")
-    rows = documents.select("doc_id", _word_hashes(F.col("text")).alias("hashes"))
-    keys = {n: _window_keys(hashes, start, n, gram) for n in lengths}
-    # The outer form keeps a row for a document without words, and does not split every text twice.
-    rows = rows.select("doc_id", "hashes", F.posexplode_outer("hashes").alias("start", "word")).select(
-        "doc_id",
-        "start",
-        F.size("hashes").alias("n_words"),
-        *[column.alias(f"{name}_{n}") for n, pair in keys.items() for name, column in zip(("fingerprint", "words"), pair)],
+    known = write_snapshot(windows.select("length", "fingerprint").distinct(), new_run_dir(spark, "benchmark_fingerprints"))
+    lengths = sorted(row.length for row in known.select("length").distinct().collect())  # at most `window` values
+    known = known.withColumn("known", F.lit(True))
+    hits = winnowed(documents, lengths, gram).join(known, ["length", "fingerprint"], "left").where("known or length = 0")
+    around = F.transform(
+        F.sequence(F.lit(0), F.size("words") - F.col("length")),
+        lambda i: F.struct((F.col("start") + i).alias("start"), F.slice("words", i + 1, F.col("length")).alias("words")),
     )
-    for n in lengths:
-        of_length = windows.where(F.col("length") == n).select(
-            F.col("fingerprint").alias(f"fingerprint_{n}"), F.col("words_hash").alias(f"words_{n}"), F.col("item_ids").alias(f"items_{n}")
-        )
-        rows = rows.join(of_length, [f"fingerprint_{n}", f"words_{n}"], "left").drop(f"fingerprint_{n}", f"words_{n}")
-    found = [F.when(F.col(f"items_{n}").isNotNull() & (start + n <= F.col("n_words")), F.lit(n)) for n in lengths]
-    items = [F.when(hit.isNotNull(), F.col(f"items_{n}")) for hit, n in zip(found, lengths)]
-    none = F.lit(None).cast("int")
-    hits = rows.select(
-        "doc_id",
-        "start",
-        "n_words",
-        F.greatest(none, none, *found).alias("length"),
-        F.flatten(F.array_compact(F.array(*items))).alias("items") if lengths else F.array().cast("array<bigint>").alias("items"),
-    ).where("length is not null or start = 0 or start is null")
-    per_document = hits.groupBy("doc_id").agg(
+    compared = hits.select("doc_id", "n_words", "length", F.explode_outer(F.when(F.col("length") > 0, around)).alias("at"))
+    found = compared.select("doc_id", "n_words", "length", "at.*").join(windows.select("words", "item_ids"), "words", "left")
+    per_document = found.where("item_ids is not null or length = 0").groupBy("doc_id").agg(
         F.max("n_words").cast("long").alias("n_words"),
-        F.collect_set(F.when(F.col("length").isNotNull(), F.struct("start", "length"))).alias("spans"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_set("items"))).cast("array<string>")).alias("items"),
+        F.collect_set(F.when(F.col("length") > 0, F.struct("start", "length"))).alias("spans"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("item_ids"))).cast("array<string>")).alias("items"),
     )
     covered = F.array_distinct(
         F.flatten(F.transform("spans", lambda s: F.sequence(s["start"], s["start"] + s["length"] - 1)))

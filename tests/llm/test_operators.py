@@ -71,6 +71,16 @@ def test_contamination_matches_brute_force(spark, documents, rows, nothing):
     assert decontamination.contamination(nothing, none).count() == 0
 
 
+def test_few_fingerprints_are_looked_up_and_every_window_is_reached(spark):
+    rng = random.Random(9)
+    texts = [prose(rng, 3000), "same " * 200, prose(rng, 9)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    kept = decontamination.winnowed(docs, [10]).where("length = 10").collect()
+    assert sum(r.doc_id == 0 for r in kept) < 3000 * 0.45
+    reached = {(r.doc_id, r.start + i) for r in kept for i in range(len(r.words) - 9)}
+    assert reached == {(i, a) for i, text in enumerate(texts) for a in range(len(text.split()) - 9)}
+
+
 def test_simhash_groups_match_brute_force(documents, rows, nothing):
     def fingerprint(text):
         words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
