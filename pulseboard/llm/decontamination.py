@@ -24,53 +24,56 @@ def _word_hashes(text: Column) -> Column:
     return F.transform(split_words(lower_ascii(text), NOT_WORD), lambda word: F.xxhash64(word))
 
 
-def _fingerprint(hashes: Column, start: Column, length: int, gram: int) -> Column:
-    """The smallest gram hash in the window at ``start``; a window shorter than ``gram`` is its own only gram."""
-    gram = min(gram, length)
-    grams = [F.xxhash64(*[F.get(hashes, start + i + k) for k in range(gram)]) for i in range(length - gram + 1)]
-    return F.least(*grams) if len(grams) > 1 else grams[0]
+def _grams(hashes: str, gram: int) -> Column:
+    """A hash of the ``gram`` words from each word on; the last ones are of fewer words and lie in no full window."""
+    return F.transform(hashes, lambda word, i: F.xxhash64(word, *[F.get(hashes, i + k) for k in range(1, gram)]))
+
+
+def _smallest(start: Column, reach: int) -> Column:
+    return F.least(*[F.get("grams", start + i) for i in range(reach)]) if reach > 1 else F.get("grams", start)
 
 
 def benchmark_windows(benchmark: DataFrame, window: int = WINDOW_WORDS, gram: int = GRAM_WORDS) -> DataFrame:
     """Distinct windows of the items: ``length, fingerprint, words, item_ids``, with the hashes of their words.
 
-    An item of fewer words than ``window`` is one shorter window; an item
-    without words has none.
+    An item of fewer words than ``window`` is one shorter window, with all its
+    words for a fingerprint; an item without words has none.
     """
-    items = benchmark.select("item_id", _word_hashes(F.col("text")).alias("hashes")).withColumn(
-        "length", F.least(F.size("hashes"), F.lit(window))
+    items = benchmark.select("item_id", _word_hashes(F.col("text")).alias("hashes")).withColumns(
+        {"length": F.least(F.size("hashes"), F.lit(window)), "grams": _grams("hashes", gram)}
     )
     starts = items.where("length > 0").select(
-        "item_id", "hashes", "length", F.explode(F.sequence(F.lit(0), F.size("hashes") - F.col("length"))).alias("start")
+        "item_id", "hashes", "grams", "length", F.explode(F.sequence(F.lit(0), F.size("hashes") - F.col("length"))).alias("start")
     )
-    by_length = [F.when(F.col("length") == n, _fingerprint(F.col("hashes"), F.col("start"), n, gram)) for n in range(1, window + 1)]
+    words = F.slice("hashes", F.col("start") + 1, F.col("length"))
+    fingerprint = F.when(F.col("length") == window, _smallest(F.col("start"), window - gram + 1)).otherwise(F.xxhash64(words))
     return (
-        starts.select("item_id", "length", F.coalesce(*by_length).alias("fingerprint"), F.slice("hashes", F.col("start") + 1, F.col("length")).alias("words"))
+        starts.select("item_id", "length", fingerprint.alias("fingerprint"), words.alias("words"))
         .groupBy("length", "fingerprint", "words")
         .agg(F.array_sort(F.collect_set("item_id")).alias("item_ids"))
     )
 
 
-def winnowed(documents: DataFrame, lengths: list[int], gram: int = GRAM_WORDS) -> DataFrame:
+def winnowed(documents: DataFrame, lengths: list[int], window: int = WINDOW_WORDS, gram: int = GRAM_WORDS) -> DataFrame:
     """The fingerprints that documents keep: ``doc_id, n_words, length, fingerprint, start, words``.
 
-    For each window length, a row stands for the windows from ``start`` on that
-    share its fingerprint, and ``words`` holds the word hashes they reach over. One
-    more row per document, of length 0, keeps its number of words.
+    A row stands for the windows from ``start`` on that share its fingerprint, and
+    ``words`` holds the word hashes they reach over. Items shorter than a window have ``lengths``
+    of their own, for which every place is kept. One more row per document, of
+    length 0, keeps its number of words.
     """
-    hashes, start, n_words = F.col("hashes"), F.col("start"), F.col("n_words")
-    rows = documents.select("doc_id", _word_hashes(F.col("text")).alias("hashes"))
+    start, reach = F.col("start"), window - gram + 1  # so many windows hold one gram
+    rows = documents.select("doc_id", _word_hashes(F.col("text")).alias("hashes")).withColumns({"n_words": F.size("hashes"), "grams": _grams("hashes", gram)})
     # The outer form keeps a row for a document without words, and does not split every text twice.
-    rows = rows.select("doc_id", "hashes", F.size("hashes").alias("n_words"), F.posexplode_outer("hashes").alias("start", "word"))
-    kept = [F.when(F.coalesce(start, F.lit(0)) == 0, F.struct(F.lit(0).alias("length"), F.lit(None).cast("long").alias("fingerprint"), F.lit(None).cast("array<bigint>").alias("words")))]
-    for n in lengths:
-        reach = n - min(gram, n) + 1  # so many windows hold one gram
-        own, before = _fingerprint(hashes, start, n, gram), _fingerprint(hashes, start - 1, n, gram)
-        changes = (start % reach == 0) | (own != before)
-        found = F.struct(F.lit(n).alias("length"), own.alias("fingerprint"), F.slice(hashes, start + 1, n + reach - 1).alias("words"))
-        kept.append(F.when((start + n <= n_words) & changes, found))
-    return rows.select("doc_id", "n_words", "start", F.explode(F.array(*kept)).alias("kept")).where("kept is not null").select(
-        "doc_id", "n_words", "start", "kept.*"
+    rows = rows.select("doc_id", "n_words", "hashes", "grams", F.posexplode_outer("hashes").alias("start", "word")).select(
+        "doc_id", "n_words", "hashes", "start", _smallest(start, reach).alias("own"), _smallest(start - 1, reach).alias("before")
+    )
+    kept = {0: F.coalesce(start, F.lit(0)) == 0, window: (start % reach == 0) | (F.col("own") != F.col("before"))}
+    marks = [F.when(kept.get(n, F.lit(True)) & (F.coalesce(start, F.lit(0)) + n <= F.greatest("n_words", F.lit(0))), F.lit(n)) for n in [0, *lengths]]
+    length = F.col("length")
+    words = F.slice("hashes", start + 1, F.when(length == window, window + reach - 1).otherwise(length))
+    return rows.select("*", F.explode(F.array(*marks)).alias("length")).where("length is not null").select(
+        "doc_id", "n_words", "length", F.when(length == window, F.col("own")).otherwise(F.xxhash64(words)).alias("fingerprint"), "start", words.alias("words")
     )
 
 
@@ -94,7 +97,7 @@ def contamination(
     known = write_snapshot(windows.select("length", "fingerprint").distinct(), new_run_dir(spark, "benchmark_fingerprints"))
     lengths = sorted(row.length for row in known.select("length").distinct().collect())  # at most `window` values
     known = known.withColumn("known", F.lit(True))
-    hits = winnowed(documents, lengths, gram).join(known, ["length", "fingerprint"], "left").where("known or length = 0")
+    hits = winnowed(documents, lengths, window, gram).join(known, ["length", "fingerprint"], "left").where("known or length = 0")
     around = F.transform(
         F.sequence(F.lit(0), F.size("words") - F.col("length")),
         lambda i: F.struct((F.col("start") + i).alias("start"), F.slice("words", i + 1, F.col("length")).alias("words")),
