@@ -8,7 +8,8 @@ meets nothing nearer.
 
 Vectors are dealt into blocks whose vectors and links fit in a task's memory.
 Each block has a graph of its own and answers every query; the best answers of
-all blocks are the result.
+all blocks are the result. Equal vectors are one place in the graph, so that a
+vector with many copies does not fill the links and answers of others.
 """
 
 from __future__ import annotations
@@ -124,7 +125,7 @@ def _descend(links: DataFrame, nodes: DataFrame, longest: float, n_nodes: int, t
 
 
 def _search(queries: pa.Table, index: pa.Table, nearest: int) -> pa.Table:
-    """The nearest vectors of one block for some queries."""
+    """The nearest vectors of one block for some queries, their own vectors included."""
     order = np.argsort(index["node"].to_numpy())
     ids, vectors = index["node"].to_numpy()[order], _matrix(index["vector"])[order]
     lists = index["links"].combine_chunks().take(pa.array(order))
@@ -132,9 +133,9 @@ def _search(queries: pa.Table, index: pa.Table, nearest: int) -> pa.Table:
     ends = np.cumsum(lists.value_lengths().fill_null(0).to_numpy())
     starts = np.random.default_rng(5).permutation(len(ids))[:STARTS]
     out = []
-    for query_id, query in zip(queries["query_id"].to_pylist(), _matrix(queries["query"])):
-        own = int(np.searchsorted(ids, query_id))
-        own_row = [own] if own < len(ids) and ids[own] == query_id else []
+    for query_id, node, query in zip(queries["query_id"].to_pylist(), queries["own"].to_pylist(), _matrix(queries["query"])):
+        own = int(np.searchsorted(ids, node))
+        own_row = [own] if own < len(ids) and ids[own] == node else []
         pool = np.unique(np.append(starts, own_row).astype(np.int64))
         seen, followed = np.zeros(len(ids), bool), np.zeros(len(ids), bool)
         seen[pool] = True
@@ -150,12 +151,12 @@ def _search(queries: pa.Table, index: pa.Table, nearest: int) -> pa.Table:
             new = new[~seen[new]]
             seen[new] = True
             pool, scores = np.concatenate((pool, new)), np.concatenate((scores, vectors[new] @ query))
-        pool = pool[ids[pool] != query_id]
-        exact = vectors[pool].astype(np.float64) @ query.astype(np.float64)
+        # Row by row, so that a score does not depend on the rows beside it.
+        exact = np.multiply(vectors[pool], query, dtype=np.float64).sum(axis=1)
         best = np.lexsort((ids[pool], -exact))[:nearest]
         out.append((np.full(len(best), query_id), ids[pool][best], exact[best]))
     columns = map(np.concatenate, zip(*out))
-    return pa.table(dict(zip(("query_id", "vec_id", "score"), columns)))
+    return pa.table(dict(zip(("query_id", "node", "score"), columns)))
 
 
 def nearest_neighbours(vectors: DataFrame, is_query: Column, nearest: int = NEAREST) -> DataFrame:
@@ -175,26 +176,34 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, nearest: int = NEAR
     rows = fit.where(F.size("embedding") == known.size).groupBy(F.col("vec_id").cast("long").alias("node")).agg(
         F.min("embedding").alias("vector"), F.max(is_query).alias("is_query")
     )
-    nodes = write_snapshot(rows.withColumn("block", F.pmod(F.xxhash64("node"), F.lit(blocks))), new_run_dir(spark, "vectors"))
+    # No answer needs more copies of a vector than these, besides the query itself.
+    copy = F.row_number().over(Window.partitionBy("vector").orderBy("node"))
+    copies = rows.withColumn("copy", copy).where(F.col("copy") <= nearest + 1).groupBy("vector").agg(F.array_sort(F.collect_list("node")).alias("ids"))
+    nodes = copies.select(F.col("ids")[0].alias("node"), "vector", "ids").withColumn("block", F.pmod(F.xxhash64("node"), F.lit(blocks)))
+    nodes = write_snapshot(nodes, new_run_dir(spark, "vectors"))
     square = F.aggregate("vector", F.lit(0.0), lambda a, b: a + b.cast("double") * b)
     longest = math.sqrt(nodes.agg(F.max(square)).first()[0])
     links = write_snapshot(_first_links(nodes, longest, known.size), new_run_dir(spark, "links"))
     for turn in range(PASSES):
         links = write_snapshot(_descend(links, nodes, longest, known.n, turn), new_run_dir(spark, "links"))
     linked = _both_ways(links, PASSES).groupBy(F.col("node").alias("of")).agg(F.collect_list("near").alias("links"))
-    queries = nodes.where("is_query")
+    queries = rows.where("is_query").join(nodes.select("vector", F.col("node").alias("own")), "vector")
+    queries = write_snapshot(queries, new_run_dir(spark, "queries"))
     chunks = max(1, math.ceil(queries.count() / QUERIES_PER_TASK))
     every = F.explode(F.sequence(F.lit(0), F.lit(chunks - 1)))
     index = nodes.join(linked, F.col("node") == F.col("of"), "left").select("node", "block", "vector", F.coalesce("links", F.array().cast("array<bigint>")).alias("links"), every.alias("chunk"))
-    asked = queries.select(F.col("node").alias("query_id"), F.col("vector").alias("query"), F.pmod(F.xxhash64("node", F.lit(1)), F.lit(chunks)).cast("int").alias("chunk"), F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))).alias("block"))
+    asked = queries.select(F.col("node").alias("query_id"), "own", F.col("vector").alias("query"), F.pmod(F.xxhash64("node", F.lit(1)), F.lit(chunks)).cast("int").alias("chunk"), F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))).alias("block"))
 
     def answer(queries: pa.Table, index: pa.Table) -> pa.Table:
         if not len(queries) or not len(index):
-            return pa.table({"query_id": pa.array([], pa.int64()), "vec_id": pa.array([], pa.int64()), "score": pa.array([], pa.float64())})
-        return _search(queries, index, nearest)
+            return pa.table({"query_id": pa.array([], pa.int64()), "node": pa.array([], pa.int64()), "score": pa.array([], pa.float64())})
+        return _search(queries, index, nearest + 1)
 
     keys = ("block", "chunk")
-    found = asked.groupBy(*keys).cogroup(index.groupBy(*keys)).applyInArrow(answer, "query_id long, vec_id long, score double")
+    found = asked.groupBy(*keys).cogroup(index.groupBy(*keys)).applyInArrow(answer, "query_id long, node long, score double")
+    best = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "node"))
+    found = found.withColumn("place", best).where(F.col("place") <= nearest + 1)
+    found = found.join(nodes.select("node", "ids"), "node").select("query_id", "score", F.explode("ids").alias("vec_id")).where("vec_id <> query_id")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= nearest).select("query_id", "rank", "vec_id", "score")
 

@@ -12,6 +12,7 @@ from collections import Counter
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from pulseboard.llm import chat, decontamination, language, license_texts, licenses, mixing, neighbours, passages, scoring, sharding, simhash
 
@@ -273,6 +274,19 @@ def test_rare_words_get_the_class_of_their_own_neighbours(spark, monkeypatch):
     assert gain > 0.8 * math.log10(2)  # the kind of every word, rare or not, is known from the one before
 
 
+def test_copies_of_a_vector_rank_by_id_over_several_blocks(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BLOCK_ROWS", 150)
+    draw = np.random.default_rng(6)
+    same, others = draw.standard_normal(24).astype("float32"), draw.standard_normal((200, 24)).astype("float32")
+    same *= 3
+    rows = [(i, (same if i % 3 else others[i // 3 % 200]).tolist()) for i in range(600)]
+    got = neighbours.nearest_neighbours(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), F.col("vec_id").isin(1, 301, 598)).collect()
+    first = [i for i in range(600) if i % 3]
+    for query in (1, 301, 598):
+        found = sorted((r.rank, r.vec_id, r.score) for r in got if r.query_id == query)
+        assert [r[1] for r in found] == [i for i in first if i != query][:20] and len({r[2] for r in found}) == 1
+
+
 def test_neighbours_match_brute_force(spark):
     rng = np.random.default_rng(1)
     vectors = rng.standard_normal((1500, 16)).astype(np.float32)
