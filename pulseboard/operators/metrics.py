@@ -267,18 +267,19 @@ def workload_mood_link(weekly: DataFrame) -> DataFrame:
 
     ``weekly`` is the weekly metrics table; weeks missing either mean are left
     out. A negative value means heavier weeks go with lower mood. NULL when a
-    team has fewer than two such weeks or either series is constant.
+    team has fewer than two such weeks or either series is constant: ``corr``
+    itself would divide by zero there, which is an error in ANSI mode.
     """
     both = weekly.where(F.col("mood_avg").isNotNull() & F.col("workload_avg").isNotNull())
     agg = both.groupBy("team").agg(
         F.count("*").alias("weeks"),
-        F.corr("workload_avg", "mood_avg").alias("_r"),
+        F.covar_pop("workload_avg", "mood_avg").alias("_together"),
+        (F.stddev_pop("workload_avg") * F.stddev_pop("mood_avg")).alias("_apart"),
         F.avg("workload_avg").alias("mean_workload"),
         F.avg("mood_avg").alias("mean_mood"),
     )
-    r = F.col("_r")
     return agg.select(
-        "team", "weeks", F.when(~F.isnan(r), r).alias("workload_mood_corr"), "mean_workload", "mean_mood"
+        "team", "weeks", F.try_divide("_together", "_apart").alias("workload_mood_corr"), "mean_workload", "mean_mood"
     )
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pulseboard.operators.engagement import participation_streaks
-from pulseboard.operators.metrics import mood_distribution
+from pulseboard.operators.metrics import mood_distribution, workload_mood_link
 from pulseboard.operators.reminders import reminder_effect
 
 RESPONSES = "id bigint, submitted_at timestamp_ntz, anon_token string, team string, mood int, workload string, communication int"
@@ -55,3 +55,14 @@ def test_mood_distribution_counts_each_value(spark):
     r = mood_distribution(spark.createDataFrame(rows, RESPONSES)).first()
     assert [r[f"mood_{v}"] for v in range(1, 6)] == [2, 0, 1, 0, 3]
     assert r["answers"] == 7 and r["week_start"] == dt.date(2025, 1, 6)
+
+
+def test_workload_mood_link_of_constant_series_is_unknown(spark):
+    monday = dt.date(2024, 12, 2)
+    rows = [(team, monday + dt.timedelta(weeks=i), mood, load) for team, series in {
+        "constant": [(3.0, 0.0), (3.0, 0.0)], "one moves": [(3.0, 0.0), (4.0, 0.0)], "opposite": [(3.0, 0.0), (2.0, 1.0)], "short": [(3.0, 0.0)],
+    }.items() for i, (mood, load) in enumerate(series)]
+    weekly = spark.createDataFrame(rows, "team string, week_start date, mood_avg double, workload_avg double")
+    got = {r.team: r.workload_mood_corr for r in workload_mood_link(weekly).collect()}
+    assert round(got.pop("opposite"), 12) == -1
+    assert got == {"constant": None, "one moves": None, "short": None}
