@@ -32,6 +32,8 @@ UNITS = 1 + OWN_UNITS + (1 << 16)
 HASH_SEED = 42
 #: Tokens of whole texts that are stored in one row.
 BLOCK_TOKENS = 1 << 20
+#: Such rows that a task holds at a time while it writes or reads them.
+BLOCKS_HELD = 4
 _HELD_WORDS = 500_000
 
 
@@ -126,7 +128,7 @@ def _encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     encoded = documents.select("doc_id", "held_out", "text").mapInArrow(
         encode, "held_out boolean, doc_id array<long>, size array<int>, tokens array<int>, words array<long>, endings array<int>"
     )
-    return write_snapshot(encoded.withColumn("block", F.monotonically_increasing_id()), new_run_dir(documents.sparkSession, "encoded_texts"))
+    return write_snapshot(encoded.withColumn("block", F.monotonically_increasing_id()), new_run_dir(documents.sparkSession, "encoded_texts"), BLOCKS_HELD)
 
 
 def _arrays(batch: pa.RecordBatch, *names: str) -> Iterator[list[np.ndarray]]:
@@ -227,6 +229,37 @@ def place_rare_words(encoded: DataFrame, class_of: np.ndarray, chances: np.ndarr
     return found.repartition("word_hash").sortWithinPartitions("word_hash").mapInArrow(choose, "word_hash long, class int, n long")
 
 
+def _listed(found: DataFrame) -> DataFrame:
+    """``of_block, places, found_classes, found_n``: the rows of each block as lists.
+
+    Sorted by block they stream through a task, which holds one block's numbers;
+    an aggregation would hold those of many blocks, as an object each.
+    """
+    names = ["of_block", "places", "found_classes", "found_n"]
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def row(block: int, parts: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+            place_class, n = (np.concatenate(values) for values in zip(*parts))
+            lists = ((place_class // CLASSES, pa.int32()), (place_class % CLASSES, pa.int32()), (n, pa.int64()))
+            return pa.RecordBatch.from_arrays([pa.array([block]), *(pa.array([values], pa.list_(kind)) for values, kind in lists)], names)
+
+        last, parts = None, []
+        for batch in batches:
+            blocks, place_class, n = (batch[name].to_numpy() for name in ("of_block", "place_class", "n"))
+            starts = np.flatnonzero(np.concatenate(([True], blocks[1:] != blocks[:-1])))
+            for start, end in zip(starts, [*starts[1:], len(blocks)]):
+                if parts and blocks[start] != last:
+                    yield row(last, parts)
+                    parts = []
+                last = blocks[start]
+                parts.append((place_class[start:end], n[start:end]))
+        if parts:
+            yield row(last, parts)
+
+    in_order = found.repartition("of_block").sortWithinPartitions("of_block")
+    return in_order.mapInArrow(gather, "of_block long, places array<int>, found_classes array<int>, found_n array<long>")
+
+
 def _with_classes(encoded: DataFrame, rare_words: DataFrame, class_of: np.ndarray, vocabulary: Vocabulary) -> DataFrame:
     """``held_out, doc_id, size, n_known, count_score, classes``, many texts in one row.
 
@@ -234,9 +267,7 @@ def _with_classes(encoded: DataFrame, rare_words: DataFrame, class_of: np.ndarra
     sums log10(count + 1) over all of them.
     """
     wanted = encoded.select(F.col("block").alias("of_block"), F.posexplode("words").alias("place", "word"))
-    found = wanted.join(rare_words, F.col("word") == F.col("word_hash")).groupBy("of_block").agg(
-        F.collect_list("place").alias("places"), F.collect_list("class").alias("found_classes"), F.collect_list("n").alias("found_n")
-    )
+    found = _listed(wanted.join(rare_words, F.col("word") == F.col("word_hash")).select("of_block", (F.col("place").cast("long") * CLASSES + F.col("class")).alias("place_class"), "n"))
     kept, counts, n_texts = ["held_out", "doc_id", "size"], vocabulary.counts, vocabulary.n_texts
     joined = encoded.join(found, F.col("block") == F.col("of_block"), "left").select(
         *kept, "tokens", "endings", *[F.coalesce(c, F.array().cast(f"array<{kind}>")).alias(c) for c, kind in (("places", "int"), ("found_classes", "int"), ("found_n", "long"))]
@@ -259,7 +290,7 @@ def _with_classes(encoded: DataFrame, rare_words: DataFrame, class_of: np.ndarra
                 yield pa.RecordBatch.from_arrays([*(batch[c].slice(row, 1) for c in kept), *lists], [*kept, "n_known", "count_score", "classes"])
 
     schema = "held_out boolean, doc_id array<long>, size array<int>, n_known array<long>, count_score array<double>, classes array<tinyint>"
-    return write_snapshot(joined.mapInArrow(classify, schema), new_run_dir(encoded.sparkSession, "classed_texts"))
+    return write_snapshot(joined.mapInArrow(classify, schema), new_run_dir(encoded.sparkSession, "classed_texts"), BLOCKS_HELD)
 
 
 def count_classes(classed: DataFrame, words: np.ndarray) -> ClassModel:

@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
 
+import pyarrow.parquet as pq
+
 from pulseboard.plans import changes
 from pulseboard.sources.export import file_name, fingerprint, read_csv, same_rows, write_csv
 from pulseboard.sources.schemas import SCHEMAS
+from pulseboard.sources.storage import write_snapshot
 
 
 def test_round_trip_keeps_nulls_empties_quotes_and_text(spark, out_dir):
@@ -66,3 +70,10 @@ def test_fingerprint_tells_null_from_empty_and_repeats(spark):
     assert fingerprint(a) != fingerprint(c)
     assert fingerprint(twice) != fingerprint(a)
     assert fingerprint(a) == fingerprint(a.orderBy("b"))
+
+
+def test_snapshot_of_large_rows_holds_few_at_a_time(spark, out_dir):
+    rows = write_snapshot(spark.range(50, numPartitions=1), f"{out_dir}/rows", rows_in_memory=4)
+    groups = [pq.ParquetFile(f).metadata for f in glob.glob(f"{out_dir}/rows/*.parquet")]
+    assert rows.count() == 50
+    assert max(g.row_group(i).num_rows for g in groups for i in range(g.num_row_groups)) <= 4
