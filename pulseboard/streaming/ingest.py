@@ -2,9 +2,9 @@
 
 The raw feed is read as a stream and judged like the batch ingest; the first valid
 submission to arrive, by (received_at, id), wins its person's week. What has been decided is
-kept in Spark's state store, one small entry per person and week, and is dropped when the
-week can no longer get late rows. So a batch costs what it brings, however long the stream
-has run. Each batch writes its own folders and overwrites them when it is replayed
+kept in Spark's state store, one entry per week and group of people, and is dropped when the
+week can no longer get late rows. So a batch costs what it brings and what its weeks hold,
+however long the stream has run. Each batch writes its own folders and overwrites them when it is replayed
 after a stop, so no row is lost or repeated:
 
 * ``responses_appended/batch_id=N``: accepted responses, where other jobs look for them;
@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from pulseboard.functions import week_start
 from pulseboard.operators import checkins
 from pulseboard.sources import Folders, Tables
 from pulseboard.sources.storage import mark_complete, new_run_dir
@@ -28,7 +29,9 @@ from pulseboard.streaming.metrics import read_if_present, stream_source, table_g
 
 #: How much later than the newest submission one may be and still count.
 LATENESS_DAYS = 21
-STATE = "ids array<bigint>, taken boolean"
+#: Groups that a week's people are dealt to. Each is decided in one go, as a call for every person would take most of the time.
+GROUPS = 512
+STATE = "ids array<bigint>, people array<string>"
 DECIDED = (
     "id bigint, submitted_at timestamp_ntz, received_at timestamp_ntz, anon_token string, team string, "
     "mood int, workload string, communication int, reason string"
@@ -36,29 +39,30 @@ DECIDED = (
 _COLUMNS = [field.split()[0] for field in DECIDED.split(", ")]
 
 
-def decide_person_week(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Give every new submission of one person and week its reason; the first valid one keeps none.
+def decide_group(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Give every new submission of one week and group of people its reason; each person's first valid one keeps none.
 
-    Repeated ids are dropped. Only the best candidate so far is held, so a
-    burst of submissions passes through in parts.
+    Repeated ids are dropped. Only the best candidate of each person is held, so
+    a burst of submissions passes through in parts.
     """
     if state.hasTimedOut:
         state.remove()
         return
-    known, taken = state.get if state.exists else ([], False)
-    seen, best, last = set(known), [], 0
+    ids, people = state.get if state.exists else ([], [])
+    seen, taken, best, last = set(ids), set(people), [], 0
     for part in parts:
         last = max(last, int(part["event_time"].max().timestamp() * 1000))
         new = part[~part["id"].isin(seen)].drop_duplicates("id")
         seen.update(new["id"].tolist())
-        rows, best = pd.concat([*best, new[_COLUMNS]], ignore_index=True), []
-        valid = rows[rows["reason"].isna()]
-        if len(valid) and not taken:
-            first = valid.sort_values(["received_at", "id"]).index[0]
-            best, rows = [rows.loc[[first]]], rows.drop(index=first)
-        yield rows.fillna({"reason": "already_submitted"})
+        rows = pd.concat([*best, new[_COLUMNS]], ignore_index=True)
+        valid = rows[rows["reason"].isna() & ~rows["anon_token"].isin(taken)]
+        first = valid.sort_values(["received_at", "id"]).drop_duplicates("anon_token")
+        best = [first]
+        yield rows.drop(index=first.index).fillna({"reason": "already_submitted"})
     yield from best
-    state.update((sorted(seen), taken or bool(best)))
+    for rows in best:
+        taken.update(rows["anon_token"].tolist())
+    state.update((sorted(seen), sorted(taken)))
     week = 7 * 24 * 3600 * 1000
     state.setTimeoutTimestamp(max(last + week, state.getCurrentWatermarkMs() + 1))
 
@@ -66,14 +70,15 @@ def decide_person_week(key: tuple, parts: Iterator[pd.DataFrame], state: GroupSt
 def decided_checkins(submissions: DataFrame, participants: DataFrame) -> DataFrame:
     """Each distinct submission of a stream once, with ``reason`` NULL for the first valid one per person and week."""
     checked = checkins.judge_checkins(submissions, participants)
-    person_week = F.concat_ws(" ", "anon_token", "week_start")
+    person = F.coalesce("anon_token", F.col("id").cast("string"))
     keyed = checked.select(
         *_COLUMNS,
-        F.when(F.col("reason").isNull(), person_week).otherwise(F.col("id").cast("string")).alias("person_week"),
+        week_start("submitted_at").alias("week"),
+        F.pmod(F.xxhash64(person), F.lit(GROUPS)).alias("people"),
         F.col("submitted_at").cast("timestamp").alias("event_time"),
     )
-    return keyed.withWatermark("event_time", f"{LATENESS_DAYS} days").groupBy("person_week").applyInPandasWithState(
-        decide_person_week, DECIDED, STATE, "append", GroupStateTimeout.EventTimeTimeout
+    return keyed.withWatermark("event_time", f"{LATENESS_DAYS} days").groupBy("week", "people").applyInPandasWithState(
+        decide_group, DECIDED, STATE, "append", GroupStateTimeout.EventTimeTimeout
     )
 
 

@@ -117,3 +117,17 @@ def test_state_expires_and_streamed_answers_count_elsewhere(spark, out_dir):
     assert max(entries[6:]) <= max(entries[:6]) and entries[-1] < 40
     kpis = team_kpis(spark, [f"{out_dir}/tables", *runs_of(spark, runs)]).collect()
     assert [(r.week_start, r.mood_avg, r.responses) for r in kpis] == [((monday + 9 * week).date(), 3.0, 2)]
+
+
+def test_a_busy_week_is_decided_in_few_groups(spark, out_dir):
+    # Made-up feed: 2,000 people answer twice in one week, and some of them leave a question out.
+    monday, people = dt.datetime(2024, 1, 1, 9), 2000
+    rows = [(i, monday, monday + dt.timedelta(seconds=i), f"t{i % people}", None if i % 50 == 0 else 4, "passt", 4) for i in range(2 * people)]
+    tables = {"participants": [(f"P{i}", "T", None, True, f"t{i}") for i in range(people)], "responses": [], "submissions": rows}
+    for name, table in tables.items():
+        spark.createDataFrame(table, SCHEMAS[name]).write.parquet(f"{out_dir}/tables/{name}.parquet")
+    got = ingest.stream_ingest_checkins(spark, f"{out_dir}/tables", state_dir=f"{out_dir}/state")
+    assert sorted(r.id for r in got.select("id").collect()) == [i for i in range(people) if i % 50]
+    reasons = spark.read.parquet(f"{out_dir}/state/quarantine").groupBy("reason").count().collect()
+    assert dict(map(tuple, reasons)) == {"incomplete": 80, "already_submitted": 1960}
+    assert spark.read.format("statestore").load(f"{out_dir}/state/checkpoint").count() <= ingest.GROUPS
