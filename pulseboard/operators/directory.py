@@ -146,19 +146,23 @@ def visible_teams(
     participant sees that team and the demo team; anyone else sees the demo team.
     The result keeps only teams that have responses.
     """
-    admins = viewers.where(F.col("is_admin") == F.lit(True)).select("viewer_id")
-    others = viewers.where(~F.coalesce(F.col("is_admin"), F.lit(False))).select("viewer_id", "token")
-    active = participants.where(F.col("active") == F.lit(True)).select("token", "team").where(F.col("token").isNotNull())
-    own = others.join(active, "token", "inner").select("viewer_id", "team")
-    demo = others.select("viewer_id", F.lit(demo_team).alias("team"))
-    with_data = responses.select("team").where(F.col("team").isNotNull()).distinct()
-    # An admin's scope is, by definition, every tracked team: the output itself
-    # is admins x teams; viewer_scopes says the same in one row per admin.
-    admin_rows = admins.crossJoin(teams.select("team").distinct())
-    candidates = admin_rows.unionByName(own).unionByName(demo).distinct()
-    # An inner join with the distinct team list keeps one copy of it; a semi
-    # join would be copied into every branch of the union.
-    return candidates.join(with_data, "team", "inner").select("viewer_id", "team")
+    admin = F.coalesce(F.col("is_admin"), F.lit(False))
+    active = participants.where(F.col("active") & F.col("token").isNotNull()).select("token", "team")
+    tracked = teams.select("team", F.lit(True).alias("tracked")).distinct()
+    with_data = responses.select("team").where(F.col("team").isNotNull()).distinct().join(tracked, "team", "left")
+    admins = viewers.where(admin).select(F.col("viewer_id").alias("admin_id")).distinct()
+    others = viewers.where(~admin)
+    own = others.join(active, "token").select("viewer_id", "team")
+    single = own.unionByName(others.select("viewer_id", F.lit(demo_team).alias("team"))).distinct().join(with_data, "team")
+    # Someone listed as an admin too has their tracked teams already.
+    single = single.join(admins, F.col("viewer_id").eqNullSafe(F.col("admin_id")) & F.col("tracked"), "left_anti")
+    # An admin's scope is, by definition, every tracked team: the output itself is
+    # admins x teams; viewer_scopes says the same in one row per admin. Both sides are
+    # distinct and limited before they meet, so the product is neither shuffled nor
+    # compared, and both are spread, as few rows in one task would make all of it.
+    tasks = int(viewers.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    everything = with_data.where("tracked").select("team").repartition(tasks).crossJoin(admins.repartition(tasks))
+    return everything.select(F.col("admin_id").alias("viewer_id"), "team").unionByName(single.select("viewer_id", "team"))
 
 
 def viewer_scopes(

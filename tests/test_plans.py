@@ -89,3 +89,9 @@ def test_responses_are_aggregated_before_any_join(spark, sf0001, name):
                 above.append(lines[i][depth[i]:].split()[0])
                 level = depth[i]
         assert next(node for node in above if node in ("Join", "Aggregate")) == "Aggregate"
+
+
+def test_admin_scopes_are_made_without_comparing_or_moving_them(spark, sf001):
+    text = analytics.visible_teams(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    above = text[: text.index("Join Cross")] if "Join Cross" in text else text[: text.index("Join Inner\n")]
+    assert "Aggregate" not in above and "Join" not in above
