@@ -75,15 +75,16 @@ def answer_histories(responses: DataFrame, roster_history: DataFrame, as_of: _dt
 
     The last cut is the Monday of ``as_of``'s week. ``stopped`` is not known there, and
     for people who were no members at a cut, so it is NULL. Responses are
-    aggregated to person-weeks once, for all cuts.
+    shuffled once, by person, and then aggregated to weeks and cuts where they are.
     """
     now = _monday(as_of)
     cuts = [now - _dt.timedelta(weeks=PERIOD_WEEKS * i) for i in range(TRAINING_CUTS + 2)]
     end = _dt.datetime.combine(now, _dt.time())
     past = prune_weeks(responses, end=end).where(F.col("anon_token").isNotNull() & (F.col("submitted_at") < ntz_literal(end)))
-    weeks = past.groupBy("anon_token", week_start("submitted_at").alias("week")).agg(
-        F.avg("mood").alias("mood"), F.avg(workload_score("workload")).alias("workload")
-    )
+    answers = past.select(
+        "anon_token", week_start("submitted_at").alias("week"), "mood", workload_score("workload").alias("workload")
+    ).repartition("anon_token")
+    weeks = answers.groupBy("anon_token", "week").agg(F.avg("mood").alias("mood"), F.avg("workload").alias("workload"))
     ago = (F.datediff("cut", "week") / 7).cast("double")  # 1 is the last week before the cut
 
     def before(value, within: int | None = None):

@@ -8,7 +8,9 @@ import re
 
 import pytest
 
+from pulseboard.operators.engagement import answer_histories
 from pulseboard.plans import analytics
+from pulseboard.sources import Tables
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 
@@ -95,3 +97,9 @@ def test_admin_scopes_are_made_without_comparing_or_moving_them(spark, sf001):
     text = analytics.visible_teams(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
     above = text[: text.index("Join Cross")] if "Join Cross" in text else text[: text.index("Join Inner\n")]
     assert "Aggregate" not in above and "Join" not in above
+
+
+def test_answer_histories_are_shuffled_by_person_only(spark, sf001):
+    t = Tables(spark, sf001)
+    text = plan(answer_histories(t.responses, t.roster_history, analytics.REPORT_AS_OF))
+    assert not re.search(r"hashpartitioning\(anon_token#\d+, (cut|week)", text)
