@@ -230,34 +230,55 @@ def place_rare_words(encoded: DataFrame, class_of: np.ndarray, chances: np.ndarr
 
 
 def _listed(found: DataFrame) -> DataFrame:
-    """``of_block, places, found_classes, found_n``: the rows of each block as lists.
+    """``of_block, places, found_classes, found_n``: the rows of ``found`` (``of_block, place, class, n``) of each block as lists.
 
-    Sorted by block they stream through a task, which holds one block's numbers;
-    an aggregation would hold those of many blocks, as an object each.
+    Tasks send lists, sorted by block, so that few bytes are shuffled. Then a task
+    holds one block's numbers; an aggregation would hold those of many, as an object each.
     """
     names = ["of_block", "places", "found_classes", "found_n"]
+    kinds = (np.int32, np.int8, np.int64)
+
+    def lists(blocks: np.ndarray, starts: np.ndarray, columns: list[np.ndarray]) -> pa.RecordBatch:
+        ends = pa.array(np.append(starts, len(columns[0])), pa.int32())
+        return pa.RecordBatch.from_arrays([pa.array(blocks), *(pa.ListArray.from_arrays(ends, pa.array(column)) for column in columns)], names)
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def packed(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
+            blocks, *columns = (np.concatenate([part[i].to_numpy() for part in parts]) for i in range(4))
+            order = np.argsort(blocks, kind="stable")
+            blocks = blocks[order]
+            starts = np.flatnonzero(np.concatenate(([True], blocks[1:] != blocks[:-1])))
+            return lists(blocks[starts], starts, [column[order].astype(kind) for column, kind in zip(columns, kinds)])
+
+        parts, size = [], 0
+        for batch in batches:
+            if len(batch):
+                parts.append(batch)
+                size += len(batch)
+            if size >= BLOCK_TOKENS:
+                yield packed(parts)
+                parts, size = [], 0
+        if parts:
+            yield packed(parts)
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def row(block: int, parts: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-            place_class, n = (np.concatenate(values) for values in zip(*parts))
-            lists = ((place_class // CLASSES, pa.int32()), (place_class % CLASSES, pa.int32()), (n, pa.int64()))
-            return pa.RecordBatch.from_arrays([pa.array([block]), *(pa.array([values], pa.list_(kind)) for values, kind in lists)], names)
+        def joined(block: int, parts: list[list[np.ndarray]]) -> pa.RecordBatch:
+            return lists(np.array([block]), np.array([0]), [np.concatenate(values) for values in zip(*parts)])
 
         last, parts = None, []
         for batch in batches:
-            blocks, place_class, n = (batch[name].to_numpy() for name in ("of_block", "place_class", "n"))
-            starts = np.flatnonzero(np.concatenate(([True], blocks[1:] != blocks[:-1])))
-            for start, end in zip(starts, [*starts[1:], len(blocks)]):
-                if parts and blocks[start] != last:
-                    yield row(last, parts)
+            for block, columns in zip(batch["of_block"].to_pylist(), _arrays(batch, *names[1:])):
+                if parts and block != last:
+                    yield joined(last, parts)
                     parts = []
-                last = blocks[start]
-                parts.append((place_class[start:end], n[start:end]))
+                last = block
+                parts.append(columns)
         if parts:
-            yield row(last, parts)
+            yield joined(last, parts)
 
-    in_order = found.repartition("of_block").sortWithinPartitions("of_block")
-    return in_order.mapInArrow(gather, "of_block long, places array<int>, found_classes array<int>, found_n array<long>")
+    schema = "of_block long, places array<int>, found_classes array<tinyint>, found_n array<long>"
+    sent = found.select("of_block", "place", "class", "n").mapInArrow(send, schema)
+    return sent.repartition("of_block").sortWithinPartitions("of_block").mapInArrow(gather, schema)
 
 
 def _with_classes(encoded: DataFrame, rare_words: DataFrame, class_of: np.ndarray, vocabulary: Vocabulary) -> DataFrame:
@@ -267,10 +288,10 @@ def _with_classes(encoded: DataFrame, rare_words: DataFrame, class_of: np.ndarra
     sums log10(count + 1) over all of them.
     """
     wanted = encoded.select(F.col("block").alias("of_block"), F.posexplode("words").alias("place", "word"))
-    found = _listed(wanted.join(rare_words, F.col("word") == F.col("word_hash")).select("of_block", (F.col("place").cast("long") * CLASSES + F.col("class")).alias("place_class"), "n"))
+    found = _listed(wanted.join(rare_words, F.col("word") == F.col("word_hash")))
     kept, counts, n_texts = ["held_out", "doc_id", "size"], vocabulary.counts, vocabulary.n_texts
     joined = encoded.join(found, F.col("block") == F.col("of_block"), "left").select(
-        *kept, "tokens", "endings", *[F.coalesce(c, F.array().cast(f"array<{kind}>")).alias(c) for c, kind in (("places", "int"), ("found_classes", "int"), ("found_n", "long"))]
+        *kept, "tokens", "endings", *[F.coalesce(c, F.array().cast(f"array<{kind}>")).alias(c) for c, kind in (("places", "int"), ("found_classes", "tinyint"), ("found_n", "long"))]
     )
 
     def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
