@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pulseboard.constants import RATING_MAX, RATING_MIN
 from pulseboard.functions import is_valid_workload, pseudonymize, week_start
 from pulseboard.functions.calendar import distinct_weeks, in_weeks, ntz_literal, prune_weeks
+from pulseboard.operators.sifting import key_hash, sift
 
 
 RESPONSE_COLUMNS = ["id", "submitted_at", "anon_token", "team", "mood", "workload", "communication"]
@@ -100,6 +101,8 @@ def dedupe_weekly(responses: DataFrame) -> DataFrame:
     Rows with a NULL token or time never conflict and are all kept, as a unique
     index ignores NULLs: they are grouped by their own id instead, so one
     aggregation handles both kinds and NULL rows never pile up in one group.
+    Only person-weeks that may have several responses are grouped as whole rows;
+    to find them, a hash of each is counted.
     """
     keyed = F.col("anon_token").isNotNull() & F.col("submitted_at").isNotNull()
     with_key = responses.select(
@@ -108,8 +111,11 @@ def dedupe_weekly(responses: DataFrame) -> DataFrame:
         F.when(keyed, week_start("submitted_at")).alias("_week"),
         F.when(~keyed, F.col("id")).alias("_own"),
     )
-    kept = earliest_per_key(with_key, ["_token", "_week", "_own"], ["submitted_at", "id"])
-    return kept.select(*responses.columns)
+    person_week = key_hash("_token", "_week")
+    repeated = with_key.where("_own is null").groupBy(person_week.alias("_key")).agg(F.count("*").alias("_n")).where("_n > 1")
+    several, single = sift(with_key, person_week, repeated, F.col("_key"))
+    kept = earliest_per_key(several, ["_token", "_week", "_own"], ["submitted_at", "id"])
+    return single.unionByName(kept).select(*responses.columns)
 
 
 def weekly_winner_ids(responses: DataFrame) -> DataFrame:
