@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import glob
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from pulseboard.operators import checkins
+from pulseboard.operators import checkins, maintenance
 from pulseboard.operators.sifting import key_hash, sift
 from pulseboard.sources.schemas import SCHEMAS
+from pulseboard.sources.storage import write_responses
 
 
 @pytest.fixture(scope="module")
@@ -38,3 +42,16 @@ def test_dedupe_groups_only_repeated_person_weeks(responses, monkeypatch):
     kept = {r.id for r in checkins.dedupe_weekly(responses).collect()}
     assert kept == set(range(4004)) - {7, 4001}  # 4000 came first
     assert grouped[0].count() < 20
+
+
+def test_deletion_leaves_all_other_rows(spark, responses):
+    asked = spark.createDataFrame([(5,), (5,), (4002,)], "id bigint")
+    left = maintenance.delete_responses(responses, asked)
+    assert left.columns == responses.columns
+    assert sorted(r.id for r in left.collect()) == [i for i in range(4004) if i not in (5, 4002)]
+
+
+def test_written_responses_are_packed(responses, out_dir):
+    write_responses(responses, f"{out_dir}/responses", like=responses)
+    column = pq.ParquetFile(glob.glob(f"{out_dir}/responses/*.parquet")[0]).metadata.row_group(0).column(2)
+    assert column.total_compressed_size < 0.7 * column.total_uncompressed_size
