@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from pulseboard.llm.text import count_words
 from pulseboard.llm.totals import running_total
+from pulseboard.operators.ranking import global_rank
 from pulseboard.sources.storage import new_run_dir, write_snapshot
 
 #: (weight at the start, weight at the end) of the sources in order of name, repeating; on average 3, 1 and 2.
@@ -145,6 +146,18 @@ def training_positions(mixed: DataFrame) -> DataFrame:
     return whole.join(F.broadcast(before), F.col("file") == F.col("of_file")).select(*kept, (F.col("before") + F.col("row")).alias("position"))
 
 
+def training_order(plan: DataFrame) -> DataFrame:
+    """:func:`training_plan` with ``places``: where each use of a document comes in training, counted from 1.
+
+    All uses are sorted by their moment, over all sources, and by ``doc_id`` where
+    moments are equal. Only ids and moments are sorted, not texts.
+    """
+    rows = write_snapshot(plan.withColumn("_row", F.monotonically_increasing_id()), new_run_dir(plan.sparkSession, "training_plan"))
+    uses = rows.select("_row", "doc_id", F.explode("positions").alias("position"))
+    placed = global_rank(uses, ["position", "doc_id"], "place").groupBy("_row").agg(F.array_sort(F.collect_list("place")).alias("places"))
+    return rows.join(placed, "_row", "left").withColumn("places", F.coalesce("places", F.array().cast("array<int>"))).drop("_row")
+
+
 def document_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The training plan of all documents."""
-    return training_plan(spark.read.parquet(f"{sf_dir}/documents.parquet"))
+    """The training plan of all documents, with their places in training order."""
+    return training_order(training_plan(spark.read.parquet(f"{sf_dir}/documents.parquet")))

@@ -134,6 +134,14 @@ def test_repeats_match_brute_force(spark, documents, rows, nothing):
     assert sorted(r.n_removed for r in passages.remove_repeats(twice).collect()) == [0, 0, 0]
 
 
+def test_training_order_sorts_all_uses_over_the_sources(documents):
+    plan = mixing.training_order(mixing.training_plan(documents)).collect()
+    uses = sorted((place, moment) for r in plan for place, moment in zip(r.places, sorted(r.positions), strict=True))
+    assert [place for place, _ in uses] == list(range(1, len(uses) + 1))
+    assert [moment for _, moment in uses] == sorted(moment for _, moment in uses)
+    assert len(plan) == documents.count()
+
+
 def test_mix_reaches_targets(documents, rows, nothing):
     plan = mixing.training_plan(documents).collect()
     sizes = {i: len(re.findall(r"[^\x20\x09-\x0D]+", t or "")) for i, t, *_ in rows}
