@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from pulseboard.constants import STATUS_APPROVED
 from pulseboard.functions import is_demo_team, pseudonymize, strip_ws
+from pulseboard.operators.sifting import key_hash, sift
+from pulseboard.sources.storage import materialize
 
 #: Tables that hold something of a person, in the order of the report.
 PERSONAL_TABLES = ("participants", "registrations", "signups", "deliveries", "responses", "roster_history")
@@ -68,9 +70,10 @@ def erase_people(requests: DataFrame, tables: dict[str, DataFrame]) -> tuple[Dat
     (``email, table_name, deleted`` for every address and table, zeros included) and the tables without
     the deleted rows. A row that several addresses reach counts for each. Rows
     are counted per address or token first, so one with very many rows does not weigh on the joins.
+    Of the answers and memberships, only those that may belong to the addresses are shuffled.
     """
     addresses = requests.select(address("email").alias("address")).where("address is not null").distinct()
-    tokens = tokens_of(addresses, tables["participants"], tables["registrations"])
+    tokens = materialize(tokens_of(addresses, tables["participants"], tables["registrations"]))
     gone = tokens.select(F.col("token").alias("_gone")).distinct()
     nothing = F.explode(F.array(*map(F.lit, PERSONAL_TABLES)))
     counts = addresses.select("address", nothing.alias("table_name"), F.lit(0).cast("long").alias("n"))
@@ -80,8 +83,9 @@ def erase_people(requests: DataFrame, tables: dict[str, DataFrame]) -> tuple[Dat
         rows = tables[name]
         if name in by_token:
             keyed = rows.withColumn("_token", by_token[name])
-            found = keyed.where("_token is not null").groupBy(F.col("_token").alias("token")).agg(F.count("*").alias("n")).join(tokens, "token")
-            left[name] = keyed.join(gone, F.col("_token") == F.col("_gone"), "left_anti").drop("_token")
+            theirs, others = sift(keyed, key_hash("_token"), gone, key_hash("_gone"))
+            found = theirs.where("_token is not null").groupBy(F.col("_token").alias("token")).agg(F.count("*").alias("n")).join(tokens, "token")
+            left[name] = others.unionByName(theirs.join(gone, F.col("_token") == F.col("_gone"), "left_anti")).drop("_token")
         else:
             found = rows.groupBy(address("email").alias("address")).agg(F.count("*").alias("n")).join(addresses, "address", "left_semi")
             left[name] = rows.join(addresses, address(rows["email"]) == F.col("address"), "left_anti")
