@@ -323,13 +323,16 @@ def mood_change_sources(responses: DataFrame) -> DataFrame:
     nobody did; ``mix_delta`` is the rest of ``mood_delta``, due to other people answering.
     A person's first valid answer of a week counts. Each answer carries the person's
     previous one along, so that weeks are compared without joining people to themselves.
+    Answers are shuffled once, by person, with 128 bits of hash in place of the token.
     """
     valid = with_week(responses).where(
         F.col("team").isNotNull() & F.col("submitted_at").isNotNull() & F.col("anon_token").isNotNull() & F.col("mood").between(RATING_MIN, RATING_MAX)
     )
-    first = valid.groupBy("team", "anon_token", "week_start").agg(F.min(F.struct("submitted_at", "id", "mood")).alias("first"))
-    person = Window.partitionBy("team", "anon_token").orderBy("week_start")
-    answers = first.select("team", "anon_token", "week_start", F.col("first.mood").alias("mood")).withColumns(
+    who = ["_person", "_person2"]
+    keyed = valid.select("team", "week_start", F.xxhash64("team", "anon_token").alias("_person"), F.xxhash64("anon_token", "team").alias("_person2"), "submitted_at", "id", "mood")
+    first = keyed.repartition(*who).groupBy(*who, "team", "week_start").agg(F.min(F.struct("submitted_at", "id", "mood")).alias("first"))
+    person = Window.partitionBy(*who, "team").orderBy("week_start")
+    answers = first.select(*who, "team", "week_start", F.col("first.mood").alias("mood")).withColumns(
         {"before": F.lag("week_start").over(person), "change": F.col("mood") - F.lag("mood").over(person)}
     )
     gaps = answers.groupBy("team", "week_start", "before").agg(F.count("*").alias("n"), F.sum("mood").alias("mood"), F.sum("change").alias("change"))

@@ -89,3 +89,11 @@ def test_answers_before_consent_are_unproven(spark):
     responses = spark.createDataFrame([(i, at, anna, "anywhere", 3, None, None) for i, at in enumerate(times)], SCHEMAS["responses"])
     got = identity.consent_audit(people, spark.createDataFrame(consents, SCHEMAS["registrations"]), responses)
     assert sorted(tuple(r)[0::3] + tuple(r)[4:] for r in got.collect()) == [("Anna", MONDAY, 4, 2), ("Anna ", None, 4, 4)]
+
+
+def test_mood_change_shuffles_answers_once_and_without_tokens(spark):
+    responses = spark.createDataFrame([(1, MONDAY, "a", "T", 3, "passt", 3)], SCHEMAS["responses"])
+    plan = metrics.mood_change_sources(responses)._jdf.queryExecution().executedPlan().toString()
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert not any("anon_token" in line for line in shuffles)
+    assert sum("_person" in line for line in shuffles) == 1
