@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from pulseboard.functions import is_demo_team, pseudonymize, strip_ws
 from pulseboard.operators.identity import address
+from pulseboard.operators.sifting import key_hash, sift
 
 #: Tables that name teams, and so change with a merge.
 MERGED_TABLES = ("teams", "participants", "responses", "registrations", "reminder_log", "roster_history")
@@ -99,6 +100,7 @@ def merge_teams(merges: DataFrame, placed: DataFrame, tables: dict[str, DataFram
     move. A merged team is dropped unless somebody stays in it; its reminders go with it.
     Registrations and past memberships follow their person. Answers are matched by
     (team, token) and counted before they meet the roster, so a busy person does not weigh on that join.
+    Where a person's answers go is settled before the answers themselves are shuffled, once; those of other teams are not.
     """
     leaving = placed.where("team <> into")
     staying = leaving.where("stays")
@@ -106,14 +108,17 @@ def merge_teams(merges: DataFrame, placed: DataFrame, tables: dict[str, DataFram
     people = leaving.select("pseudonym", "team", F.when(F.col("moves"), F.col("into")).otherwise(F.col("team")).alias("new_team"), "moves", before.alias("_before"), after.alias("anon_token"))
 
     names = merges.select(F.col("old_name").alias("_old"), F.col("new_name").alias("_new"))
-    tokens = people.select(F.col("team").alias("_of"), "_before", F.col("anon_token").alias("_after"), F.col("new_team").alias("_to")).distinct()
+    tokens = people.select(F.col("team").alias("_from"), "_before", F.col("anon_token").alias("_after"), F.col("new_team").alias("_to")).distinct()
     responses = tables["responses"]
-    known = (F.col("team") == F.col("_of")) & (F.col("anon_token") == F.col("_before"))
-    moved = responses.join(names, F.col("team") == F.col("_old"), "left").join(tokens, known, "left").withColumns(
-        {"team": F.coalesce("_to", "_new", "team"), "anon_token": F.coalesce("_after", "anon_token")}
-    ).select(*responses.columns)
+    theirs, others = sift(responses, key_hash("team"), names, key_hash("_old"))
+    answers = theirs.groupBy(F.col("team").alias("_of"), F.col("anon_token").alias("_by")).agg(F.count("*").alias("_n")).join(names, F.col("_of") == F.col("_old"))
+    places = answers.join(tokens, (F.col("_of") == F.col("_from")) & (F.col("_by") == F.col("_before")), "left").select(
+        "_of", "_by", F.coalesce("_to", "_new").alias("_to"), F.coalesce("_after", "_by").alias("_after")
+    )
+    moved = theirs.join(places, (F.col("team") == F.col("_of")) & F.col("anon_token").eqNullSafe(F.col("_by")), "left").withColumns(
+        {"team": F.coalesce("_to", "team"), "anon_token": F.coalesce("_after", "anon_token")}
+    ).select(*responses.columns).unionByName(others)
 
-    answers = responses.join(names, F.col("team") == F.col("_old"), "left_semi").groupBy(F.col("team").alias("_of"), F.col("anon_token").alias("_by")).agg(F.count("*").alias("_n"))
     counted = people.join(answers, (F.col("team") == F.col("_of")) & (F.col("_before") == F.col("_by")) & F.col("moves"), "left")
     participants, teams = tables["participants"], tables["teams"]
     untouched = participants.join(placed.select(F.col("team").alias("_of")).distinct(), F.col("team") == F.col("_of"), "left_anti")

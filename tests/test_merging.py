@@ -97,3 +97,16 @@ def test_mood_change_shuffles_answers_once_and_without_tokens(spark):
     shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
     assert not any("anon_token" in line for line in shuffles)
     assert sum("_person" in line for line in shuffles) == 1
+
+
+def test_merge_leaves_answers_of_other_teams_where_they_are(spark, monkeypatch):
+    # Made-up answers: 3 of a team that merges, one without a token, and 2,000 of a team that does not.
+    teams = ["Old"] * 3 + ["Else"] * 2000 + ["New", None]
+    rows = [(i, MONDAY, None if i == 2 else f"t{i}", team, 3, None, None) for i, team in enumerate(teams)]
+    tables = {name: spark.createDataFrame([], SCHEMAS[name]) for name in merging.MERGED_TABLES} | {"responses": spark.createDataFrame(rows, SCHEMAS["responses"])}
+    merges = spark.createDataFrame([("Old", "New")], "old_name string, new_name string")
+    shuffled, whole = [], merging.sift
+    monkeypatch.setattr(merging, "sift", lambda *how: shuffled.append(whole(*how)) or shuffled[0])
+    moved = merging.merge_teams(merges, merging.place_people(tables["participants"], merges), tables).tables["responses"]
+    assert sorted((r.id, r.anon_token, r.team) for r in moved.collect()) == [(i, who, "New" if team == "Old" else team) for i, _, who, team, *_ in rows]
+    assert shuffled[0][0].count() < 10
