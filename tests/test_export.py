@@ -5,11 +5,13 @@ from __future__ import annotations
 import datetime as dt
 import glob
 import os
+import re
 
 import pyarrow.parquet as pq
 
 from pulseboard.plans import changes
-from pulseboard.sources.export import file_name, fingerprint, read_csv, same_rows, write_csv
+from pulseboard.sources import export
+from pulseboard.sources.export import file_name, fingerprint, in_time_order, read_csv, same_rows, write_csv
 from pulseboard.sources.schemas import SCHEMAS
 from pulseboard.sources.storage import write_snapshot
 
@@ -61,6 +63,35 @@ def test_export_keeps_row_order(spark, sf0001, out_dir):
     assert present == sorted(present)
 
 
+def test_time_order_moves_packed_rows_and_spreads_equal_times(spark, out_dir):
+    # Made-up answers: some without a time, many of one bulk import, and some before 1970 or with odd text.
+    start, bulk = dt.datetime(1969, 12, 31, 23), dt.datetime(2024, 5, 6, 7, 8, 9, 10)
+    times = [None] * 5 + [start + dt.timedelta(hours=i, microseconds=i) for i in range(40)] + [bulk] * 60
+    texts = [None, "", "a,\"b\"\n", "ä · ö", "\u0000"]
+    rows = [(i * 7919 % 105, t, texts[i % 5], f"T{i % 3}", i % 6 or None, "passt", 3) for i, t in enumerate(times)]
+    df = spark.createDataFrame(sorted(rows), SCHEMAS["responses"]).repartition(3)
+    ordered = in_time_order(df, "submitted_at", rows_per_part=10)
+    parts = ordered.rdd.glom().collect()
+    got = [tuple(r) for part in parts for r in part]
+    assert [r[1] for r in got] == times
+    assert sorted(got) == sorted(rows)
+    assert len(parts) == 11 and max(map(len, parts)) <= 30
+    plan = ordered._jdf.queryExecution().executedPlan().toString()
+    sent = plan[plan.index("Exchange"):].splitlines()[1]
+    assert "MapInArrow pack" in sent and re.search(r"\[part#\d+, rows#\d+\]", sent)
+
+
+def test_tables_in_time_order_are_exported_packed(spark, out_dir, monkeypatch):
+    sorted_by = []
+    monkeypatch.setattr(export, "in_time_order", lambda df, time: sorted_by.append(time) or in_time_order(df, time, 2))
+    for n in (0, 9):
+        df = spark.createDataFrame([(dt.datetime(2025, 1, 9 - i), "T", i) for i in range(n)], SCHEMAS["reminder_log"])
+        write_csv(df, f"{out_dir}/{n}", ["sent_at"])
+        assert same_rows(df, read_csv(spark, f"{out_dir}/{n}", "reminder_log"))
+    assert sorted_by == ["sent_at", "sent_at"]
+    assert len(glob.glob(f"{out_dir}/9/part-*.csv")) > 1
+
+
 def test_fingerprint_tells_null_from_empty_and_repeats(spark):
     a = spark.createDataFrame([("x", None), ("", "y")], "a string, b string")
     b = spark.createDataFrame([("x", ""), (None, "y")], "a string, b string")
